@@ -11,6 +11,7 @@ fresh folder under ``spark.checkpoint.dir`` for each run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.session import new_run_path
 from shoplens.sources import tables, topic
@@ -159,3 +160,45 @@ def counter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _await(queries)
     return store.read(spark)
+
+
+def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live counter values beside a batch recount of the same topic, with the difference.
+
+    The live job runs over every available message; the recount reads the
+    topic as a table with the same decoding and the same shop snapshot.  A
+    healthy job shows a difference of 0 on every key.
+    """
+    run = new_run_path(spark, "counter_reconciliation")
+    queries, store = counters.run_payment_counters(
+        message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
+    )
+    _await(queries)
+    snapshot = spark.read.parquet(f"{run}/shop_snapshot")
+    batch = counters.counter_updates(
+        topic.decode_messages(tables.read_table(spark, data_dir, MESSAGES_TABLE)), snapshot
+    )
+    live = store.read(spark, with_updated_at=False)
+    joined = live.withColumnRenamed("value", "live").join(
+        batch.withColumnRenamed("value", "batch"), "key", "full"
+    )
+    live_col = F.coalesce(F.col("live"), F.lit(0).cast("bigint"))
+    batch_col = F.coalesce(F.col("batch"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "key",
+        live_col.alias("live"),
+        batch_col.alias("batch"),
+        (live_col - batch_col).alias("difference"),
+    )
+
+
+COUNTER_RECONCILIATION_SQL = (
+    _DECODED_SQL
+    + """
+, c AS (
+  SELECT 'jiaoyi+' || CAST(shop_id AS VARCHAR) AS key, COUNT(*) AS value FROM ok GROUP BY 1
+  UNION ALL
+  SELECT '交易+' || city_name, COUNT(*) FROM city GROUP BY 1)
+SELECT key, value AS live, value AS batch, CAST(0 AS BIGINT) AS difference FROM c
+"""
+)

@@ -229,3 +229,57 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_OVER_VIEWS_SQL = AD_HOC_SQL
+
+
+def drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: refused lines per raw drop and reason, to watch the quality of feeds."""
+    parses = {
+        "shop_file": text_drops.parse_shop_lines(tables.read_table(spark, data_dir, "shop_file")),
+        "view_file": text_drops.parse_event_lines(tables.read_table(spark, data_dir, "view_file")),
+        "pay_file": text_drops.parse_event_lines(tables.read_table(spark, data_dir, "pay_file")),
+    }
+    parts = [
+        parsed.rejects.select(F.lit(drop).alias("drop"), text_drops.REASON)
+        for drop, parsed in parses.items()
+    ]
+    rejects = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rejects.groupBy("drop", text_drops.REASON).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def _event_reasons_sql(table: str) -> str:
+    return rf"""
+SELECT '{table}' AS drop,
+  CASE WHEN len(f) <> 3 THEN 'field_count'
+       WHEN NOT coalesce(regexp_matches(trim(f[1]), '^-?[0-9]+$'), false)
+            OR TRY_CAST(trim(f[1]) AS BIGINT) IS NULL THEN 'user_id'
+       WHEN NOT coalesce(regexp_matches(trim(f[2]), '^-?[0-9]+$'), false)
+            OR TRY_CAST(trim(f[2]) AS BIGINT) IS NULL THEN 'shop_id'
+       WHEN NOT coalesce(regexp_matches(trim(f[3]),
+                 '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.0)?$'), false)
+            OR TRY_CAST(trim(f[3]) AS TIMESTAMP) IS NULL THEN 'ts'
+  END AS reason
+FROM (SELECT string_split(line, ',') AS f FROM {table})
+"""
+
+
+DROP_REJECTS_SQL = (
+    _SHOP_LINES_SQL
+    + """
+, shop_reasons AS (
+  SELECT 'shop_file' AS drop,
+    CASE WHEN n NOT IN (9, 10) THEN 'field_count' WHEN shop_id IS NULL THEN 'shop_id'
+         WHEN per_pay IS NULL AND NOT coalesce(e4, false) THEN 'per_pay'
+         WHEN score IS NULL AND NOT coalesce(e5, false) THEN 'score'
+         WHEN comment_cnt IS NULL AND NOT coalesce(e6, false) THEN 'comment_cnt'
+         WHEN shop_level IS NULL AND NOT coalesce(e7, false) THEN 'shop_level' END AS reason
+  FROM t),
+all_reasons AS (
+  SELECT * FROM shop_reasons
+  UNION ALL """
+    + _event_reasons_sql("view_file")
+    + " UNION ALL "
+    + _event_reasons_sql("pay_file")
+    + """)
+SELECT drop, reason, COUNT(*) AS lines FROM all_reasons WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+)

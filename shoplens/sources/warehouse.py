@@ -2,8 +2,13 @@
 
 Fact tables are partitioned by month (``yyyy-MM``; a NULL month gets a
 partition of its own) so that date-bounded reports read only the months
-they need.  Within each file rows are sorted by shop, which keeps the
-per-file min/max statistics of ``shop_id`` tight for single-shop reports.
+they need.  Rows are rebalanced on the month before the write: left as
+read, every input task would write a file into every month it touches
+(tasks x months small files), while the ``REBALANCE`` hint lets adaptive
+execution gather each month into tasks of the advisory size, splitting
+a large month over several tasks and merging small ones.  Within each
+file rows are sorted by shop, which keeps the per-file min/max
+statistics of ``shop_id`` tight for single-shop reports.
 
 Raw drops are appended under a ``drop`` partition below the month, and a
 drop is written with dynamic partition overwrite: writing the same drop
@@ -45,7 +50,9 @@ def write_table(
 
 def load_fact_table(df: DataFrame, name: str, path: str, ts_col: str = "ts") -> None:
     """Replace a fact table, partitioned by the month of ``ts_col``."""
-    with_month = df.withColumn(MONTH, F.date_format(F.col(ts_col), "yyyy-MM"))
+    with_month = df.withColumn(MONTH, F.date_format(F.col(ts_col), "yyyy-MM")).hint(
+        "rebalance", MONTH
+    )
     sort_by = ["shop_id"] if "shop_id" in df.columns else []
     write_table(with_month, name, path, partition_by=[MONTH], sort_by=sort_by)
 
@@ -72,6 +79,7 @@ def append_drop(rows: DataFrame, path: str, drop_id: str) -> None:
     """
     (
         rows.withColumn(DROP, F.lit(drop_id))
+        .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "shop_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
