@@ -28,6 +28,8 @@ from shoplens.functions.parsing import (
 from shoplens.schemas import SHOP_COLUMNS
 
 REASON = "reason"
+# Each line is split once, into this column, and every field is read from it.
+FIELDS = "_fields"
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,8 @@ def parse_shop_lines(lines: DataFrame) -> Parsed:
     that fit the column (64 bits for shop_id, 32 for the rest).  A line
     needs a shop_id.  A leading byte-order mark is ignored.
     """
-    fields = split_fields(strip_bom(F.col("line")))
+    split = lines.select("line_id", "line", split_fields(strip_bom(F.col("line"))).alias(FIELDS))
+    fields = F.col(FIELDS)
     n = F.size(fields)
     raw = [field(fields, i) for i in range(10)]
     shop_id = strict_long(raw[0])
@@ -97,7 +100,7 @@ def parse_shop_lines(lines: DataFrame) -> Parsed:
         (shop_id.isNotNull(), "shop_id"),
         *[(_optional_number(raw[i], typed[name]), name) for i, name in numbers.items()],
     ]
-    parsed = lines.select(
+    parsed = split.select(
         "line_id",
         "line",
         *[typed[name].alias(name) for name in SHOP_COLUMNS],
@@ -113,7 +116,8 @@ def parse_event_lines(lines: DataFrame) -> Parsed:
     must be 64-bit decimal integers and the time a real calendar time,
     optionally followed by ``.0``.
     """
-    fields = split_fields(F.col("line"))
+    split = lines.select("line_id", "line", split_fields(F.col("line")).alias(FIELDS))
+    fields = F.col(FIELDS)
     user_id = strict_long(field(fields, 0))
     shop_id = strict_long(field(fields, 1))
     ts = strict_timestamp(field(fields, 2))
@@ -123,7 +127,7 @@ def parse_event_lines(lines: DataFrame) -> Parsed:
         (shop_id.isNotNull(), "shop_id"),
         (ts.isNotNull(), "ts"),
     ]
-    parsed = lines.select(
+    parsed = split.select(
         "line_id",
         "line",
         user_id.alias("user_id"),
