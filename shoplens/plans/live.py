@@ -111,7 +111,10 @@ def stream_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = counters.shop_snapshot(tables.shops(spark, data_dir), f"{run}/shop_snapshot")
     decoded = topic.decode_messages(message_stream(spark, data_dir))
     query = counters.start_upserts(
-        counters.city_counts(decoded, snapshot), store, f"{run}/checkpoint", available_now=True
+        counters.city_counts(decoded, counters.lookup_side(snapshot)),
+        store,
+        f"{run}/checkpoint",
+        available_now=True,
     )
     _await([query])
     return store.read(spark, with_updated_at=False)
@@ -176,7 +179,8 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     _await(queries)
     snapshot = spark.read.parquet(f"{run}/shop_snapshot")
     batch = counters.counter_updates(
-        topic.decode_messages(tables.read_table(spark, data_dir, MESSAGES_TABLE)), snapshot
+        topic.decode_messages(tables.read_table(spark, data_dir, MESSAGES_TABLE)),
+        counters.lookup_side(snapshot),
     )
     live = store.read(spark, with_updated_at=False)
     joined = live.withColumnRenamed("value", "live").join(

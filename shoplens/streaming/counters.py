@@ -48,27 +48,39 @@ def shop_snapshot(shops: DataFrame, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
-def with_city(payments: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each payment with its shop's city; unknown shop, NULL or empty city as 未知.
+# Largest shop snapshot, in rows, that the live jobs broadcast to every task
+# (a row is an id and a short city name, so this bound is a few tens of MB).
+MAX_BROADCAST_SHOPS = 2_000_000
 
-    A left join of the stream to a static table.  The optimizer
-    broadcasts the snapshot only when its measured size is under the
-    broadcast threshold and otherwise shuffles both sides.
+
+def lookup_side(snapshot: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHOPS) -> DataFrame:
+    """The snapshot prepared for the per-batch join, broadcast only when provably small.
+
+    Streaming micro-batches run without adaptive execution, so nothing
+    re-plans the join at runtime: the snapshot is counted once, here, and
+    broadcast only under the bound.  A larger snapshot is joined by
+    shuffling both sides on shop_id.
     """
+    rows = snapshot.count()
+    return F.broadcast(snapshot) if rows <= max_broadcast_rows else snapshot
+
+
+def with_city(payments: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each payment with its shop's city; unknown shop, NULL or empty city as 未知."""
     city = F.col("city_name")
-    return payments.join(snapshot, "shop_id", "left").withColumn(
+    return payments.join(lookup, "shop_id", "left").withColumn(
         "city_name", F.when(city.isNull() | (city == ""), F.lit(UNKNOWN)).otherwise(city)
     )
 
 
 def counter_updates(
     decoded: DataFrame,
-    snapshot: DataFrame,
+    lookup: DataFrame,
     shop_prefix: str = SHOP_PREFIX,
     city_prefix: str = CITY_PREFIX,
 ) -> DataFrame:
     """Running (key, value) over both counter families from one read of the stream."""
-    payments = with_city(well_formed(decoded), snapshot)
+    payments = with_city(well_formed(decoded), lookup)
     keys = F.array(
         F.concat(F.lit(shop_prefix), F.col("shop_id").cast("string")),
         F.concat(F.lit(city_prefix), F.col("city_name")),
@@ -85,10 +97,10 @@ def shop_counts(decoded: DataFrame) -> DataFrame:
     return well_formed(decoded).groupBy("shop_id").agg(F.count(F.lit(1)).alias("payments"))
 
 
-def city_counts(decoded: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Running (city_name, payments), each payment's city looked up in the snapshot."""
+def city_counts(decoded: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Running (city_name, payments), each payment's city looked up in the shop snapshot."""
     return (
-        with_city(well_formed(decoded), snapshot)
+        with_city(well_formed(decoded), lookup)
         .groupBy("city_name")
         .agg(F.count(F.lit(1)).alias("payments"))
     )
@@ -165,7 +177,7 @@ def run_payment_counters(
     Restarting with the same ``state_dir`` resumes without double counting.
     """
     decoded = decode_messages(messages)
-    snapshot = shop_snapshot(shops, f"{state_dir}/shop_snapshot")
+    snapshot = lookup_side(shop_snapshot(shops, f"{state_dir}/shop_snapshot"))
     store = store or KeyedStore(f"{state_dir}/counters", ["key"], COUNTER_SCHEMA)
     counters = start_upserts(
         counter_updates(decoded, snapshot),

@@ -97,7 +97,8 @@ def test_shop_and_city_counts_agree(spark, scratch):
     results = {}
     for name, build, keys, schema in [
         ("shop", lambda d: counters.shop_counts(d), ["shop_id"], counters.SHOP_COUNT_SCHEMA),
-        ("city", lambda d: counters.city_counts(d, snapshot), ["city_name"], counters.CITY_COUNT_SCHEMA),
+        ("city", lambda d: counters.city_counts(d, counters.lookup_side(snapshot, 0)), ["city_name"],
+         counters.CITY_COUNT_SCHEMA),
     ]:
         store = KeyedStore(f"{scratch}/{name}", keys, schema)
         decoded = topic.decode_messages(_stream(spark, topic_dir))
