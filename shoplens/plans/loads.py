@@ -190,12 +190,15 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the shop, payment and view warehouse tables; report each table's row count.
 
     Payments and views are partitioned by month, NULL times in a
-    partition of their own.  Counts are read back from the written tables.
+    partition of their own.  Shop ids are checked to be unique first.
+    Counts are read back from the written tables.
     """
     db = _database(spark)
     base = work_path(spark, "warehouse")
     names = {"shops": f"{db}.shops", "payments": f"{db}.payments", "views": f"{db}.views"}
-    warehouse.write_table(tables.shops(spark, data_dir), names["shops"], f"{base}/shops")
+    shops = tables.shops(spark, data_dir)
+    warehouse.assert_unique(shops, "shop_id")
+    warehouse.write_table(shops, names["shops"], f"{base}/shops")
     warehouse.load_fact_table(tables.payments(spark, data_dir), names["payments"], f"{base}/payments")
     warehouse.load_fact_table(tables.page_views(spark, data_dir), names["views"], f"{base}/views")
     return warehouse.table_row_counts(spark, names)

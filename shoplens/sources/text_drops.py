@@ -150,3 +150,40 @@ def latest_shops(rows: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), F.col("line_id")).alias("_row")
     )
     return latest.select("shop_id", *[F.col("_row")[c].alias(c) for c in values])
+
+
+class MalformedLinesError(ValueError):
+    """Raised by the file readers in ``fail`` mode when a line is refused."""
+
+
+ON_ERROR = ("fail", "drop", "quarantine")
+
+
+def _apply_policy(parsed: Parsed, on_error: str) -> DataFrame | Parsed:
+    if on_error == "quarantine":
+        return parsed
+    if on_error == "drop":
+        return parsed.rows
+    if on_error == "fail":
+        first = parsed.rejects.limit(1).collect()
+        if first:
+            bad = first[0]
+            raise MalformedLinesError(
+                f"line {bad['line_id']} refused ({bad[REASON]}): {bad['line']!r}"
+            )
+        return parsed.rows
+    raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
+
+
+def read_shop_file(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame | Parsed:
+    """Read a shop text file: typed rows, or ``Parsed`` with ``on_error="quarantine"``.
+
+    ``fail`` raises on the first refused line (after one check of the
+    whole file), ``drop`` skips refused lines.
+    """
+    return _apply_policy(parse_shop_lines(read_text_drop(spark, path)), on_error)
+
+
+def read_event_file(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame | Parsed:
+    """Read a payment or page-view text file, with the policies of ``read_shop_file``."""
+    return _apply_policy(parse_event_lines(read_text_drop(spark, path)), on_error)

@@ -48,6 +48,21 @@ def write_table(
     writer.saveAsTable(name)
 
 
+class DuplicateKeyError(ValueError):
+    """Raised when a table that must be keyed holds a key twice."""
+
+
+def assert_unique(df: DataFrame, key: str) -> None:
+    """Raise if any value of ``key`` occurs twice; one small aggregation job.
+
+    A repeated shop id would multiply every joined count, so the shop
+    table is checked before it is written.
+    """
+    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
+    if dup:
+        raise DuplicateKeyError(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times")
+
+
 def load_fact_table(df: DataFrame, name: str, path: str, ts_col: str = "ts") -> None:
     """Replace a fact table, partitioned by the month of ``ts_col``."""
     with_month = df.withColumn(MONTH, F.date_format(F.col(ts_col), "yyyy-MM")).hint(

@@ -77,3 +77,24 @@ def test_latest_line_wins(spark):
     latest = {r.shop_id: r for r in latest_shops(parse_shop_lines(hand_data.lines(spark, texts)).rows).collect()}
     assert latest[1].city_name == "上海" and latest[1].per_pay is None
     assert latest[2].city_name == "北京"
+
+
+def test_file_readers_fail_drop_or_quarantine(spark, scratch):
+    import pytest
+
+    from shoplens.sources.text_drops import MalformedLinesError, read_event_file, read_shop_file
+
+    path = f"{scratch}/views.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1,2,2021-08-15 10:00:00\n1,2,2021-02-30 10:00:00\n3,4,2021-08-16 10:00:00.0\n")
+    with pytest.raises(MalformedLinesError):
+        read_event_file(spark, path)
+    assert read_event_file(spark, path, on_error="drop").count() == 2
+    parsed = read_event_file(spark, path, on_error="quarantine")
+    assert [r.reason for r in parsed.rejects.collect()] == ["ts"]
+    shop_path = f"{scratch}/shops.txt"
+    with open(shop_path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(hand_data.SHOP_LINES) + "\n")
+    shops = read_shop_file(spark, shop_path)
+    ids = [r.shop_id for r in shops.orderBy("line_id").collect()]
+    assert ids == [1, 2, 3, 4, 5, 6]

@@ -48,3 +48,16 @@ def test_no_python_rows(spark, job):
     plan = _plan(job(spark, DATA))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert node not in plan
+
+
+def test_global_top_k_takes_ordered_rows(spark):
+    assert "TakeOrderedAndProject" in _plan(rankings.top_viewed_shops(spark, DATA))
+
+
+def test_warehouse_refuses_repeated_shop_ids(spark):
+    from shoplens.sources.warehouse import DuplicateKeyError, assert_unique
+
+    df = spark.createDataFrame([(1,), (2,), (1,)], "shop_id bigint")
+    with pytest.raises(DuplicateKeyError):
+        assert_unique(df, "shop_id")
+    assert_unique(df.distinct(), "shop_id")

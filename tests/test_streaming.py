@@ -143,3 +143,37 @@ def test_publish_fills_missing_fields_with_empty_text(spark, user_id, shop_id, t
     assert row.value == value
     assert row.key == (None if user_id is None else str(user_id))
     assert F is not None
+
+
+class FileClient:
+    """A made-up key-value client for the test: one JSON file per write."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def set_many(self, items):
+        import json
+        import uuid
+
+        with open(f"{self.folder}/{uuid.uuid4().hex}.json", "w", encoding="utf-8") as fh:
+            json.dump(items, fh, ensure_ascii=False)
+
+    def close(self):
+        pass
+
+
+def test_client_sink_writes_absolute_totals(spark, scratch):
+    import functools
+    import json
+
+    from shoplens.streaming.client_sink import ClientSink
+
+    sink = ClientSink(functools.partial(FileClient, scratch), chunk=2)
+    changed = spark.createDataFrame([("jiaoyi+1", 3), ("交易+北京", 4), ("jiaoyi+2", 1)], "key string, value bigint")
+    sink.upsert(changed, 0)
+    sink.upsert(changed, 0)
+    merged = {}
+    for path in glob.glob(f"{scratch}/*.json"):
+        with open(path, encoding="utf-8") as fh:
+            merged.update(json.load(fh))
+    assert merged == {"jiaoyi+1": 3, "交易+北京": 4, "jiaoyi+2": 1}
