@@ -74,3 +74,50 @@ def count_per_shop_day(events: DataFrame, name: str = "events") -> DataFrame:
         .groupBy("shop_id", day_of(F.col("ts")).alias("day"))
         .agg(F.count(F.lit(1)).alias(name))
     )
+
+
+# Largest shop table, in rows, that reports broadcast to every task.  Only
+# the few columns a report needs are broadcast (an id, a name or two and a
+# number), so this bound keeps the broadcast to some tens of MB.
+MAX_BROADCAST_SHOPS = 2_000_000
+
+
+def fits_broadcast(shops: DataFrame, max_rows: int | None = MAX_BROADCAST_SHOPS) -> bool:
+    """Whether the shop side is small enough to broadcast, by counting its rows.
+
+    One metadata-only count job; ``max_rows=None`` never broadcasts.
+    """
+    return max_rows is not None and shops.count() <= max_rows
+
+
+def rollup_by_shop(
+    events: DataFrame,
+    shops: DataFrame,
+    keys: list[str | Column],
+    sums: dict[str, Column],
+    event_keys: tuple[str, ...] = (),
+    how: str = "inner",
+    max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS,
+) -> DataFrame:
+    """Aggregate events by attributes of their shop, choosing the join by the shop table's size.
+
+    ``events`` has ``shop_id``, the ``event_keys`` and count columns (0/1 per
+    row, or counts); ``sums`` are aggregates over the joined rows, such as
+    ``F.sum(F.col("n") * F.col("per_pay"))``, which mean the same whether a
+    row is one event or a per-shop count.
+
+    A shop table under the bound is broadcast and joined to the events
+    first: no shuffle happens before the partial aggregation, and a hot
+    shop never meets a shuffle.  A larger table is joined after the events
+    are counted per shop (and event key), which shrinks the joined side to
+    one row per shop and key whatever the skew.
+    """
+    count_cols = [c for c in events.columns if c not in ("shop_id", *event_keys)]
+    if fits_broadcast(shops, max_broadcast_rows):
+        joined = events.join(F.broadcast(shops), "shop_id", how)
+    else:
+        counted = events.groupBy("shop_id", *event_keys).agg(
+            *[F.sum(c).alias(c) for c in count_cols]
+        )
+        joined = counted.join(shops, "shop_id", how)
+    return joined.groupBy(*keys).agg(*[expr.alias(name) for name, expr in sums.items()])

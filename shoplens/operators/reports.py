@@ -2,13 +2,15 @@
 
 Spend is an estimate: payments carry no amount, so each payment is worth
 its shop's average spend per customer (``per_pay``, missing as 0).
-Events are counted per shop before they meet the shop table (see
-``shoplens.operators.events``); only those small per-shop rows are joined.
+Reports grouped by shop attributes go through
+``shoplens.operators.events.rollup_by_shop``, which broadcasts a shop
+table of counted, bounded size and otherwise counts events per shop
+before the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import (
@@ -23,8 +25,7 @@ from shoplens.operators.events import (
     VIEWS,
     activity_per_shop,
     activity_per_shop_day,
-    count_per_shop,
-    count_per_shop_day,
+    rollup_by_shop,
     sum_tags,
     tag_events,
 )
@@ -61,34 +62,37 @@ def enrich(
     return events.join(side, "shop_id", how).select(*events.columns, *columns)
 
 
+def _payments_n(payments: DataFrame, dated_only: bool = False) -> DataFrame:
+    """Payments of a known shop id as (shop_id, [day,] n=1)."""
+    cond = F.col("shop_id").isNotNull()
+    cols = ["shop_id"]
+    if dated_only:
+        cond = cond & F.col("ts").isNotNull()
+        cols.append(day_of(F.col("ts")).alias("day"))
+    return payments.where(cond).select(*cols, F.lit(1).alias("n"))
+
+
+def _spend_sum() -> dict[str, Column]:
+    return {"spend": F.sum(F.col("n") * F.col("per_pay"))}
+
+
 def city_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, spend): per_pay summed over the payments of each city's shops."""
-    per_shop = count_per_shop(payments, "n")
-    return (
-        per_shop.join(_spend(shops), "shop_id")
-        .groupBy("city_name")
-        .agg(F.sum(F.col("n") * F.col("per_pay")).alias("spend"))
-    )
+    side = _spend(shops).select("shop_id", "city_name", "per_pay")
+    return rollup_by_shop(_payments_n(payments), side, ["city_name"], _spend_sum())
 
 
 def city_daily_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, day, spend) over payments with a time."""
-    per_shop_day = count_per_shop_day(payments, "n")
-    return (
-        per_shop_day.join(_spend(shops), "shop_id")
-        .groupBy("city_name", "day")
-        .agg(F.sum(F.col("n") * F.col("per_pay")).alias("spend"))
+    side = _spend(shops).select("shop_id", "city_name", "per_pay")
+    return rollup_by_shop(
+        _payments_n(payments, dated_only=True), side, ["city_name", "day"], _spend_sum(), ("day",)
     )
 
 
 def city_category_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, cate_2_name, spend); NULL city or category is a value of its own."""
-    per_shop = count_per_shop(payments, "n")
-    return (
-        per_shop.join(_spend(shops), "shop_id")
-        .groupBy("city_name", "cate_2_name")
-        .agg(F.sum(F.col("n") * F.col("per_pay")).alias("spend"))
-    )
+    return rollup_by_shop(_payments_n(payments), _spend(shops), ["city_name", "cate_2_name"], _spend_sum())
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -128,6 +132,23 @@ def shop_period_counts(events: DataFrame, period: str = "day") -> DataFrame:
     )
 
 
+def _activity_sums() -> dict[str, Column]:
+    return {PAYMENTS: F.sum(PAYMENTS), VIEWS: F.sum(VIEWS)}
+
+
+def _tagged(payments: DataFrame, views: DataFrame, dated_only: bool = False) -> DataFrame:
+    """Events of a known shop id as (shop_id, [day,] payments, views) with 0/1 flags."""
+    if dated_only:
+        tagged = tag_events(payments, views, "shop_id", day_of(F.col("ts")).alias("day"))
+        return tagged.where(F.col("shop_id").isNotNull() & F.col("day").isNotNull())
+    return tag_events(payments, views, "shop_id").where(F.col("shop_id").isNotNull())
+
+
+def _categorised(shops: DataFrame, *cols: str) -> DataFrame:
+    """Shops with a level-2 category, with the columns a category report groups by."""
+    return shops.where(F.col("cate_2_name").isNotNull()).select("shop_id", *cols)
+
+
 def shop_conversion(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Every shop with its payments, views and payments per view (NULL without views)."""
     counts = activity_per_shop(payments, views)
@@ -144,12 +165,11 @@ def shop_conversion(payments: DataFrame, views: DataFrame, shops: DataFrame) ->
 
 def category_activity(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """(cate_2_name, payments, views) for categories with both kinds of event."""
-    counts = activity_per_shop(payments, views)
-    per_category = (
-        counts.join(shops.select("shop_id", "cate_2_name"), "shop_id")
-        .where(F.col("cate_2_name").isNotNull())
-        .groupBy("cate_2_name")
-        .agg(F.sum(PAYMENTS).alias(PAYMENTS), F.sum(VIEWS).alias(VIEWS))
+    per_category = rollup_by_shop(
+        _tagged(payments, views),
+        _categorised(shops, "cate_2_name"),
+        ["cate_2_name"],
+        _activity_sums(),
     )
     return per_category.where((F.col(PAYMENTS) > 0) & (F.col(VIEWS) > 0))
 
@@ -179,25 +199,23 @@ def category_popularity(
 
 def category_daily_activity(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """(cate_2_name, day, payments, views) over known shops with a category."""
-    per_shop_day = activity_per_shop_day(payments, views)
-    return (
-        per_shop_day.join(shops.select("shop_id", "cate_2_name"), "shop_id")
-        .where(F.col("cate_2_name").isNotNull())
-        .groupBy("cate_2_name", "day")
-        .agg(F.sum(PAYMENTS).alias(PAYMENTS), F.sum(VIEWS).alias(VIEWS))
+    return rollup_by_shop(
+        _tagged(payments, views, dated_only=True),
+        _categorised(shops, "cate_2_name"),
+        ["cate_2_name", "day"],
+        _activity_sums(),
+        ("day",),
     )
 
 
 def city_category_popularity(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
     """Category scores within each city, ranked per city (1, 2, 3, no ties)."""
-    counts = activity_per_shop(payments, views)
-    pairs = (
-        counts.join(shops.select("shop_id", "city_name", "cate_2_name"), "shop_id")
-        .where(F.col("cate_2_name").isNotNull())
-        .groupBy("city_name", "cate_2_name")
-        .agg(F.sum(PAYMENTS).alias(PAYMENTS), F.sum(VIEWS).alias(VIEWS))
-        .where((F.col(PAYMENTS) > 0) & (F.col(VIEWS) > 0))
-    )
+    pairs = rollup_by_shop(
+        _tagged(payments, views),
+        _categorised(shops, "city_name", "cate_2_name"),
+        ["city_name", "cate_2_name"],
+        _activity_sums(),
+    ).where((F.col(PAYMENTS) > 0) & (F.col(VIEWS) > 0))
     w = Window.partitionBy("city_name").orderBy(
         F.desc(category_score_numerator(F.col(PAYMENTS), F.col(VIEWS))), F.asc("cate_2_name")
     )
@@ -213,16 +231,14 @@ def city_category_popularity(payments: DataFrame, views: DataFrame, shops: DataF
 
 def city_payment_counts(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, payments) with unknown shops and cities under 未知."""
-    per_shop = count_per_shop(payments, "n")
     city = F.col("city_name")
-    return (
-        per_shop.join(shops.select("shop_id", "city_name"), "shop_id", "left")
-        .select(
-            F.when(city.isNull() | (city == ""), F.lit(UNKNOWN)).otherwise(city).alias("city_name"),
-            "n",
-        )
-        .groupBy("city_name")
-        .agg(F.sum("n").alias(PAYMENTS))
+    known = F.when(city.isNull() | (city == ""), F.lit(UNKNOWN)).otherwise(city)
+    return rollup_by_shop(
+        _payments_n(payments),
+        shops.select("shop_id", "city_name"),
+        [known.alias("city_name")],
+        {PAYMENTS: F.sum("n")},
+        how="left",
     )
 
 

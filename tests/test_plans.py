@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.plans import live, loads, rankings, reports, shops
 from tests.conftest import DATA_ROOT
@@ -33,10 +34,23 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<ts:timestamp_ntz>" in plan
 
 
-def test_events_are_counted_per_shop_before_the_join(spark):
-    plan = _plan(reports.city_spend(spark, DATA))
+def test_small_shop_tables_are_broadcast_before_any_shuffle(spark):
+    plan = _plan(reports.city_daily_spend(spark, DATA))
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # only the final (city, day) groups
+
+
+def test_large_shop_tables_meet_per_shop_counts(spark):
+    from shoplens.operators import events as ev
+    from shoplens.sources import tables
+
+    pays = ev.count_per_shop(tables.payments(spark, DATA), "n").drop("n")
+    side = tables.shops(spark, DATA).select("shop_id", "city_name")
+    rows = pays.select("shop_id", F.lit(1).alias("n"))
+    df = ev.rollup_by_shop(rows, side, ["city_name"], {"n": F.sum("n")}, max_broadcast_rows=0)
+    plan = _plan(df)
     join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
-    assert "partial_count" in plan[join_at:]
+    assert "partial_sum" in plan[join_at:]  # events summed per shop below the join
 
 
 @pytest.mark.parametrize(

@@ -147,3 +147,35 @@ def test_enrich_drops_unknown_shops_and_defaults_spend(data):
     rows = reports.enrich(payments, shops).collect()
     assert len(rows) == 6
     assert {r.shop_id: r.per_pay for r in rows}[5] == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_both_join_strategies_agree(data, how):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.events import rollup_by_shop, tag_events
+
+    payments, views, shops = data
+    tagged = tag_events(payments, views, "shop_id", F.to_date("ts").alias("day")).where(
+        F.col("shop_id").isNotNull()
+    )
+    side = shops.select("shop_id", "city_name", F.coalesce("per_pay", F.lit(0)).alias("per_pay"))
+    sums = {
+        "payments": F.sum("payments"),
+        "views": F.sum("views"),
+        "spend": F.sum(F.col("payments") * F.col("per_pay")),
+    }
+    results = [
+        sorted(
+            (
+                tuple(r)
+                for r in rollup_by_shop(
+                    tagged, side, ["city_name", "day"], sums, ("day",), how, max_rows
+                ).collect()
+            ),
+            key=repr,
+        )
+        for max_rows in (None, 0, 1000)
+    ]
+    assert results[0] == results[1] == results[2]
+    assert any(r[0] is None for r in results[0]) == (how == "left")
