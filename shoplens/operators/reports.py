@@ -21,10 +21,12 @@ from shoplens.functions.calendar import (
 )
 from shoplens.functions.scoring import category_score, category_score_numerator
 from shoplens.operators.events import (
+    MAX_BROADCAST_SHOPS,
     PAYMENTS,
     VIEWS,
     activity_per_shop,
     activity_per_shop_day,
+    fits_broadcast,
     rollup_by_shop,
     sum_tags,
     tag_events,
@@ -47,18 +49,22 @@ def enrich(
     shops: DataFrame,
     columns: tuple[str, ...] = ("city_name", "cate_2_name", "per_pay"),
     how: str = "inner",
+    max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS,
 ) -> DataFrame:
     """Attach shop columns to each event; with ``how="inner"`` unknown shops drop out.
 
-    This join keeps every event row, so it is the one place where a hot
-    shop reaches a join unaggregated; adaptive execution broadcasts the
-    shop table when its measured size allows and otherwise splits the hot
-    shop's partition (``spark.sql.adaptive.skewJoin.enabled``).
+    Every event row is kept, so nothing can be counted first.  A shop
+    table under the counted bound is broadcast and the join happens on the
+    map side.  A larger one is joined by shuffling both sides on shop_id;
+    adaptive execution then splits the partition of a hot shop into
+    several tasks (``spark.sql.adaptive.skewJoin.enabled``).
     """
     side = shops.select(
         "shop_id",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "per_pay" else F.col(c) for c in columns],
     )
+    if fits_broadcast(side, max_broadcast_rows):
+        side = F.broadcast(side)
     return events.join(side, "shop_id", how).select(*events.columns, *columns)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from shoplens.operators.events import MAX_BROADCAST_SHOPS, fits_broadcast
 from shoplens.operators.shops import UNKNOWN
 from shoplens.schemas import SHOPS
 from shoplens.sources.topic import decode_messages, malformed, well_formed
@@ -48,11 +49,6 @@ def shop_snapshot(shops: DataFrame, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
-# Largest shop snapshot, in rows, that the live jobs broadcast to every task
-# (a row is an id and a short city name, so this bound is a few tens of MB).
-MAX_BROADCAST_SHOPS = 2_000_000
-
-
 def lookup_side(snapshot: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHOPS) -> DataFrame:
     """The snapshot prepared for the per-batch join, broadcast only when provably small.
 
@@ -61,8 +57,7 @@ def lookup_side(snapshot: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHO
     broadcast only under the bound.  A larger snapshot is joined by
     shuffling both sides on shop_id.
     """
-    rows = snapshot.count()
-    return F.broadcast(snapshot) if rows <= max_broadcast_rows else snapshot
+    return F.broadcast(snapshot) if fits_broadcast(snapshot, max_broadcast_rows) else snapshot
 
 
 def with_city(payments: DataFrame, lookup: DataFrame) -> DataFrame:
