@@ -8,11 +8,19 @@ run again after a failure (Structured Streaming replays the last
 uncommitted batch with the same id and the same state) writes the same
 values to the same place: replays never double count.
 
+Every ``compact_every`` batches the store also folds everything up to
+that batch into one snapshot under ``_compacted/batch_id=N``.  Readers
+start from the newest snapshot and read only the change folders after
+it, so reading stays cheap on a long run.  Folders starting with ``_``
+are invisible to the change-log read, and a snapshot is a pure function
+of the batches before it, so writing it again gives the same rows.
+
 A store belongs to one streaming checkpoint, whose batch ids it uses.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -23,18 +31,29 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 BATCH_ID = "batch_id"
 UPDATED_AT = "updated_at"
 SEED_BATCH = -1
+COMPACTED = "_compacted"
+_BATCH_IN_PATH = re.compile(rf"{BATCH_ID}=(-?\d+)")
 
 
 class KeyedStore:
     """Latest value per key, kept as a change log of micro-batch writes."""
 
-    def __init__(self, path: str, keys: Sequence[str], value_schema: StructType):
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        value_schema: StructType,
+        compact_every: int | None = 100,
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.value_columns = [f.name for f in value_schema.fields if f.name not in self.keys]
+        self.compact_every = compact_every
         self.row_schema = StructType(
             list(value_schema.fields) + [StructField(UPDATED_AT, TimestampNTZType())]
         )
+        self._log_schema = StructType(
+            list(self.row_schema.fields) + [StructField(BATCH_ID, LongType())]
+        )
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
@@ -53,17 +72,57 @@ class KeyedStore:
         stamped.select(*self.row_schema.fieldNames()).write.mode("overwrite").parquet(
             self._batch_path(batch_id)
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(changed.sparkSession, batch_id)
 
-    def read(self, spark: SparkSession, with_updated_at: bool = True) -> DataFrame:
-        """The current value of every key: the row of its highest batch."""
-        schema = StructType(list(self.row_schema.fields) + [StructField(BATCH_ID, LongType())])
+    def _read_folder(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
-            log = spark.read.schema(schema).parquet(self.path)
+            return spark.read.schema(self._log_schema).parquet(path)
         except AnalysisException:
-            log = spark.createDataFrame([], schema)
+            return None
+
+    def _newest_snapshot(self, spark: SparkSession, up_to: int | None) -> int | None:
+        snapshots = self._read_folder(spark, f"{self.path}/{COMPACTED}")
+        if snapshots is None:
+            return None
+        ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := _BATCH_IN_PATH.search(f))}
+        eligible = [i for i in ids if up_to is None or i <= up_to]
+        return max(eligible) if eligible else None
+
+    def _latest(
+        self, spark: SparkSession, up_to: int | None, snapshot_up_to: int | None = None
+    ) -> DataFrame:
+        """Every key's row from its highest batch, counting batches up to ``up_to``.
+
+        Starts from the newest snapshot up to ``snapshot_up_to`` (by default
+        ``up_to``).
+        """
+        snapshot_id = self._newest_snapshot(spark, up_to if snapshot_up_to is None else snapshot_up_to)
+        log = self._read_folder(spark, self.path)
+        if log is None:
+            log = spark.createDataFrame([], self._log_schema)
+        if up_to is not None:
+            log = log.where(F.col(BATCH_ID) <= up_to)
+        if snapshot_id is not None:
+            snapshot = self._read_folder(spark, f"{self.path}/{COMPACTED}/{BATCH_ID}={snapshot_id}")
+            base = snapshot.drop(BATCH_ID).withColumn(BATCH_ID, F.lit(snapshot_id).cast("bigint"))
+            log = base.unionByName(log.where(F.col(BATCH_ID) > snapshot_id))
         carried = [c for c in self.row_schema.fieldNames() if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*carried), F.col(BATCH_ID)).alias("_row")
         )
-        out = latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in carried])
+        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in carried])
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the store up to ``batch_id`` into one snapshot folder.
+
+        Builds only on older snapshots, so compacting the same batch again
+        never reads the folder it replaces.
+        """
+        snapshot = self._latest(spark, batch_id, snapshot_up_to=batch_id - 1)
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}/{BATCH_ID}={batch_id}")
+
+    def read(self, spark: SparkSession, with_updated_at: bool = True) -> DataFrame:
+        """The current value of every key: the row of its highest batch."""
+        out = self._latest(spark, None)
         return out if with_updated_at else out.drop(UPDATED_AT)

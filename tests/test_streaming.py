@@ -177,3 +177,17 @@ def test_client_sink_writes_absolute_totals(spark, scratch):
         with open(path, encoding="utf-8") as fh:
             merged.update(json.load(fh))
     assert merged == {"jiaoyi+1": 3, "交易+北京": 4, "jiaoyi+2": 1}
+
+
+def test_store_compaction_keeps_values(spark, scratch):
+    store = KeyedStore(f"{scratch}/store", ["key"], counters.COUNTER_SCHEMA, compact_every=2)
+    store.seed(spark.createDataFrame([("old", 7, None)], "key string, value bigint, updated_at timestamp_ntz"))
+    batches = [[("a", 1)], [("a", 2), ("b", 1)], [("b", 5)], [("c", 1)], [("a", 9)]]
+    for batch_id, rows in enumerate(batches):
+        store.upsert(spark.createDataFrame(rows, "key string, value bigint"), batch_id)
+    assert os.path.isdir(f"{scratch}/store/_compacted/batch_id=2")
+    assert os.path.isdir(f"{scratch}/store/_compacted/batch_id=4")
+    store.upsert(spark.createDataFrame([("a", 9)], "key string, value bigint"), 4)  # a replay
+    store.compact(spark, 4)
+    got = {r.key: r.value for r in store.read(spark).collect()}
+    assert got == {"old": 7, "a": 9, "b": 5, "c": 1}
