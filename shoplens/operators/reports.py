@@ -101,6 +101,49 @@ def city_category_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     return rollup_by_shop(_payments_n(payments), _spend(shops), ["city_name", "cate_2_name"], _spend_sum())
 
 
+def city_monthly_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
+    """(city_name, month, spend) over payments with a time, month as ``yyyy-MM``."""
+    dated = payments.where(F.col("shop_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "shop_id", month_of(F.col("ts")).alias("month"), F.lit(1).alias("n")
+    )
+    side = _spend(shops).select("shop_id", "city_name", "per_pay")
+    return rollup_by_shop(dated, side, ["city_name", "month"], _spend_sum(), ("month",))
+
+
+def shop_weekday_activity(payments: DataFrame, views: DataFrame) -> DataFrame:
+    """(shop_id, weekday, payments, views), weekday 1 = Monday to 7 = Sunday.
+
+    Shows each shop's weekly rhythm (weekend peaks) over all of its dated
+    events; shops missing from the shop table are included.
+    """
+    weekday = F.weekday(F.col("ts")) + 1
+    tagged = tag_events(payments, views, "shop_id", weekday.alias("weekday")).where(
+        F.col("shop_id").isNotNull() & F.col("weekday").isNotNull()
+    )
+    return sum_tags(tagged, "shop_id", "weekday")
+
+
+def repeat_customers(payments: DataFrame) -> DataFrame:
+    """(shop_id, customers, repeat_customers, repeat_rate) over payments with a known user.
+
+    A customer is a user with a payment at the shop; a repeat customer has
+    two or more.  Payments are first counted per (shop, user), which map-side
+    aggregation keeps small for a hot shop, and then per shop.
+    """
+    per_user = (
+        payments.where(F.col("shop_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("shop_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counted = per_user.groupBy("shop_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("n") >= 2).alias("repeat_customers"),
+    )
+    return counted.withColumn(
+        "repeat_rate", F.col("repeat_customers").cast("double") / F.col("customers").cast("double")
+    )
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """(day, total) over all shops, known or not; rows without a time are left out."""
     return (

@@ -378,3 +378,50 @@ SELECT user_id, shop_id, ts, COUNT(*) AS copies FROM user_pay
 GROUP BY user_id, shop_id, ts HAVING COUNT(*) >= 2
 """
 
+
+
+def city_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated spend per city per calendar month, for month-on-month comparison."""
+    return reports.city_monthly_spend(
+        tables.payments(spark, data_dir), tables.shops(spark, data_dir)
+    )
+
+
+CITY_MONTHLY_SPEND_SQL = """
+SELECT s.city_name, strftime(p.ts, '%Y-%m') AS month,
+       CAST(SUM(COALESCE(s.per_pay, 0)) AS BIGINT) AS spend
+FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id
+WHERE p.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def shop_weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and page views per shop and weekday (1 = Monday), the weekly rhythm."""
+    return reports.shop_weekday_activity(
+        tables.payments(spark, data_dir), tables.page_views(spark, data_dir)
+    )
+
+
+SHOP_WEEKDAY_ACTIVITY_SQL = """
+WITH e AS (SELECT shop_id, ts, 1 AS p, 0 AS v FROM user_pay
+           UNION ALL SELECT shop_id, ts, 0, 1 FROM user_view)
+SELECT shop_id, CAST(isodow(ts) AS INTEGER) AS weekday,
+       CAST(SUM(p) AS BIGINT) AS payments, CAST(SUM(v) AS BIGINT) AS views
+FROM e WHERE shop_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def shop_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and repeat customers per shop, a loyalty measure."""
+    return reports.repeat_customers(tables.payments(spark, data_dir))
+
+
+SHOP_REPEAT_CUSTOMERS_SQL = """
+WITH u AS (SELECT shop_id, user_id, COUNT(*) AS n FROM user_pay
+           WHERE shop_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
+SELECT shop_id, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM u GROUP BY 1
+"""
