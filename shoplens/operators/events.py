@@ -1,12 +1,16 @@
 """Building blocks over payments and page views.
 
 Payments carry no amount and no key: a row is one payment, and identical
-rows count as separate payments.  Reports therefore count rows.  To keep
-hot shops from skewing joins, every report counts events per shop (or
-per shop and day) first.  Spark computes these counts with a partial
-aggregation on the map side, so a shop holding a tenth of all rows
-shrinks to one row per map task before any shuffle, and the join with
-the shop table only ever sees one row per shop.
+rows count as separate payments.  Reports therefore count rows.
+
+A hot shop may hold a third of all events, so no report shuffles raw
+events by shop before they are aggregated.  Either the shop table is
+small enough (counted, against a fixed bound) to be broadcast, and the
+join happens on the map side before the partial aggregation; or events
+are first counted per shop (or per shop and day), which Spark does with
+a partial aggregation on the map side, so the hot shop shrinks to one
+row per task before any shuffle and the join sees one row per shop.
+``rollup_by_shop`` makes that choice.
 """
 
 from __future__ import annotations
