@@ -60,7 +60,7 @@ t AS (
     NULLIF(f8, '') AS cate_1_name, NULLIF(f9, '') AS cate_2_name, NULLIF(f10, '') AS cate_3_name,
     trim(f4) = '' AS e4, trim(f5) = '' AS e5, trim(f6) = '' AS e6, trim(f7) = '' AS e7
   FROM f),
-rows AS (
+shop_rows AS (
   SELECT line_id, shop_id, city_name, location_id, per_pay, score, comment_cnt, shop_level,
          cate_1_name, cate_2_name, cate_3_name
   FROM t
@@ -69,7 +69,7 @@ rows AS (
     AND (comment_cnt IS NOT NULL OR e6) AND (shop_level IS NOT NULL OR e7))
 """
 
-LOAD_SHOP_FILE_SQL = _SHOP_LINES_SQL + "SELECT * FROM rows"
+LOAD_SHOP_FILE_SQL = _SHOP_LINES_SQL + "SELECT * FROM shop_rows"
 
 
 def upsert_shop_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ UPSERT_SHOP_FILE_SQL = (
     _SHOP_LINES_SQL
     + """
 , latest AS (
-  SELECT * EXCLUDE (line_id) FROM rows
+  SELECT * EXCLUDE (line_id) FROM shop_rows
   QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY line_id DESC) = 1)
 SELECT * FROM latest
 UNION ALL
@@ -131,9 +131,9 @@ def load_payment_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_lines_sql(table: str) -> str:
+    """A subquery of the well-formed event lines of ``table``, typed, with their month."""
     return rf"""
-WITH l AS (SELECT line_id, string_split(line, ',') AS f FROM {table}),
-t AS (
+SELECT line_id, user_id, shop_id, ts, strftime(ts, '%Y-%m') AS month FROM (
   SELECT line_id, len(f) AS n,
     CASE WHEN regexp_matches(trim(f[1]), '^-?[0-9]+$') THEN TRY_CAST(trim(f[1]) AS BIGINT) END
       AS user_id,
@@ -142,8 +142,7 @@ t AS (
     CASE WHEN regexp_matches(trim(f[3]),
                              '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.0)?$')
          THEN TRY_CAST(trim(f[3]) AS TIMESTAMP) END AS ts
-  FROM l)
-SELECT line_id, user_id, shop_id, ts, strftime(ts, '%Y-%m') AS month FROM t
+  FROM (SELECT line_id, string_split(line, ',') AS f FROM {table}))
 WHERE n = 3 AND user_id IS NOT NULL AND shop_id IS NOT NULL AND ts IS NOT NULL
 """
 
@@ -169,14 +168,14 @@ def view_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VIEW_REPORT_FROM_FILES_SQL = (
-    _SHOP_LINES_SQL.replace("rows AS (", "shop_rows AS (")
+    _SHOP_LINES_SQL
     + """
 , shops AS (
   SELECT * EXCLUDE (line_id) FROM shop_rows
   QUALIFY row_number() OVER (PARTITION BY shop_id ORDER BY line_id DESC) = 1),
 views AS ("""
-    + _event_lines_sql("view_file").replace("WITH l AS", "SELECT * FROM (WITH l AS")
-    + """))
+    + _event_lines_sql("view_file")
+    + """)
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, s.shop_id) AS INTEGER) AS rank,
          s.shop_id, s.city_name, COALESCE(s.per_pay, 0) AS per_pay, COUNT(*) AS views
