@@ -35,6 +35,7 @@ def test_strict_timestamps(spark):
 
 
 def test_shop_lines(spark):
+    # Malformed lines below are made up for the test.
     texts = hand_data.SHOP_LINES + [
         "7,北京,16,5,2,1,0,美食",  # 8 fields
         "8,北京,16,5,2,1,0,美食,火锅,奶茶,营业中",  # 11 fields
@@ -56,6 +57,7 @@ def test_shop_lines(spark):
 
 
 def test_event_lines(spark):
+    # Lines made up for the test, most of them deliberately malformed.
     texts = [
         "1,2,2021-08-15 10:00:00",
         " 1 , 2 ,2021-08-15 10:00:00.0",
