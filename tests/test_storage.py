@@ -38,11 +38,20 @@ def test_jdbc_export_keeps_nulls_and_text_and_replaces_contents(spark):
 def test_jdbc_duplicate_key_fails_and_keeps_old_rows(spark):
     url, shops = _url(), hand_data.shops(spark)
     jdbc.write_jdbc(shops, url, "SHOPS", ["shop_id"], PROPS)
+    clash = shops.where("shop_id = 1").withColumn("city_name", F.lit("上海"))
     with pytest.raises(Exception):
-        jdbc.write_jdbc(shops.unionByName(shops.limit(1)), url, "SHOPS", ["shop_id"], PROPS)
+        jdbc.write_jdbc(shops.where("shop_id > 3").unionByName(clash).unionByName(
+            shops.where("shop_id = 1")), url, "SHOPS", ["shop_id"], PROPS)
     assert jdbc.read_jdbc(spark, url, "SHOPS", properties=PROPS).count() == 6
 
 
+def test_jdbc_folds_rows_written_twice(spark):
+    url, shops = _url(), hand_data.shops(spark)
+    jdbc.write_jdbc(shops.unionByName(shops.where("shop_id < 3")), url, "SHOPS", ["shop_id"], PROPS)
+    back = jdbc.read_jdbc(spark, url, "SHOPS", properties=PROPS)
+    assert _rows(back, SHOP_COLUMNS) == _rows(shops, SHOP_COLUMNS)
+
+
 def test_jdbc_import_writes_comma_text_and_refuses_an_existing_target(spark, scratch):
     url = _url()
     goods = hand_data.goods(spark).unionByName(
