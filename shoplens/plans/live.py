@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import new_run_path
+from shoplens.session import new_run_path, work_path
 from shoplens.sources import tables, topic
 from shoplens.streaming import counters, decode
 from shoplens.streaming.store import KeyedStore
@@ -206,3 +206,28 @@ COUNTER_RECONCILIATION_SQL = (
 SELECT key, value AS live, value AS batch, CAST(0 AS BIGINT) AS difference FROM c
 """
 )
+
+
+def run_live_counters(
+    spark: SparkSession,
+    data_dir: str,
+    bootstrap_servers: str,
+    state_dir: str | None = None,
+    topic_name: str = topic.PAYMENT_TOPIC,
+    trigger: str = counters.LIVE_TRIGGER,
+    kafka_options: dict[str, str] | None = None,
+):
+    """Run the live counters continuously against a Kafka topic.
+
+    The state folder is stable (by default ``shoplens/live_counters`` under
+    the checkpoint folder), so a restart resumes from the checkpoint without
+    double counting, and the shop snapshot taken on first start is reused.
+    Set ``maxOffsetsPerTrigger`` in ``kafka_options`` to bound each batch.
+    Returns the running queries and the counter store.
+    """
+    options = {"kafka.bootstrap.servers": bootstrap_servers, **(kafka_options or {})}
+    messages = topic.read_topic(spark, "kafka", topic_name, options=options)
+    state = state_dir or work_path(spark, "live_counters")
+    return counters.run_payment_counters(
+        messages, tables.shops(spark, data_dir), state, trigger=trigger
+    )
