@@ -29,7 +29,9 @@ def jobs() -> dict[str, Callable]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and not extra_required:
                 found[name] = fn
     return found
 
