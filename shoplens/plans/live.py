@@ -21,7 +21,7 @@ from shoplens.streaming.store import KeyedStore
 MESSAGES_TABLE = "pay_messages"
 
 
-def message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def _message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The topic table of a data folder as a stream of messages."""
     options = {"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"}
     if files_per_batch:
@@ -55,7 +55,7 @@ def decode_pay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the topic from the earliest offset and decode each message into a payment row."""
     run = new_run_path(spark, "decode_pay_messages")
     query = decode.start_decode(
-        message_stream(spark, data_dir),
+        _message_stream(spark, data_dir),
         f"{run}/payments",
         f"{run}/quarantine",
         f"{run}/checkpoint",
@@ -93,7 +93,7 @@ def stream_shop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running payments per shop over the topic, shops unknown to the shop table included."""
     run = new_run_path(spark, "stream_shop_counts")
     store = KeyedStore(f"{run}/store", ["shop_id"], counters.SHOP_COUNT_SCHEMA)
-    decoded = topic.decode_messages(message_stream(spark, data_dir))
+    decoded = topic.decode_messages(_message_stream(spark, data_dir))
     query = counters.start_upserts(
         counters.shop_counts(decoded), store, f"{run}/checkpoint", available_now=True
     )
@@ -109,7 +109,7 @@ def stream_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_path(spark, "stream_city_counts")
     store = KeyedStore(f"{run}/store", ["city_name"], counters.CITY_COUNT_SCHEMA)
     snapshot = counters.shop_snapshot(tables.shops(spark, data_dir), f"{run}/shop_snapshot")
-    decoded = topic.decode_messages(message_stream(spark, data_dir))
+    decoded = topic.decode_messages(_message_stream(spark, data_dir))
     query = counters.start_upserts(
         counters.city_counts(decoded, counters.lookup_side(snapshot)),
         store,
@@ -129,7 +129,7 @@ def stream_payment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job over every available message: shop and city counters in the keyed store."""
     run = new_run_path(spark, "stream_payment_counters")
     queries, store = counters.run_payment_counters(
-        message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
+        _message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
     )
     _await(queries)
     return store.read(spark, with_updated_at=False)
@@ -155,7 +155,7 @@ def counter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(f"{run}/store", ["key"], counters.COUNTER_SCHEMA)
     store.seed(tables.read_table(spark, data_dir, "counter_store"))
     queries, store = counters.run_payment_counters(
-        message_stream(spark, data_dir),
+        _message_stream(spark, data_dir),
         tables.shops(spark, data_dir),
         run,
         store=store,
@@ -174,7 +174,7 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_path(spark, "counter_reconciliation")
     queries, store = counters.run_payment_counters(
-        message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
+        _message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
     )
     _await(queries)
     snapshot = spark.read.parquet(f"{run}/shop_snapshot")
