@@ -13,6 +13,7 @@ from shoplens.sources import jdbc, warehouse
 from shoplens.sources.text_drops import parse_event_lines
 from shoplens.plans.database import EMBEDDED_DRIVER
 from tests import hand_data
+from tests.conftest import DATA_ROOT
 
 PROPS = {"driver": EMBEDDED_DRIVER}
 
@@ -98,3 +99,16 @@ def test_replace_table_atomically_switches_versions(spark, scratch):
     second = warehouse.replace_table_atomically(shops.where("shop_id < 3"), name, f"{scratch}/shops")
     assert first != second
     assert spark.table(name).count() == 2
+
+
+def test_rerunning_drop_jobs_adds_no_second_copy(spark):
+    from shoplens.plans import loads
+
+    odd = str(DATA_ROOT / "odd")
+    first = sorted(tuple(r) for r in loads.load_view_file(spark, odd).collect())
+    again = sorted(tuple(r) for r in loads.load_view_file(spark, odd).collect())
+    assert first == again
+    merged = sorted(loads.upsert_shop_file(spark, odd).collect(), key=repr)
+    remerged = sorted(loads.upsert_shop_file(spark, odd).collect(), key=repr)
+    assert merged == remerged
+    assert len({r.shop_id for r in merged}) == len(merged)
