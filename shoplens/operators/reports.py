@@ -144,6 +144,42 @@ def repeat_customers(payments: DataFrame) -> DataFrame:
     )
 
 
+def monthly_retention(payments: DataFrame) -> DataFrame:
+    """(shop_id, month, customers, retained, retention_rate) per shop and month.
+
+    customers = users with a payment at the shop that month; retained =
+    those of them who pay at the same shop again in the next calendar
+    month.  Each (shop, user, month) meets at most one row of the next
+    month, so the join emits no pairs beyond the customers themselves; it
+    is keyed by user as well as shop, so a hot shop spreads over its users.
+    """
+    visits = (
+        payments.where(
+            F.col("shop_id").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+        )
+        .select("shop_id", "user_id", F.trunc(F.to_date("ts"), "month").alias("first_day"))
+        .distinct()
+    )
+    following = visits.select(
+        "shop_id",
+        "user_id",
+        F.add_months(F.col("first_day"), -1).alias("first_day"),
+        F.lit(1).alias("came_back"),
+    )
+    joined = visits.join(following, ["shop_id", "user_id", "first_day"], "left")
+    counted = joined.groupBy("shop_id", "first_day").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count("came_back").alias("retained"),
+    )
+    return counted.select(
+        "shop_id",
+        F.date_format("first_day", "yyyy-MM").alias("month"),
+        "customers",
+        "retained",
+        (F.col("retained").cast("double") / F.col("customers").cast("double")).alias("retention_rate"),
+    )
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """(day, total) over all shops, known or not; rows without a time are left out."""
     return (

@@ -425,3 +425,19 @@ SELECT shop_id, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_
        CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
 FROM u GROUP BY 1
 """
+
+
+def shop_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per shop and month, and how many of them pay there again the next month."""
+    return reports.monthly_retention(tables.payments(spark, data_dir))
+
+
+SHOP_MONTHLY_RETENTION_SQL = """
+WITH v AS (SELECT DISTINCT shop_id, user_id, date_trunc('month', ts)::DATE AS m FROM user_pay
+           WHERE shop_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT a.shop_id, strftime(a.m, '%Y-%m') AS month, COUNT(*) AS customers,
+       COUNT(b.user_id) AS retained, CAST(COUNT(b.user_id) AS DOUBLE) / COUNT(*) AS retention_rate
+FROM v a LEFT JOIN v b
+  ON a.shop_id = b.shop_id AND a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH
+GROUP BY a.shop_id, a.m
+"""

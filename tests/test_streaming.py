@@ -191,3 +191,14 @@ def test_store_compaction_keeps_values(spark, scratch):
     store.compact(spark, 4)
     got = {r.key: r.value for r in store.read(spark).collect()}
     assert got == {"old": 7, "a": 9, "b": 5, "c": 1}
+
+
+def test_decode_resumes_after_a_stop(spark, scratch):
+    topic_dir = f"{scratch}/topic"
+    args = (f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/ckpt")
+    _write_messages(spark, topic_dir, "a", [("7", "1,2021-09-01 00:00:01")] * 2)
+    decode.start_decode(_stream(spark, topic_dir), *args, available_now=True).awaitTermination()
+    _write_messages(spark, topic_dir, "b", [("8", "2,2021-09-01 00:00:02")], first_offset=2)
+    decode.start_decode(_stream(spark, topic_dir), *args, available_now=True).awaitTermination()
+    rows = decode.read_decoded(spark, args[0]).orderBy("offset").collect()
+    assert [(r.offset, r.shop_id) for r in rows] == [(0, 1), (1, 1), (2, 2)]  # each message once
