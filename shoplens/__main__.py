@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder of <table>.parquet datasets")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--out", help="write the result here instead of showing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"shoplens-{args.job}")
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.out)

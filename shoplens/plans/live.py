@@ -55,14 +55,10 @@ def decode_pay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the topic from the earliest offset and decode each message into a payment row."""
     run = new_run_path(spark, "decode_pay_messages")
     query = decode.start_decode(
-        _message_stream(spark, data_dir),
-        f"{run}/payments",
-        f"{run}/quarantine",
-        f"{run}/checkpoint",
-        available_now=True,
+        _message_stream(spark, data_dir), f"{run}/decoded", f"{run}/checkpoint", available_now=True
     )
     _await([query])
-    return decode.read_decoded(spark, f"{run}/payments")
+    return decode.read_decoded(spark, f"{run}/decoded")
 
 
 # Well-formed messages: two fields, a 64-bit shop id and a real time.

@@ -2,12 +2,16 @@
 
 Jobs that write keep their tables in the ``shoplens`` database, stored
 under the folder named by ``spark.checkpoint.dir`` (shared storage on a
-cluster), and refused lines in a quarantine folder beside them.  Each
+cluster), and refused lines in a quarantine folder of each run beside
+them.  Tables are written as new versions, never overwritten.  Each job
 returns the rows it wrote, read back from storage.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -25,9 +29,9 @@ def _database(spark: SparkSession) -> str:
 
 
 def _quarantine(parsed: Parsed, spark: SparkSession, drop: str) -> str:
-    """Write a drop's refused lines (line_id, line, reason), replacing an earlier run's."""
-    path = work_path(spark, "quarantine", drop)
-    parsed.rejects.write.mode("overwrite").parquet(path)
+    """Write a drop's refused lines (line_id, line, reason) to a folder of this run."""
+    path = work_path(spark, "quarantine", drop, uuid.uuid4().hex)
+    parsed.rejects.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -84,7 +88,7 @@ def upsert_shop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_shops(tables.shops(spark, data_dir), parsed.rows)
     db = _database(spark)
     name = f"{db}.shops_merged"
-    warehouse.replace_table_atomically(merged, name, work_path(spark, "warehouse", "shops_merged"))
+    warehouse.write_table(merged, name, work_path(spark, "warehouse", "shops_merged"))
     return spark.table(name)
 
 
@@ -108,14 +112,25 @@ SELECT * FROM shop_info WHERE shop_id NOT IN (SELECT shop_id FROM latest)
 )
 
 
+def drop_id(data_dir: str, drop: str) -> str:
+    """A drop's identity: its table name and a digest of where it was read from.
+
+    Loading the same drop again finds this id and adds nothing; a drop
+    from another folder gets another id.
+    """
+    digest = hashlib.sha1(tables.table_path(data_dir, drop).encode("utf-8")).hexdigest()[:12]
+    return f"{drop}-{digest}"
+
+
 def _load_event_drop(spark: SparkSession, data_dir: str, drop: str, table: str) -> DataFrame:
     parsed = text_drops.parse_event_lines(tables.read_table(spark, data_dir, drop))
     _quarantine(parsed, spark, drop)
     path = work_path(spark, "warehouse", table)
-    warehouse.append_drop(parsed.rows, path, drop_id=drop)
+    this_drop = drop_id(data_dir, drop)
+    warehouse.append_drop(parsed.rows, path, this_drop)
     schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
     written = warehouse.read_drops(spark, path, schema)
-    return written.where(F.col(warehouse.DROP) == drop).select(
+    return written.where(F.col(warehouse.DROP) == this_drop).select(
         "line_id", "user_id", "shop_id", "ts", warehouse.MONTH
     )
 

@@ -1,5 +1,10 @@
 """The warehouse: Parquet tables under a base folder, named in the catalog.
 
+Every write goes to a fresh version folder (``<base>/v=<id>``) and the
+table name is then pointed at it.  Nothing is overwritten or deleted:
+readers keep the version they started with, a failed write leaves the
+table as it was, and old versions stay until an operator removes them.
+
 Fact tables are partitioned by month (``yyyy-MM``; a NULL month gets a
 partition of its own) so that date-bounded reports read only the months
 they need.  Rows are rebalanced on the month before the write: left as
@@ -10,16 +15,16 @@ a large month over several tasks and merging small ones.  Within each
 file rows are sorted by shop, which keeps the per-file min/max
 statistics of ``shop_id`` tight for single-shop reports.
 
-Raw drops are appended under a ``drop`` partition below the month, and a
-drop is written with dynamic partition overwrite: writing the same drop
-again replaces its own files and nothing else, so a rerun never adds a
-second copy.
+Raw drops are appended under a ``drop`` partition below the month.  A
+drop already present is not written again, so a rerun never adds a
+second copy (one loader per drop at a time).
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,20 +37,46 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def new_version_path(base_path: str) -> str:
+    return f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+
+
+def point_table(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+    """Make table ``name`` read the Parquet data at ``path``.
+
+    An unpartitioned table switches with one catalog update.  A
+    partitioned one is re-registered and its partitions recovered; the
+    tables are external, so dropping the old name removes no files.
+    """
+    table = _quote(name)
+    if spark.catalog.tableExists(name) and not partitioned:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+
+
 def write_table(
     df: DataFrame,
     name: str,
-    path: str,
+    base_path: str,
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
-) -> None:
-    """Replace table ``name`` stored at ``path`` with ``df``."""
+) -> str:
+    """Write ``df`` as a new version of table ``name``; returns the version folder."""
     if sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    version = new_version_path(base_path)
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(version)
+    point_table(df.sparkSession, name, version, bool(partition_by))
+    return version
 
 
 class DuplicateKeyError(ValueError):
@@ -63,13 +94,13 @@ def assert_unique(df: DataFrame, key: str) -> None:
         raise DuplicateKeyError(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times")
 
 
-def load_fact_table(df: DataFrame, name: str, path: str, ts_col: str = "ts") -> None:
-    """Replace a fact table, partitioned by the month of ``ts_col``."""
+def load_fact_table(df: DataFrame, name: str, base_path: str, ts_col: str = "ts") -> str:
+    """Write a new version of a fact table, partitioned by the month of ``ts_col``."""
     with_month = df.withColumn(MONTH, F.date_format(F.col(ts_col), "yyyy-MM")).hint(
         "rebalance", MONTH
     )
     sort_by = ["shop_id"] if "shop_id" in df.columns else []
-    write_table(with_month, name, path, partition_by=[MONTH], sort_by=sort_by)
+    return write_table(with_month, name, base_path, partition_by=[MONTH], sort_by=sort_by)
 
 
 def table_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
@@ -86,46 +117,37 @@ def table_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     return out
 
 
-def append_drop(rows: DataFrame, path: str, drop_id: str) -> None:
+def read_drops(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All drops appended under ``path``, with the month and drop columns."""
+    full = StructType(
+        [f for f in schema.fields if f.name not in (MONTH, DROP)]
+        + [StructField(MONTH, StringType()), StructField(DROP, StringType())]
+    )
+    return spark.read.schema(full).parquet(path)
+
+
+def drop_present(spark: SparkSession, path: str, schema: StructType, drop_id: str) -> bool:
+    """Whether rows of ``drop_id`` are already stored; reads one pruned partition."""
+    try:
+        stored = read_drops(spark, path, schema)
+    except AnalysisException:
+        return False
+    return bool(stored.where(F.col(DROP) == drop_id).limit(1).collect())
+
+
+def append_drop(rows: DataFrame, path: str, drop_id: str) -> bool:
     """Append one drop's rows under ``path``, partitioned by month and drop.
 
-    Dynamic partition overwrite replaces only the partitions this drop
-    writes, so appending the same drop twice leaves one copy.
+    Returns False, writing nothing, when the drop is already there.
     """
+    if drop_present(rows.sparkSession, path, rows.schema, drop_id):
+        return False
     (
         rows.withColumn(DROP, F.lit(drop_id))
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "shop_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(MONTH, DROP)
         .parquet(path)
     )
-
-
-def read_drops(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All drops appended under ``path``, with the month and drop columns."""
-    full = StructType(
-        list(schema.fields) + [StructField(MONTH, StringType()), StructField(DROP, StringType())]
-    )
-    return spark.read.schema(full).parquet(path)
-
-
-def replace_table_atomically(df: DataFrame, name: str, base_path: str) -> str:
-    """Write ``df`` to a new version folder, then point table ``name`` at it.
-
-    Readers see either the old or the new version: the data is written
-    in full first, and the switch is one catalog update.  Returns the
-    folder of the new version; earlier versions stay for readers that
-    are still using them.
-    """
-    spark = df.sparkSession
-    version_path = f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version_path)
-    table = _quote(name)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version_path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=version_path, source="parquet", schema=df.schema)
-    return version_path
+    return True

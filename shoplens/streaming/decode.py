@@ -1,51 +1,45 @@
-"""Decode the payment topic into payment rows, setting malformed messages aside."""
+"""Decode the payment topic into payment rows, setting malformed messages aside.
+
+One streaming query reads the topic once and writes every message,
+decoded, to a Parquet file sink partitioned by ``status``: ``ok`` for
+well-formed payments and ``refused`` for the quarantine, which keeps the
+partition, offset, raw value and reason.  The file sink commits each
+batch exactly once through its own log, so a batch run again after a
+failure is never written twice, and readers of the folder see committed
+batches only.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from shoplens.schemas import EVENTS
-from shoplens.sources.topic import decode_messages, malformed, well_formed
 
-BATCH_ID = "batch_id"
+from shoplens.sources.topic import REASON, decode_messages
 
-DECODED = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        *EVENTS.fields,
-    ]
-)
+STATUS = "status"
+OK = "ok"
+REFUSED = "refused"
+DECODED_COLUMNS = ["partition", "offset", "user_id", "shop_id", "ts"]
 
 
 def start_decode(
     messages: DataFrame,
-    rows_path: str,
-    rejects_path: str,
+    out_path: str,
     checkpoint: str,
     trigger: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Write decoded payments and refused messages, one folder per micro-batch each.
-
-    Both outputs come from one read of each batch.  A batch run again
-    after a failure replaces its own folders, so nothing is written twice.
-    """
-    decoded = decode_messages(messages)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            well_formed(batch).write.mode("overwrite").parquet(f"{rows_path}/{BATCH_ID}={batch_id}")
-            malformed(batch).write.mode("overwrite").parquet(
-                f"{rejects_path}/{BATCH_ID}={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
-    writer = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Decode every message into ``out_path``, well-formed and refused apart."""
+    decoded = decode_messages(messages).withColumn(
+        STATUS, F.when(F.col(REASON).isNull(), F.lit(OK)).otherwise(F.lit(REFUSED))
+    )
+    writer = (
+        decoded.writeStream.format("parquet")
+        .partitionBy(STATUS)
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
@@ -53,7 +47,15 @@ def start_decode(
     return writer.start()
 
 
-def read_decoded(spark: SparkSession, rows_path: str) -> DataFrame:
-    """Every decoded payment written so far: partition, offset, user_id, shop_id, ts."""
-    schema = StructType([*DECODED.fields, StructField(BATCH_ID, LongType())])
-    return spark.read.schema(schema).parquet(rows_path).select(*DECODED.fieldNames())
+def read_decoded(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every decoded payment committed so far: partition, offset, user_id, shop_id, ts."""
+    return spark.read.parquet(out_path).where(F.col(STATUS) == OK).select(*DECODED_COLUMNS)
+
+
+def read_refused(spark: SparkSession, out_path: str) -> DataFrame:
+    """The quarantine: partition, offset, value and reason of each refused message."""
+    return (
+        spark.read.parquet(out_path)
+        .where(F.col(STATUS) == REFUSED)
+        .select("partition", "offset", "value", REASON)
+    )

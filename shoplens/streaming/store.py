@@ -3,17 +3,18 @@
 The store is a folder of Parquet partitions ``batch_id=N``: the seed
 rows sit in ``batch_id=-1`` and each micro-batch writes only the keys
 whose totals changed in it.  A key's current value is the one from its
-highest batch.  Writes replace their batch's folder, so a batch that is
+highest batch.  Nothing is ever overwritten or deleted.  A batch that is
 run again after a failure (Structured Streaming replays the last
-uncommitted batch with the same id and the same state) writes the same
-values to the same place: replays never double count.
+uncommitted batch with the same id and the same state) appends the same
+absolute totals to the same batch folder, so a key may appear twice in a
+batch but always with one value: replays never double count.
 
 Every ``compact_every`` batches the store also folds everything up to
 that batch into one snapshot under ``_compacted/batch_id=N``.  Readers
 start from the newest snapshot and read only the change folders after
 it, so reading stays cheap on a long run.  Folders starting with ``_``
 are invisible to the change-log read, and a snapshot is a pure function
-of the batches before it, so writing it again gives the same rows.
+of the batches up to it, so writing it again adds the same rows.
 
 A store belongs to one streaming checkpoint, whose batch ids it uses.
 """
@@ -62,14 +63,14 @@ class KeyedStore:
         """Write the starting rows; ``updated_at`` is kept when present."""
         if UPDATED_AT not in rows.columns:
             rows = rows.withColumn(UPDATED_AT, F.lit(None).cast("timestamp_ntz"))
-        rows.select(*self.row_schema.fieldNames()).write.mode("overwrite").parquet(
+        rows.select(*self.row_schema.fieldNames()).write.mode("errorifexists").parquet(
             self._batch_path(SEED_BATCH)
         )
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed keys with their absolute values."""
         stamped = changed.withColumn(UPDATED_AT, F.localtimestamp())
-        stamped.select(*self.row_schema.fieldNames()).write.mode("overwrite").parquet(
+        stamped.select(*self.row_schema.fieldNames()).write.mode("append").parquet(
             self._batch_path(batch_id)
         )
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
@@ -117,10 +118,10 @@ class KeyedStore:
         """Fold the store up to ``batch_id`` into one snapshot folder.
 
         Builds only on older snapshots, so compacting the same batch again
-        never reads the folder it replaces.
+        never reads the folder it adds to, and adds the same rows.
         """
         snapshot = self._latest(spark, batch_id, snapshot_up_to=batch_id - 1)
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/{COMPACTED}/{BATCH_ID}={batch_id}")
+        snapshot.write.mode("append").parquet(f"{self.path}/{COMPACTED}/{BATCH_ID}={batch_id}")
 
     def read(self, spark: SparkSession, with_updated_at: bool = True) -> DataFrame:
         """The current value of every key: the row of its highest batch."""

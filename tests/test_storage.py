@@ -72,9 +72,9 @@ def test_appending_a_drop_twice_keeps_one_copy(spark, scratch):
     texts = ["1,2,2021-08-15 10:00:00", "1,2,2021-08-15 10:00:00", "3,4,2021-07-01 00:00:00"]
     rows = parse_event_lines(hand_data.lines(spark, texts)).rows
     path = f"{scratch}/views"
-    warehouse.append_drop(rows, path, "drop-a")
-    warehouse.append_drop(rows, path, "drop-a")
-    warehouse.append_drop(rows.where("month = '2021-07'"), path, "drop-b")
+    assert warehouse.append_drop(rows, path, "drop-a")
+    assert not warehouse.append_drop(rows, path, "drop-a")
+    assert warehouse.append_drop(rows.where("month = '2021-07'"), path, "drop-b")
     schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
     stored = warehouse.read_drops(spark, path, schema)
     counts = {tuple(r[:2]): r[2] for r in stored.groupBy("drop", "month").count().collect()}
@@ -92,13 +92,24 @@ def test_fact_tables_partition_by_month_with_null_times_apart(spark, scratch):
     assert sorted((r.month or "") for r in back.select("month").collect()) == ["", "", "2021-08"]
 
 
-def test_replace_table_atomically_switches_versions(spark, scratch):
+def test_new_versions_switch_the_table_and_keep_the_old_files(spark, scratch):
     name = f"shops_{uuid.uuid4().hex[:8]}"
     shops = hand_data.shops(spark)
-    first = warehouse.replace_table_atomically(shops, name, f"{scratch}/shops")
-    second = warehouse.replace_table_atomically(shops.where("shop_id < 3"), name, f"{scratch}/shops")
+    first = warehouse.write_table(shops, name, f"{scratch}/shops")
+    second = warehouse.write_table(shops.where("shop_id < 3"), name, f"{scratch}/shops")
     assert first != second
     assert spark.table(name).count() == 2
+    assert spark.read.parquet(first).count() == 6  # the earlier version is still readable
+
+
+def test_partitioned_table_versions(spark, scratch):
+    name = f"facts_{uuid.uuid4().hex[:8]}"
+    pays = hand_data.payments(spark)
+    warehouse.load_fact_table(pays, name, f"{scratch}/facts")
+    warehouse.load_fact_table(pays.where("shop_id = 1"), name, f"{scratch}/facts")
+    back = spark.table(name)
+    assert back.count() == 3
+    assert back.where("month = '2016-01'").count() == 2
 
 
 def test_rerunning_drop_jobs_adds_no_second_copy(spark):
@@ -112,3 +123,16 @@ def test_rerunning_drop_jobs_adds_no_second_copy(spark):
     remerged = sorted(loads.upsert_shop_file(spark, odd).collect(), key=repr)
     assert merged == remerged
     assert len({r.shop_id for r in merged}) == len(merged)
+
+
+def test_drops_from_two_folders_are_both_loaded(spark):
+    from shoplens.plans import loads
+
+    small = loads.load_payment_file(spark, str(DATA_ROOT / "sf0.001")).count()
+    odd = loads.load_payment_file(spark, str(DATA_ROOT / "odd")).count()
+    assert small == spark.read.parquet(str(DATA_ROOT / "sf0.001" / "pay_file.parquet")).count() - (
+        loads.text_drops.parse_event_lines(
+            spark.read.parquet(str(DATA_ROOT / "sf0.001" / "pay_file.parquet"))
+        ).rejects.count()
+    )
+    assert odd > 0 and loads.load_payment_file(spark, str(DATA_ROOT / "sf0.001")).count() == small

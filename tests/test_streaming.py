@@ -126,11 +126,11 @@ def test_store_keeps_untouched_keys_and_replaces_written_ones(spark, scratch):
 def test_decode_writes_rows_and_quarantine(spark, scratch):
     topic_dir = f"{scratch}/topic"
     _write_messages(spark, topic_dir, "a", [("7", "1,2021-09-01 00:00:01"), ("x", "2,2021-09-01 00:00:01"), ("8", "")])
-    q = decode.start_decode(_stream(spark, topic_dir), f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/ckpt", available_now=True)
+    q = decode.start_decode(_stream(spark, topic_dir), f"{scratch}/out", f"{scratch}/ckpt", available_now=True)
     q.awaitTermination()
-    rows = decode.read_decoded(spark, f"{scratch}/rows").orderBy("offset").collect()
+    rows = decode.read_decoded(spark, f"{scratch}/out").orderBy("offset").collect()
     assert [(r.offset, r.user_id, r.shop_id) for r in rows] == [(0, 7, 1), (1, None, 2)]
-    bad = spark.read.parquet(f"{scratch}/bad").select("offset", "value", "reason").collect()
+    bad = decode.read_refused(spark, f"{scratch}/out").select("offset", "value", "reason").collect()
     assert [tuple(r) for r in bad] == [(2, "", "field_count")]
 
 
@@ -195,7 +195,7 @@ def test_store_compaction_keeps_values(spark, scratch):
 
 def test_decode_resumes_after_a_stop(spark, scratch):
     topic_dir = f"{scratch}/topic"
-    args = (f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/ckpt")
+    args = (f"{scratch}/out", f"{scratch}/ckpt")
     _write_messages(spark, topic_dir, "a", [("7", "1,2021-09-01 00:00:01")] * 2)
     decode.start_decode(_stream(spark, topic_dir), *args, available_now=True).awaitTermination()
     _write_messages(spark, topic_dir, "b", [("8", "2,2021-09-01 00:00:02")], first_offset=2)
