@@ -136,3 +136,11 @@ def test_drops_from_two_folders_are_both_loaded(spark):
         ).rejects.count()
     )
     assert odd > 0 and loads.load_payment_file(spark, str(DATA_ROOT / "sf0.001")).count() == small
+
+
+def test_jdbc_reads_split_by_row_count(spark):
+    url, shops = _url(), hand_data.shops(spark)
+    jdbc.write_jdbc(shops, url, "SHOPS", ["shop_id"], PROPS, max_connections=2)
+    df = jdbc.read_jdbc(spark, url, "SHOPS", partition_column="shop_id", properties=PROPS, rows_per_partition=2)
+    assert df.rdd.getNumPartitions() == 3
+    assert df.count() == 6
