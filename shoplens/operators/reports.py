@@ -68,13 +68,17 @@ def enrich(
     return events.join(side, "shop_id", how).select(*events.columns, *columns)
 
 
-def _payments_n(payments: DataFrame, dated_only: bool = False) -> DataFrame:
-    """Payments of a known shop id as (shop_id, [day,] n=1)."""
+def _payments_n(payments: DataFrame, period: str | None = None) -> DataFrame:
+    """Payments of a known shop id as (shop_id, [day | month,] n=1).
+
+    With a ``period`` only dated payments count.
+    """
     cond = F.col("shop_id").isNotNull()
     cols = ["shop_id"]
-    if dated_only:
+    if period:
+        key = {"day": day_of, "month": month_of}[period]
         cond = cond & F.col("ts").isNotNull()
-        cols.append(day_of(F.col("ts")).alias("day"))
+        cols.append(key(F.col("ts")).alias(period))
     return payments.where(cond).select(*cols, F.lit(1).alias("n"))
 
 
@@ -92,22 +96,23 @@ def city_daily_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, day, spend) over payments with a time."""
     side = _spend(shops).select("shop_id", "city_name", "per_pay")
     return rollup_by_shop(
-        _payments_n(payments, dated_only=True), side, ["city_name", "day"], _spend_sum(), ("day",)
+        _payments_n(payments, "day"), side, ["city_name", "day"], _spend_sum(), ("day",)
     )
 
 
 def city_category_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, cate_2_name, spend); NULL city or category is a value of its own."""
-    return rollup_by_shop(_payments_n(payments), _spend(shops), ["city_name", "cate_2_name"], _spend_sum())
+    return rollup_by_shop(
+        _payments_n(payments), _spend(shops), ["city_name", "cate_2_name"], _spend_sum()
+    )
 
 
 def city_monthly_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     """(city_name, month, spend) over payments with a time, month as ``yyyy-MM``."""
-    dated = payments.where(F.col("shop_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "shop_id", month_of(F.col("ts")).alias("month"), F.lit(1).alias("n")
-    )
     side = _spend(shops).select("shop_id", "city_name", "per_pay")
-    return rollup_by_shop(dated, side, ["city_name", "month"], _spend_sum(), ("month",))
+    return rollup_by_shop(
+        _payments_n(payments, "month"), side, ["city_name", "month"], _spend_sum(), ("month",)
+    )
 
 
 def shop_weekday_activity(payments: DataFrame, views: DataFrame) -> DataFrame:
