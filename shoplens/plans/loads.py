@@ -300,3 +300,35 @@ all_reasons AS (
 SELECT drop, reason, COUNT(*) AS lines FROM all_reasons WHERE reason IS NOT NULL GROUP BY 1, 2
 """
 )
+
+
+def late_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: well-formed drop lines from months before the drop's newest month.
+
+    Such lines land in older month partitions of the warehouse, so this
+    tells which partitions a drop backfills and by how many rows.  Lines
+    are counted per month first; the newest month is then taken from those
+    few rows.
+    """
+    parts = []
+    for drop in ("view_file", "pay_file"):
+        rows = text_drops.parse_event_lines(tables.read_table(spark, data_dir, drop)).rows
+        per_month = rows.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
+        newest = per_month.select(F.max("month")).scalar()
+        parts.append(
+            per_month.where(F.col("month") < newest).select(
+                F.lit(drop).alias("drop"), "month", "lines"
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+LATE_DROP_LINES_SQL = f"""
+WITH v AS ({_event_lines_sql("view_file")}),
+     p AS ({_event_lines_sql("pay_file")})
+SELECT 'view_file' AS drop, month, COUNT(*) AS lines FROM v
+WHERE month < (SELECT MAX(month) FROM v) GROUP BY month
+UNION ALL
+SELECT 'pay_file', month, COUNT(*) FROM p
+WHERE month < (SELECT MAX(month) FROM p) GROUP BY month
+"""
