@@ -115,6 +115,20 @@ def city_monthly_spend(payments: DataFrame, shops: DataFrame) -> DataFrame:
     )
 
 
+def city_hourly_payments(payments: DataFrame, shops: DataFrame) -> DataFrame:
+    """(city_name, hour, payments): dated payments of known shops per city and hour of day (0-23)."""
+    dated = payments.where(F.col("shop_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "shop_id", F.hour(F.col("ts")).alias("hour"), F.lit(1).alias("n")
+    )
+    return rollup_by_shop(
+        dated,
+        shops.select("shop_id", "city_name"),
+        ["city_name", "hour"],
+        {PAYMENTS: F.sum("n")},
+        ("hour",),
+    )
+
+
 def shop_weekday_activity(payments: DataFrame, views: DataFrame) -> DataFrame:
     """(shop_id, weekday, payments, views), weekday 1 = Monday to 7 = Sunday.
 

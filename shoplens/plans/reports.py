@@ -441,3 +441,18 @@ FROM v a LEFT JOIN v b
   ON a.shop_id = b.shop_id AND a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH
 GROUP BY a.shop_id, a.m
 """
+
+
+def city_hourly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per city and hour of day, the daily load curve of each city."""
+    return reports.city_hourly_payments(
+        tables.payments(spark, data_dir), tables.shops(spark, data_dir)
+    )
+
+
+CITY_HOURLY_PAYMENTS_SQL = """
+SELECT s.city_name, CAST(hour(p.ts) AS INTEGER) AS hour, COUNT(*) AS payments
+FROM user_pay p JOIN shop_info s ON p.shop_id = s.shop_id
+WHERE p.ts IS NOT NULL
+GROUP BY 1, 2
+"""
