@@ -16,6 +16,8 @@ so re-running a batch after a failure rewrites the same totals.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ CITY_PREFIX = "交易+"
 LIVE_TRIGGER = "10 seconds"
 
 
+# The lookup columns of the shop snapshot.
+LOOKUP = StructType([SHOPS["shop_id"], SHOPS["city_name"]])
+
+
 def shop_snapshot(shops: DataFrame, path: str) -> DataFrame:
     """The (shop_id, city_name) lookup, written once and reused on restart.
 
@@ -41,23 +47,56 @@ def shop_snapshot(shops: DataFrame, path: str) -> DataFrame:
     after a restart, on the same cities.
     """
     spark = shops.sparkSession
-    schema = StructType([SHOPS["shop_id"], SHOPS["city_name"]])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(LOOKUP).parquet(path)
     except AnalysisException:
         shops.select("shop_id", "city_name").write.mode("errorifexists").parquet(path)
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(LOOKUP).parquet(path)
+
 
+def _bucketed_lookup(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
+    """The snapshot as a table bucketed by shop_id, written once beside it.
 
-def lookup_side(snapshot: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHOPS) -> DataFrame:
-    """The snapshot prepared for the per-batch join, broadcast only when provably small.
+    Each micro-batch then reads the snapshot bucket by bucket and shuffles
+    only its own stream rows into the same buckets; the large static side
+    is never shuffled again.  The bucket count is the shuffle partition
+    count, which the state of the job fixes for the life of its checkpoint.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucketed_path = f"{path.rstrip('/')}_by_shop_{buckets}"
+    name = "shoplens_lookup_" + hashlib.sha1(bucketed_path.encode("utf-8")).hexdigest()[:12]
+    try:
+        spark.read.schema(LOOKUP).parquet(bucketed_path)
+        present = True
+    except AnalysisException:
+        present = False
+    if not present:
+        snapshot.write.bucketBy(buckets, "shop_id").sortBy("shop_id").mode("errorifexists").option(
+            "path", bucketed_path
+        ).saveAsTable(name)
+    elif not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE {name} (shop_id BIGINT, city_name STRING) USING parquet "
+            f"CLUSTERED BY (shop_id) SORTED BY (shop_id) INTO {buckets} BUCKETS "
+            f"LOCATION '{bucketed_path}'"
+        )
+    return spark.table(name)
+
+
+def lookup_side(
+    spark: SparkSession, snapshot_path: str, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS
+) -> DataFrame:
+    """The snapshot prepared for the per-batch join.
 
     Streaming micro-batches run without adaptive execution, so nothing
     re-plans the join at runtime: the snapshot is counted once, here, and
-    broadcast only under the bound.  A larger snapshot is joined by
-    shuffling both sides on shop_id.
+    broadcast only under the bound.  A larger snapshot is bucketed by
+    shop_id so that batches join it without shuffling it.
     """
-    return F.broadcast(snapshot) if fits_broadcast(snapshot, max_broadcast_rows) else snapshot
+    snapshot = spark.read.schema(LOOKUP).parquet(snapshot_path)
+    if fits_broadcast(snapshot, max_broadcast_rows):
+        return F.broadcast(snapshot)
+    return _bucketed_lookup(spark, snapshot, snapshot_path)
 
 
 def with_city(payments: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -172,7 +211,8 @@ def run_payment_counters(
     Restarting with the same ``state_dir`` resumes without double counting.
     """
     decoded = decode_messages(messages)
-    snapshot = lookup_side(shop_snapshot(shops, f"{state_dir}/shop_snapshot"))
+    shop_snapshot(shops, f"{state_dir}/shop_snapshot")
+    snapshot = lookup_side(messages.sparkSession, f"{state_dir}/shop_snapshot")
     store = store or KeyedStore(f"{state_dir}/counters", ["key"], COUNTER_SCHEMA)
     counters = start_upserts(
         counter_updates(decoded, snapshot),

@@ -93,12 +93,12 @@ def test_shop_and_city_counts_agree(spark, scratch):
     rows = [(m.key, m.value) for m in topic.payment_messages(hand_data.payments(spark)).collect()]
     for i in range(0, len(rows), 2):
         _write_messages(spark, topic_dir, f"p{i}", rows[i:i + 2], first_offset=i)
-    snapshot = counters.shop_snapshot(shops, f"{scratch}/snapshot")
+    counters.shop_snapshot(shops, f"{scratch}/snapshot")
     results = {}
     for name, build, keys, schema in [
         ("shop", lambda d: counters.shop_counts(d), ["shop_id"], counters.SHOP_COUNT_SCHEMA),
-        ("city", lambda d: counters.city_counts(d, counters.lookup_side(snapshot, 0)), ["city_name"],
-         counters.CITY_COUNT_SCHEMA),
+        ("city", lambda d: counters.city_counts(d, counters.lookup_side(spark, f"{scratch}/snapshot", 0)),
+         ["city_name"], counters.CITY_COUNT_SCHEMA),
     ]:
         store = KeyedStore(f"{scratch}/{name}", keys, schema)
         decoded = topic.decode_messages(_stream(spark, topic_dir))
@@ -202,3 +202,21 @@ def test_decode_resumes_after_a_stop(spark, scratch):
     decode.start_decode(_stream(spark, topic_dir), *args, available_now=True).awaitTermination()
     rows = decode.read_decoded(spark, args[0]).orderBy("offset").collect()
     assert [(r.offset, r.shop_id) for r in rows] == [(0, 1), (1, 1), (2, 2)]  # each message once
+
+
+def test_large_snapshots_are_bucketed_and_reused(spark, scratch):
+    shops = hand_data.shops(spark)
+    counters.shop_snapshot(shops, f"{scratch}/snapshot")
+    first = counters.lookup_side(spark, f"{scratch}/snapshot", max_broadcast_rows=0)
+    again = counters.lookup_side(spark, f"{scratch}/snapshot", max_broadcast_rows=0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = hand_data.payments(spark).join(first, "shop_id", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in plan
+    assert sorted(first.collect()) == sorted(again.collect()) == sorted(
+        shops.select("shop_id", "city_name").collect()
+    )
