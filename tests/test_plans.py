@@ -18,7 +18,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [rankings.top_goods_by_price, rankings.top_milk_tea_shops, rankings.top_turnover_shops_by_city,
-     rankings.top_viewed_shops_by_city],
+     rankings.top_viewed_shops_by_city, rankings.top_goods_with_ties, rankings.top_shops_with_ties,
+     rankings.top_active_goods],
 )
 def test_rankings_limit_before_the_shuffle(spark, job):
     assert "WindowGroupLimit" in _plan(job(spark, DATA))
