@@ -11,7 +11,9 @@ applies; state holds one row per counter key.
 The counts are aggregated partially within each micro-batch before the
 shuffle, so a hot shop costs one row per task.  Totals go out in update
 mode: each trigger writes only the keys that changed, as absolute values,
-so re-running a batch after a failure rewrites the same totals.
+so re-running a batch after a failure writes the same totals again.
+Refused messages are kept by a second query over the same topic, whose
+file sink commits each batch exactly once.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from shoplens.operators.events import MAX_BROADCAST_SHOPS, fits_broadcast
 from shoplens.operators.shops import UNKNOWN
 from shoplens.schemas import SHOPS
 from shoplens.sources.topic import decode_messages, malformed, well_formed
+from shoplens.streaming.client_sink import ClientSink
 from shoplens.streaming.store import KeyedStore
 
 # Counter key prefixes, both meaning "transaction": per shop, and per city.
@@ -142,13 +145,17 @@ def city_counts(decoded: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def start_upserts(
     updates: DataFrame,
-    store,
+    store: KeyedStore | ClientSink,
     checkpoint: str,
     trigger: str | None = LIVE_TRIGGER,
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a running aggregate in update mode, upserting changed totals into ``store``."""
+    """Run a running aggregate in update mode, upserting changed totals into ``store``.
+
+    ``store`` is anything with ``upsert(changed_rows, batch_id)``: a
+    ``KeyedStore`` table, or a ``ClientSink`` for a caller's key-value client.
+    """
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(store.upsert)
