@@ -6,6 +6,8 @@ import glob
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.schemas import MESSAGES
@@ -220,3 +222,24 @@ def test_large_snapshots_are_bucketed_and_reused(spark, scratch):
     assert sorted(first.collect()) == sorted(again.collect()) == sorted(
         shops.select("shop_id", "city_name").collect()
     )
+
+
+@settings(max_examples=4, deadline=None)
+@given(cuts=st.lists(st.integers(1, 11), min_size=0, max_size=4, unique=True))
+def test_any_split_into_batches_gives_batch_totals(spark, cuts):
+    import tempfile
+
+    scratch = tempfile.mkdtemp(prefix="shoplens-split-")
+    shops = hand_data.shops(spark)
+    rows = [(m.key, m.value) for m in topic.payment_messages(hand_data.payments(spark)).collect()]
+    # Extra messages made up for the test: one more for shop 4, one malformed, one unknown shop.
+    rows += [("9", "4,2016-01-04 08:00:00"), ("9", "x,2016-01-04 08:00:00"), ("9", "99,2016-01-05 08:00:00")]
+    bounds = [0, *sorted(c for c in cuts if c < len(rows)), len(rows)]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        if hi > lo:
+            _write_messages(spark, f"{scratch}/topic", f"part{i:02d}", rows[lo:hi], first_offset=lo)
+    got = _run(spark, f"{scratch}/topic", f"{scratch}/state", shops)
+    assert got == {
+        "jiaoyi+1": 3, "jiaoyi+2": 1, "jiaoyi+4": 2, "jiaoyi+5": 1, "jiaoyi+99": 2,
+        "交易+北京": 4, "交易+上海": 3, "交易+未知": 2,
+    }
