@@ -179,3 +179,31 @@ def test_both_join_strategies_agree(data, how):
     ]
     assert results[0] == results[1] == results[2]
     assert any(r[0] is None for r in results[0]) == (how == "left")
+
+
+def test_empty_inputs_give_empty_results(spark):
+    from shoplens.operators import quality, ranking
+    from shoplens.schemas import EVENTS, GOODS, SHOPS
+
+    no_events = spark.createDataFrame([], EVENTS)
+    no_shops = spark.createDataFrame([], SHOPS)
+    for df in [
+        reports.city_spend(no_events, no_shops),
+        reports.city_daily_spend(no_events, no_shops),
+        reports.daily_activity(no_events, no_events),
+        reports.category_popularity(no_events, no_events, no_shops),
+        reports.category_popularity(no_events, no_events, no_shops, k=10),
+        reports.city_category_popularity(no_events, no_events, no_shops),
+        reports.shop_conversion(no_events, no_events, no_shops),
+        reports.busiest_days(no_events, 1197),
+        reports.monthly_retention(no_events),
+        quality.orphan_events(no_events, no_events, no_shops),
+        quality.duplicate_rows(no_events),
+        ranking.top_viewed_shops(no_events, no_shops),
+        ranking.top_daily_turnover(no_events, no_shops),
+        ranking.top_shops(no_shops, 5, ["北京"]),
+        ranking.top_goods(spark.createDataFrame([], GOODS), 3),
+    ]:
+        assert df.collect() == []
+    assert shop_ops.max_per_pay(no_shops).collect()[0].max_per_pay is None
+    assert shop_ops.with_popularity(no_shops, max_pay=None).collect() == []
