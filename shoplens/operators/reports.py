@@ -168,27 +168,30 @@ def monthly_retention(payments: DataFrame) -> DataFrame:
 
     customers = users with a payment at the shop that month; retained =
     those of them who pay at the same shop again in the next calendar
-    month.  Each (shop, user, month) meets at most one row of the next
-    month, so the join emits no pairs beyond the customers themselves; it
-    is keyed by user as well as shop, so a hot shop spreads over its users.
+    month.  Payments are first reduced to one row per (shop, user, month)
+    on the map side; a window over each (shop, user) pair then looks at
+    the next month it paid in.  A window group holds one row per distinct
+    month, so it is bounded by the calendar however hot the shop or user,
+    and no join is needed.
     """
     visits = (
         payments.where(
             F.col("shop_id").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
         )
-        .select("shop_id", "user_id", F.trunc(F.to_date("ts"), "month").alias("first_day"))
-        .distinct()
+        .groupBy("shop_id", "user_id", F.trunc(F.to_date("ts"), "month").alias("first_day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    next_month = F.lead("first_day").over(
+        Window.partitionBy("shop_id", "user_id").orderBy("first_day")
     )
-    following = visits.select(
+    per_month = visits.select(
         "shop_id",
-        "user_id",
-        F.add_months(F.col("first_day"), -1).alias("first_day"),
-        F.lit(1).alias("came_back"),
+        "first_day",
+        F.coalesce(next_month == F.add_months("first_day", 1), F.lit(False)).alias("came_back"),
     )
-    joined = visits.join(following, ["shop_id", "user_id", "first_day"], "left")
-    counted = joined.groupBy("shop_id", "first_day").agg(
+    counted = per_month.groupBy("shop_id", "first_day").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count("came_back").alias("retained"),
+        F.count_if(F.col("came_back")).alias("retained"),
     )
     return counted.select(
         "shop_id",
