@@ -104,10 +104,10 @@ def stream_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running payments per city, each shop looked up in a snapshot of the shop table."""
     run = new_run_path(spark, "stream_city_counts")
     store = KeyedStore(f"{run}/store", ["city_name"], counters.CITY_COUNT_SCHEMA)
-    counters.shop_snapshot(tables.shops(spark, data_dir), f"{run}/shop_snapshot")
+    snapshot = counters.shop_snapshot(tables.shops(spark, data_dir), f"{run}/shop_snapshot")
     decoded = topic.decode_messages(_message_stream(spark, data_dir))
     query = counters.start_upserts(
-        counters.city_counts(decoded, counters.lookup_side(spark, f"{run}/shop_snapshot")),
+        counters.city_counts(decoded, counters.lookup_side(spark, snapshot)),
         store,
         f"{run}/checkpoint",
         available_now=True,
@@ -173,9 +173,10 @@ def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         _message_stream(spark, data_dir), tables.shops(spark, data_dir), run, available_now=True
     )
     _await(queries)
+    snapshot = counters.shop_snapshot(tables.shops(spark, data_dir), f"{run}/shop_snapshot")
     batch = counters.counter_updates(
         topic.decode_messages(tables.read_table(spark, data_dir, MESSAGES_TABLE)),
-        counters.lookup_side(spark, f"{run}/shop_snapshot"),
+        counters.lookup_side(spark, snapshot),
     )
     live = store.read(spark, with_updated_at=False)
     joined = live.withColumnRenamed("value", "live").join(

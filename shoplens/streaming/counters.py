@@ -19,6 +19,8 @@ file sink commits each batch exactly once.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +45,41 @@ LIVE_TRIGGER = "10 seconds"
 LOOKUP = StructType([SHOPS["shop_id"], SHOPS["city_name"]])
 
 
-def shop_snapshot(shops: DataFrame, path: str) -> DataFrame:
-    """The (shop_id, city_name) lookup, written once and reused on restart.
+def _chosen_version(spark: SparkSession, marker: str) -> str | None:
+    try:
+        row = spark.read.schema("path string").parquet(marker).agg(F.min("path")).first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
+
+
+def write_once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """Write a dataset once under ``base`` and return the folder of the complete copy.
+
+    The data goes to a fresh ``v=<id>`` folder; only after that write has
+    committed is the folder recorded in ``<base>_ready``.  A start that
+    died half way never recorded its folder, so the next start writes a
+    new one instead of trusting a partial copy.  Nothing is deleted.
+    """
+    chosen = _chosen_version(spark, f"{base}_ready")
+    if chosen:
+        return chosen
+    version = f"{base.rstrip('/')}/v={uuid.uuid4().hex}"
+    write(version)
+    spark.createDataFrame([(version,)], "path string").write.mode("append").parquet(f"{base}_ready")
+    return _chosen_version(spark, f"{base}_ready")
+
+
+def shop_snapshot(shops: DataFrame, path: str) -> str:
+    """Take the (shop_id, city_name) lookup once; returns the folder holding it.
 
     Taking the snapshot once keeps every batch of one job, before and
     after a restart, on the same cities.
     """
-    spark = shops.sparkSession
-    try:
-        return spark.read.schema(LOOKUP).parquet(path)
-    except AnalysisException:
-        shops.select("shop_id", "city_name").write.mode("errorifexists").parquet(path)
-        return spark.read.schema(LOOKUP).parquet(path)
+    def write(folder: str) -> None:
+        shops.select("shop_id", "city_name").write.mode("errorifexists").parquet(folder)
+
+    return write_once(shops.sparkSession, path, write)
 
 
 def _bucketed_lookup(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
@@ -66,22 +91,22 @@ def _bucketed_lookup(spark: SparkSession, snapshot: DataFrame, path: str) -> Dat
     count, which the state of the job fixes for the life of its checkpoint.
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed_path = f"{path.rstrip('/')}_by_shop_{buckets}"
-    name = "shoplens_lookup_" + hashlib.sha1(bucketed_path.encode("utf-8")).hexdigest()[:12]
-    try:
-        spark.read.schema(LOOKUP).parquet(bucketed_path)
-        present = True
-    except AnalysisException:
-        present = False
-    if not present:
+
+    def table_name(folder: str) -> str:
+        return "shoplens_lookup_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+
+    def write(folder: str) -> None:
         snapshot.write.bucketBy(buckets, "shop_id").sortBy("shop_id").mode("errorifexists").option(
-            "path", bucketed_path
-        ).saveAsTable(name)
-    elif not spark.catalog.tableExists(name):
+            "path", folder
+        ).saveAsTable(table_name(folder))
+
+    folder = write_once(spark, f"{path.rstrip('/')}_by_shop_{buckets}", write)
+    name = table_name(folder)
+    if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} (shop_id BIGINT, city_name STRING) USING parquet "
             f"CLUSTERED BY (shop_id) SORTED BY (shop_id) INTO {buckets} BUCKETS "
-            f"LOCATION '{bucketed_path}'"
+            f"LOCATION '{folder}'"
         )
     return spark.table(name)
 
@@ -89,7 +114,7 @@ def _bucketed_lookup(spark: SparkSession, snapshot: DataFrame, path: str) -> Dat
 def lookup_side(
     spark: SparkSession, snapshot_path: str, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS
 ) -> DataFrame:
-    """The snapshot prepared for the per-batch join.
+    """The snapshot at ``snapshot_path`` prepared for the per-batch join.
 
     Streaming micro-batches run without adaptive execution, so nothing
     re-plans the join at runtime: the snapshot is counted once, here, and
@@ -218,8 +243,8 @@ def run_payment_counters(
     Restarting with the same ``state_dir`` resumes without double counting.
     """
     decoded = decode_messages(messages)
-    shop_snapshot(shops, f"{state_dir}/shop_snapshot")
-    snapshot = lookup_side(messages.sparkSession, f"{state_dir}/shop_snapshot")
+    snapshot_path = shop_snapshot(shops, f"{state_dir}/shop_snapshot")
+    snapshot = lookup_side(messages.sparkSession, snapshot_path)
     store = store or KeyedStore(f"{state_dir}/counters", ["key"], COUNTER_SCHEMA)
     counters = start_upserts(
         counter_updates(decoded, snapshot),

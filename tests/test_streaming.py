@@ -95,11 +95,11 @@ def test_shop_and_city_counts_agree(spark, scratch):
     rows = [(m.key, m.value) for m in topic.payment_messages(hand_data.payments(spark)).collect()]
     for i in range(0, len(rows), 2):
         _write_messages(spark, topic_dir, f"p{i}", rows[i:i + 2], first_offset=i)
-    counters.shop_snapshot(shops, f"{scratch}/snapshot")
+    snapshot = counters.shop_snapshot(shops, f"{scratch}/snapshot")
     results = {}
     for name, build, keys, schema in [
         ("shop", lambda d: counters.shop_counts(d), ["shop_id"], counters.SHOP_COUNT_SCHEMA),
-        ("city", lambda d: counters.city_counts(d, counters.lookup_side(spark, f"{scratch}/snapshot", 0)),
+        ("city", lambda d: counters.city_counts(d, counters.lookup_side(spark, snapshot, 0)),
          ["city_name"], counters.CITY_COUNT_SCHEMA),
     ]:
         store = KeyedStore(f"{scratch}/{name}", keys, schema)
@@ -208,9 +208,10 @@ def test_decode_resumes_after_a_stop(spark, scratch):
 
 def test_large_snapshots_are_bucketed_and_reused(spark, scratch):
     shops = hand_data.shops(spark)
-    counters.shop_snapshot(shops, f"{scratch}/snapshot")
-    first = counters.lookup_side(spark, f"{scratch}/snapshot", max_broadcast_rows=0)
-    again = counters.lookup_side(spark, f"{scratch}/snapshot", max_broadcast_rows=0)
+    snapshot = counters.shop_snapshot(shops, f"{scratch}/snapshot")
+    assert counters.shop_snapshot(shops.limit(1), f"{scratch}/snapshot") == snapshot  # taken once
+    first = counters.lookup_side(spark, snapshot, max_broadcast_rows=0)
+    again = counters.lookup_side(spark, snapshot, max_broadcast_rows=0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -243,3 +244,12 @@ def test_any_split_into_batches_gives_batch_totals(spark, cuts):
         "jiaoyi+1": 3, "jiaoyi+2": 1, "jiaoyi+4": 2, "jiaoyi+5": 1, "jiaoyi+99": 2,
         "交易+北京": 4, "交易+上海": 3, "交易+未知": 2,
     }
+
+
+def test_a_half_written_snapshot_is_not_trusted(spark, scratch):
+    shops = hand_data.shops(spark)
+    # A start that died after writing data but before recording it.
+    shops.limit(2).select("shop_id", "city_name").write.parquet(f"{scratch}/snapshot/v=dead")
+    folder = counters.shop_snapshot(shops, f"{scratch}/snapshot")
+    assert not folder.endswith("v=dead")
+    assert spark.read.parquet(folder).count() == 6
