@@ -10,9 +10,10 @@ absolute totals to the same batch folder, so a key may appear twice in a
 batch but always with one value: replays never double count.
 
 Every ``compact_every`` batches the store also folds everything up to
-that batch into one snapshot under ``_compacted/batch_id=N``.  Readers
-start from the newest snapshot and read only the change folders after
-it, so reading stays cheap on a long run.  Folders starting with ``_``
+that batch into one snapshot under ``_compacted/batch_id=N`` and, once
+that write has committed, records N in ``_compacted_done``.  Readers
+start from the newest recorded snapshot and read only the change folders
+after it, so reading stays cheap on a long run.  Folders starting with ``_``
 are invisible to the change-log read, and a snapshot is a pure function
 of the batches up to it, so writing it again adds the same rows.
 
@@ -21,7 +22,6 @@ A store belongs to one streaming checkpoint, whose batch ids it uses.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -33,7 +33,7 @@ BATCH_ID = "batch_id"
 UPDATED_AT = "updated_at"
 SEED_BATCH = -1
 COMPACTED = "_compacted"
-_BATCH_IN_PATH = re.compile(rf"{BATCH_ID}=(-?\d+)")
+COMPACTED_DONE = "_compacted_done"
 
 
 class KeyedStore:
@@ -83,12 +83,18 @@ class KeyedStore:
             return None
 
     def _newest_snapshot(self, spark: SparkSession, up_to: int | None) -> int | None:
-        snapshots = self._read_folder(spark, f"{self.path}/{COMPACTED}")
-        if snapshots is None:
+        """The highest recorded snapshot id up to ``up_to``.
+
+        Only snapshots whose write committed are recorded, so a compaction
+        that died half way is never read.
+        """
+        try:
+            done = spark.read.schema(f"{BATCH_ID} long").parquet(f"{self.path}/{COMPACTED_DONE}")
+        except AnalysisException:
             return None
-        ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := _BATCH_IN_PATH.search(f))}
-        eligible = [i for i in ids if up_to is None or i <= up_to]
-        return max(eligible) if eligible else None
+        if up_to is not None:
+            done = done.where(F.col(BATCH_ID) <= up_to)
+        return done.agg(F.max(BATCH_ID)).first()[0]
 
     def _latest(
         self, spark: SparkSession, up_to: int | None, snapshot_up_to: int | None = None
@@ -122,6 +128,9 @@ class KeyedStore:
         """
         snapshot = self._latest(spark, batch_id, snapshot_up_to=batch_id - 1)
         snapshot.write.mode("append").parquet(f"{self.path}/{COMPACTED}/{BATCH_ID}={batch_id}")
+        spark.createDataFrame([(batch_id,)], f"{BATCH_ID} long").write.mode("append").parquet(
+            f"{self.path}/{COMPACTED_DONE}"
+        )
 
     def read(self, spark: SparkSession, with_updated_at: bool = True) -> DataFrame:
         """The current value of every key: the row of its highest batch."""

@@ -253,3 +253,16 @@ def test_a_half_written_snapshot_is_not_trusted(spark, scratch):
     folder = counters.shop_snapshot(shops, f"{scratch}/snapshot")
     assert not folder.endswith("v=dead")
     assert spark.read.parquet(folder).count() == 6
+
+
+def test_an_unrecorded_compaction_is_not_read(spark, scratch):
+    store = KeyedStore(f"{scratch}/store", ["key"], counters.COUNTER_SCHEMA, compact_every=None)
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "key string, value bigint"), 0)
+    store.upsert(spark.createDataFrame([("a", 3)], "key string, value bigint"), 1)
+    # A compaction that died after writing part of its rows, before recording itself.
+    spark.createDataFrame([("a", 3, None)], "key string, value bigint, updated_at timestamp_ntz").write.parquet(
+        f"{scratch}/store/_compacted/batch_id=1"
+    )
+    assert {r.key: r.value for r in store.read(spark).collect()} == {"a": 3, "b": 2}
+    store.compact(spark, 1)
+    assert {r.key: r.value for r in store.read(spark).collect()} == {"a": 3, "b": 2}
