@@ -15,9 +15,11 @@ a large month over several tasks and merging small ones.  Within each
 file rows are sorted by shop, which keeps the per-file min/max
 statistics of ``shop_id`` tight for single-shop reports.
 
-Raw drops are appended under a ``drop`` partition below the month.  A
-drop already present is not written again, so a rerun never adds a
-second copy (one loader per drop at a time).
+Raw drops are appended under ``drop`` and ``attempt`` partitions below
+the month, and a load is recorded only once its write has committed.  A
+recorded drop is not written again, so a rerun never adds a second copy,
+and readers skip attempts that were never recorded (one loader per drop
+at a time).
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 MONTH = "month"
 DROP = "drop"
+ATTEMPT = "attempt"
 
 
 def _quote(name: str) -> str:
@@ -117,37 +120,65 @@ def table_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     return out
 
 
+def _done_path(path: str) -> str:
+    return f"{path.rstrip('/')}_done"
+
+
+def _committed_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """(drop, attempt) of every drop load whose write committed."""
+    try:
+        return spark.read.schema(f"{DROP} string, {ATTEMPT} string").parquet(_done_path(path))
+    except AnalysisException:
+        return spark.createDataFrame([], f"{DROP} string, {ATTEMPT} string")
+
+
 def read_drops(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All drops appended under ``path``, with the month and drop columns."""
+    """All committed drops under ``path``, with the month and drop columns.
+
+    Rows of a load that died before it was recorded are left out.  The
+    record holds one row per loaded drop, so it is broadcast, and the
+    attempt filter prunes partitions at run time.
+    """
     full = StructType(
-        [f for f in schema.fields if f.name not in (MONTH, DROP)]
-        + [StructField(MONTH, StringType()), StructField(DROP, StringType())]
+        [f for f in schema.fields if f.name not in (MONTH, DROP, ATTEMPT)]
+        + [
+            StructField(MONTH, StringType()),
+            StructField(DROP, StringType()),
+            StructField(ATTEMPT, StringType()),
+        ]
     )
-    return spark.read.schema(full).parquet(path)
+    stored = spark.read.schema(full).parquet(path)
+    committed = F.broadcast(_committed_attempts(spark, path))
+    return stored.join(committed, [DROP, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
-def drop_present(spark: SparkSession, path: str, schema: StructType, drop_id: str) -> bool:
-    """Whether rows of ``drop_id`` are already stored; reads one pruned partition."""
-    try:
-        stored = read_drops(spark, path, schema)
-    except AnalysisException:
-        return False
-    return bool(stored.where(F.col(DROP) == drop_id).limit(1).collect())
+def drop_present(spark: SparkSession, path: str, drop_id: str) -> bool:
+    """Whether a load of ``drop_id`` has committed."""
+    return bool(_committed_attempts(spark, path).where(F.col(DROP) == drop_id).limit(1).collect())
 
 
 def append_drop(rows: DataFrame, path: str, drop_id: str) -> bool:
-    """Append one drop's rows under ``path``, partitioned by month and drop.
+    """Append one drop's rows under ``path``, partitioned by month, drop and attempt.
 
-    Returns False, writing nothing, when the drop is already there.
+    Returns False, writing nothing, when the drop has already been loaded.
+    The rows go to a fresh ``attempt`` partition, and the attempt is
+    recorded only after the write has committed, so a load that dies half
+    way leaves rows no reader sees and the next run loads the drop again.
     """
-    if drop_present(rows.sparkSession, path, rows.schema, drop_id):
+    spark = rows.sparkSession
+    if drop_present(spark, path, drop_id):
         return False
+    attempt = uuid.uuid4().hex
     (
         rows.withColumn(DROP, F.lit(drop_id))
+        .withColumn(ATTEMPT, F.lit(attempt))
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "shop_id")
         .write.mode("append")
-        .partitionBy(MONTH, DROP)
+        .partitionBy(MONTH, DROP, ATTEMPT)
         .parquet(path)
     )
+    spark.createDataFrame([(drop_id, attempt)], f"{DROP} string, {ATTEMPT} string").write.mode(
+        "append"
+    ).parquet(_done_path(path))
     return True

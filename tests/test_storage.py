@@ -144,3 +144,18 @@ def test_jdbc_reads_split_by_row_count(spark):
     df = jdbc.read_jdbc(spark, url, "SHOPS", partition_column="shop_id", properties=PROPS, rows_per_partition=2)
     assert df.rdd.getNumPartitions() == 3
     assert df.count() == 6
+
+
+def test_an_unrecorded_drop_load_is_not_read_and_is_loaded_again(spark, scratch):
+    texts = ["1,2,2021-08-15 10:00:00", "3,4,2021-07-01 00:00:00"]
+    rows = parse_event_lines(hand_data.lines(spark, texts)).rows
+    path = f"{scratch}/views"
+    # A load that died after writing part of its rows, before recording itself.
+    rows.limit(1).withColumn("drop", F.lit("d")).withColumn("attempt", F.lit("dead")).write.partitionBy(
+        "month", "drop", "attempt"
+    ).parquet(path)
+    schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
+    assert warehouse.read_drops(spark, path, schema).count() == 0
+    assert warehouse.append_drop(rows, path, "d")
+    assert warehouse.read_drops(spark, path, schema).count() == 2
+    assert not warehouse.append_drop(rows, path, "d")
