@@ -41,10 +41,12 @@ class Parsed:
 
 
 def read_text_drop(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``(line_id, line)``.
+    """A text drop as ``(line_id, line)``.
 
-    ``line_id`` increases with the position of the line in the file (it
-    need not be consecutive), which is what "newest line wins" needs.
+    Within one file ``line_id`` increases with the position of the line
+    (it need not be consecutive), which is what "newest line wins" needs.
+    Spark packs several files by size, not by name, so a drop whose line
+    order matters should be one file.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
@@ -52,12 +54,11 @@ def read_text_drop(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
-    """The label of the first failed check, NULL when all pass."""
+    """The label of the first failed check, NULL when all pass; a NULL check fails."""
     expr = None
     for ok, label in checks:
-        expr = (
-            F.when(~ok, F.lit(label)) if expr is None else expr.when(~ok, F.lit(label))
-        )
+        failed = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(failed, F.lit(label)) if expr is None else expr.when(failed, F.lit(label))
     return expr
 
 
