@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -307,18 +307,18 @@ def late_drop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such lines land in older month partitions of the warehouse, so this
     tells which partitions a drop backfills and by how many rows.  Lines
-    are counted per month first; the newest month is then taken from those
-    few rows.
+    are counted per month first, in one pass over the drop; the newest
+    month is then found among those few rows (one per calendar month).
     """
     parts = []
     for drop in ("view_file", "pay_file"):
         rows = text_drops.parse_event_lines(tables.read_table(spark, data_dir, drop)).rows
         per_month = rows.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
-        newest = per_month.select(F.max("month")).scalar()
+        newest = F.max("month").over(Window.partitionBy())
         parts.append(
-            per_month.where(F.col("month") < newest).select(
-                F.lit(drop).alias("drop"), "month", "lines"
-            )
+            per_month.withColumn("newest", newest)
+            .where(F.col("month") < F.col("newest"))
+            .select(F.lit(drop).alias("drop"), "month", "lines")
         )
     return parts[0].unionByName(parts[1])
 
