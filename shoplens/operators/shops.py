@@ -90,6 +90,31 @@ def with_popularity(
     return out
 
 
+def spend_bands(shops: DataFrame, width: int = 5) -> DataFrame:
+    """(cate_2_name, band_low, band_high, shops, avg_score) per category and spend band.
+
+    A band holds the spends band_low to band_high (``width`` values each,
+    starting at 0).  Shops without spend or category are left out; the
+    rating is averaged with a missing rating as 0.
+    """
+    band_low = (F.floor(F.col("per_pay") / width) * width).cast("int")
+    return (
+        shops.where(F.col("per_pay").isNotNull() & F.col("cate_2_name").isNotNull())
+        .groupBy("cate_2_name", band_low.alias("band_low"))
+        .agg(
+            F.count(F.lit(1)).alias("shops"),
+            F.avg(F.coalesce(F.col("score"), F.lit(0))).alias("avg_score"),
+        )
+        .select(
+            "cate_2_name",
+            "band_low",
+            (F.col("band_low") + (width - 1)).alias("band_high"),
+            "shops",
+            "avg_score",
+        )
+    )
+
+
 def categories(shops: DataFrame, level: int = 2) -> DataFrame:
     """The distinct categories of one level, exactly as stored (NULL included)."""
     name = f"cate_{level}_name"

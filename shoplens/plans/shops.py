@@ -79,3 +79,17 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT cate_2_name FROM shop_info"
+
+
+def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops per level-2 category and spend band of 5, with their average rating."""
+    return shop_ops.spend_bands(tables.shops(spark, data_dir))
+
+
+CATEGORY_PRICE_BANDS_SQL = """
+SELECT cate_2_name, CAST(floor(per_pay / 5) * 5 AS INTEGER) AS band_low,
+       CAST(floor(per_pay / 5) * 5 + 4 AS INTEGER) AS band_high, COUNT(*) AS shops,
+       AVG(COALESCE(score, 0)) AS avg_score
+FROM shop_info WHERE per_pay IS NOT NULL AND cate_2_name IS NOT NULL
+GROUP BY 1, 2, 3
+"""
