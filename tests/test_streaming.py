@@ -266,3 +266,21 @@ def test_an_unrecorded_compaction_is_not_read(spark, scratch):
     assert {r.key: r.value for r in store.read(spark).collect()} == {"a": 3, "b": 2}
     store.compact(spark, 1)
     assert {r.key: r.value for r in store.read(spark).collect()} == {"a": 3, "b": 2}
+
+
+def test_counter_store_upsert_replaces_produced_keys_and_keeps_the_rest(spark):
+    from shoplens.plans import live
+    from shoplens.sources import tables
+    from tests.conftest import DATA_ROOT
+
+    odd = str(DATA_ROOT / "odd")
+    produced = {r.key: r.value for r in live.stream_payment_counters(spark, odd).collect()}
+    before = {r.key: (r.value, r.updated_at) for r in tables.read_table(spark, odd, "counter_store").collect()}
+    after = {r.key: (r.value, r.updated_at) for r in live.counter_store_upsert(spark, odd).collect()}
+    assert set(after) == set(before) | set(produced)
+    for key, (value, updated_at) in after.items():
+        if key in produced:
+            assert value == produced[key]
+            assert updated_at is not None
+        else:
+            assert (value, updated_at) == before[key]
