@@ -159,3 +159,17 @@ def test_an_unrecorded_drop_load_is_not_read_and_is_loaded_again(spark, scratch)
     assert warehouse.append_drop(rows, path, "d")
     assert warehouse.read_drops(spark, path, schema).count() == 2
     assert not warehouse.append_drop(rows, path, "d")
+
+
+def test_late_drop_lines_counts_only_months_before_the_newest(spark, scratch):
+    from shoplens.plans import loads
+
+    # Made-up drops: views with two late months, payments all in one month.
+    views = ["1,2,2021-08-30 10:00:00", "1,2,2021-08-31 10:00:00", "3,4,2021-07-01 00:00:00",
+             "3,4,2021-06-30 23:59:59", "3,4,2021-06-01 00:00:00", "bad"]
+    pays = ["1,2,2021-08-30 10:00:00", "5,6,2021-08-01 00:00:00"]
+    folder = f"{scratch}/data"
+    hand_data.lines(spark, views).write.parquet(f"{folder}/view_file.parquet")
+    hand_data.lines(spark, pays).write.parquet(f"{folder}/pay_file.parquet")
+    got = sorted(tuple(r) for r in loads.late_drop_lines(spark, folder).collect())
+    assert got == [("view_file", "2021-06", 2), ("view_file", "2021-07", 1)]
