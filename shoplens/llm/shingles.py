@@ -54,7 +54,7 @@ def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
     starts = np.flatnonzero(first)
     if not len(starts):
         return [np.zeros(0, np.uint64)] * len(texts)
-    power, inverse = _powers(1 << max(22, int(len(octets)).bit_length()))
+    power, inverse = _powers(1 << max(21, int(len(octets)).bit_length()))
     words = mixed(np.add.reduceat(values * power[: len(octets)], starts) * inverse[starts])
     bounds = np.searchsorted(starts, offsets)
     padded = np.concatenate([words, np.zeros(WORDS - 1, np.uint64)])

@@ -13,6 +13,52 @@ from __future__ import annotations
 import numpy as np
 
 FANOUT = 4
+BLOCK = 64
+
+
+def signature(members: np.ndarray) -> np.ndarray:
+    """A bitmap with about four bits for each member of a set."""
+    bits = 1 << max(6, int(4 * len(members) - 1).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(members & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(marks).view(np.uint64)
+
+
+def possible_groups(signatures: list[bytes], sizes: list[int], percent: int) -> list[int]:
+    """For each set of a group, a place that stands for all it may be linked with, judged by bitmaps and sizes.
+
+    Sets in the order of their sizes form blocks with all their bits and the range
+    of their sizes.  Pairs of blocks that can't hold a link are left out, and so are
+    those whose sets are together already.
+    """
+    order = np.argsort(sizes, kind="stable")
+    size = np.array(sizes, np.int64)[order]
+    width = min(map(len, signatures), default=8) // 8
+    # Wider bitmaps are folded: members' lowest bits name their place.
+    maps = np.zeros((len(order), width), np.uint64)
+    for row, i in zip(maps, order):
+        np.bitwise_or.reduce(np.frombuffer(signatures[i], np.uint64).reshape(-1, width), 0, out=row)
+    shared = size - np.bitwise_count(maps).sum(1, dtype=np.int64)
+    blocks = [slice(a, a + BLOCK) for a in range(0, len(order), BLOCK)]
+    whole = [np.bitwise_or.reduce(maps[b], 0) for b in blocks]
+    label = np.arange(len(order))
+    for i, a in enumerate(blocks):
+        for b, bits in zip(blocks[i:], whole[i:]):
+            if percent * size[b][0] > 100 * size[a][-1]:
+                break
+            if (label[a] == label[a][0]).all() and (label[b] == label[a][0]).all():
+                continue
+            most = int(np.bitwise_count(whole[i] & bits).sum()) + min(shared[a].max(), shared[b].max())
+            if (100 + percent) * most < percent * (size[a][0] + size[b][0]):
+                continue
+            common = np.bitwise_count(maps[a, None] & maps[None, b]).sum(2, dtype=np.int64) + np.minimum(shared[a, None], shared[None, b])
+            able = (100 + percent) * common >= percent * (size[a, None] + size[None, b])
+            for x, y in np.argwhere(able) + (a.start, b.start):
+                if label[x] != label[y]:
+                    label[label == max(label[x], label[y])] = min(label[x], label[y])
+    found = np.zeros(len(order), np.int64)
+    found[order] = order[label]
+    return found.tolist()
 
 
 class SignatureTree:

@@ -23,33 +23,43 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.encoding import slices
 from shoplens.llm.shingles import set_key, shingle_sets
-from shoplens.llm.signature_tree import SignatureTree
+from shoplens.llm.signature_tree import SignatureTree, possible_groups, signature
 from shoplens.llm.storage import run_path, stored
 
 PERCENT = 80
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # A shingle is frequent in a task from this share of its texts, four at least.
 FREQUENT = 1 / 500
 # Frequent shingles known to all tasks; others keep their place in the order.
 KNOWN_FREQUENT = 500_000
 # Members of sets that one task compares at once.
 PART_MEMBERS = 2_000_000
+# Groups of more members are compared by their full sets at once.
+SIGNED_MEMBERS = 10_000
+# Rows up to which a list of wanted sets is sent to every executor, 16 bytes each.
+SENT_SETS = 2_000_000
+TEXTS = "doc_id long, n_shingles long, set long, leading array<long>, bitmap binary"
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
     """The shingles in most texts, ascending; at most ``KNOWN_FREQUENT``, whatever the size of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts, texts = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        met, texts = [], 0
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(rows.column("text"))
                 texts += len(sets)
-                new, n = np.unique(np.concatenate(sets), return_counts=True)
-                values, back = np.unique(np.concatenate([values, new]), return_inverse=True)
-                counts = np.bincount(back, np.concatenate([counts, n]), len(values)).astype(np.int64)
+                met.append(np.concatenate(sets))
+        if not met:
+            return
+        every = np.concatenate(met)
+        met.clear()
+        every.sort()
+        first = np.flatnonzero(np.concatenate([[len(every) > 0], every[1:] != every[:-1]]))
+        counts = np.diff(first, append=len(every))
         often = counts >= max(4, texts * FREQUENT)
-        yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.array(every[first[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
 
     found = docs.select("text").mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
     top = found.orderBy(F.desc("texts"), "shingle").limit(KNOWN_FREQUENT).select("shingle").toArrow()
@@ -66,25 +76,26 @@ def _leading(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _text_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per text its number of shingles and the key of its set, and once a task each set's leading shingles."""
+    """Per text its number of shingles and the key of its set; once a task each set's leading shingles and bitmap."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for rows in slices(batch, "text", SLICE_BYTES):
-                sizes, keys, leading = [], [], []
+                sizes, keys, leading, bitmaps = [], [], [], []
                 for shingles in shingle_sets(rows.column("text")):
                     key = set_key(shingles) if len(shingles) else None
                     sizes.append(len(shingles))
                     keys.append(key)
                     new = key is not None and key not in seen
                     leading.append(_leading(shingles, known.value).view(np.int64) if new else None)
+                    bitmaps.append(signature(shingles).tobytes() if new else None)
                     seen.add(key)
-                columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(leading, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "leading"])
+                columns = [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(leading, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "leading", "bitmap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, leading array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, TEXTS)
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
@@ -124,7 +135,51 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(made.keys(), pa.int64()), pa.array(made.values(), pa.binary())], ["set", "members"])
 
     sets = docs.select("text").mapInArrow(members, "set long, members binary")
-    return sets.join(wanted, "set", "left_semi")
+    return sets.join(F.broadcast(wanted) if wanted.count() <= SENT_SETS else wanted, "set", "left_semi")
+
+
+def _promising(met: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The sets that may be linked by their bitmaps, in groups named for their smallest set.
+
+    Sets that meet in several groups, with others that only share a phrase,
+    thereby come together once.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, groups, sets = None, [], [], []
+
+        def settle() -> None:
+            names = [s for s, _, _ in held]
+            places = possible_groups([b for _, _, b in held], [n for _, n, _ in held], PERCENT) if len(held) < SIGNED_MEMBERS else [0] * len(held)
+            least: dict[int, int] = {}
+            count: dict[int, int] = {}
+            for name, place in zip(names, places):
+                least[place] = min(name, least.get(place, name))
+                count[place] = count.get(place, 0) + 1
+            for name, place in zip(names, places):
+                if count[place] > 1:
+                    groups.append(least[place])
+                    sets.append(name)
+
+        def settled() -> pa.RecordBatch:
+            made = pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(sets, pa.int64())], ["group", "set"])
+            groups.clear()
+            sets.clear()
+            return made
+
+        for batch in batches:
+            for key, *member in zip(*(batch.column(c).to_pylist() for c in ("group", "set", "n_shingles", "bitmap"))):
+                if key != group:
+                    settle()
+                    group, held = key, []
+                # A group that is too large stays whole, so its other bitmaps are not needed.
+                held.append(member if len(held) < SIGNED_MEMBERS else (member[0], 0, b""))
+            yield settled()
+        settle()
+        yield settled()
+
+    signed = met.join(bitmaps, "set").select("group", "set", "n_shingles", "bitmap")
+    return signed.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "group long, set long").distinct()
 
 
 def _links(parts: DataFrame) -> DataFrame:
@@ -196,6 +251,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     postings = texts.where("leading IS NOT NULL").select(F.explode("leading").alias("shingle"), "n_shingles", "set")
     met = stored(_meetings(postings), f"{folder}/met")
     everyone = met.unionByName(met.select("group", F.col("group").alias("set"))).distinct()
+    bitmaps = texts.where("bitmap IS NOT NULL").select("set", "n_shingles", "bitmap").dropDuplicates(["set"])
+    everyone = stored(_promising(everyone, bitmaps), f"{folder}/promising")
     sets = stored(_full_sets(docs, everyone.select("set").distinct()).dropDuplicates(["set"]), f"{folder}/sets")
     members = everyone.join(sets, "set").withColumn("size", F.octet_length("members") / 8)
     sizes = everyone.join(sets.select("set", (F.octet_length("members") / 8).alias("size")), "set").groupBy("group").agg(
@@ -212,7 +269,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     if not divided.isEmpty():
         links = links.unionByName(_links_between_parts(everyone.join(divided, "group"), sets, components(links), folder))
     roots = components(links).select(F.col("a").alias("set"), F.col("b").alias("root"))
-    rooted = texts.drop("leading").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    rooted = texts.drop("leading", "bitmap").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
