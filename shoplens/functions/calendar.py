@@ -10,8 +10,8 @@ def day_of(ts: Column) -> Column:
 
 
 def month_of(ts: Column) -> Column:
-    """The month as ``yyyy-MM`` text."""
-    return F.date_format(ts, "yyyy-MM")
+    """The month as ``yyyy-MM`` text, whatever the session's time zone."""
+    return F.substring(ts.cast("string"), 1, 7)
 
 
 def iso_week_of(ts: Column) -> Column:

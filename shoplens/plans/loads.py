@@ -112,21 +112,23 @@ SELECT * FROM shop_info WHERE shop_id NOT IN (SELECT shop_id FROM latest)
 )
 
 
-def drop_id(data_dir: str, drop: str) -> str:
-    """A drop's identity: its table name and a digest of where it was read from.
+def drop_id(lines: DataFrame, drop: str) -> str:
+    """A drop's identity: its table name and a digest of its lines, in any order.
 
-    Loading the same drop again finds this id and adds nothing; a drop
-    from another folder gets another id.
+    Loading the same lines again finds this id and adds nothing, and new
+    lines delivered to an old path get another id.
     """
-    digest = hashlib.sha1(tables.table_path(data_dir, drop).encode("utf-8")).hexdigest()[:12]
-    return f"{drop}-{digest}"
+    total = [F.sum(F.xxhash64("line_id", "line", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+    state = lines.agg(F.count("*"), *total).first()
+    return f"{drop}-{hashlib.sha1(repr(tuple(map(str, state))).encode()).hexdigest()[:16]}"
 
 
 def _load_event_drop(spark: SparkSession, data_dir: str, drop: str, table: str) -> DataFrame:
-    parsed = text_drops.parse_event_lines(tables.read_table(spark, data_dir, drop))
+    lines = tables.read_table(spark, data_dir, drop)
+    parsed = text_drops.parse_event_lines(lines)
     _quarantine(parsed, spark, drop)
     path = work_path(spark, "warehouse", table)
-    this_drop = drop_id(data_dir, drop)
+    this_drop = drop_id(lines, drop)
     warehouse.append_drop(parsed.rows, path, this_drop)
     schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
     written = warehouse.read_drops(spark, path, schema)

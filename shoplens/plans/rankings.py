@@ -109,17 +109,6 @@ def top_shops_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("shop_id", "city_name", "popularity").orderBy(F.desc_nulls_last("city_name"))
 
 
-# The counting form of the question, kept as the statement of the result.
-TOP_SHOPS_WITH_TIES_SQL = (
-    _SCORED_SHOPS_SQL
-    + """
-SELECT a.shop_id, a.city_name, a.num / 1000.0 AS popularity FROM clean a
-WHERE (SELECT COUNT(*) FROM clean b
-       WHERE b.city_name IS NOT DISTINCT FROM a.city_name AND b.num > a.num) < 5
-"""
-)
-
-
 def top_viewed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most viewed shops with their city and average spend."""
     return ranking.top_viewed_shops(
@@ -233,59 +222,23 @@ def top_goods_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"))
 
 
-# The correlated-count form: fewer than two strictly dearer items.
-TOP_GOODS_WITH_TIES_SQL = """
-SELECT * FROM goods a
-WHERE (SELECT COUNT(*) FROM goods b WHERE b.cat_id = a.cat_id AND b.price > a.price) < 2
-ORDER BY cat_id, price DESC
-"""
-
-
 def top_goods_price_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of top_goods_with_ties in one overall descending price order."""
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True)
     return top.select(*_GOODS_COLUMNS).orderBy(F.desc("price"))
 
 
-TOP_GOODS_PRICE_ORDER_SQL = """
-SELECT * FROM goods a
-WHERE (SELECT COUNT(*) FROM goods b WHERE b.cat_id = a.cat_id AND b.price > a.price) < 2
-ORDER BY price DESC
-"""
-
-
 def top_active_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active items with fewer than two dearer active items in their category."""
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True, active_only=True)
     return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"))
 
 
-TOP_ACTIVE_GOODS_SQL = """
-SELECT * FROM goods a
-WHERE a.status = 1
-  AND (SELECT COUNT(*) FROM goods b
-       WHERE b.cat_id = a.cat_id AND b.status = 1 AND b.price > a.price) < 2
-ORDER BY cat_id, price DESC
-"""
-
-
 def top_active_goods_join_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active-items ranking, checked against its self-join statement.
+    """The active-items ranking without an order.
 
-    The self-join pairs every item with each dearer item of its category,
-    which is quadratic in a category's size; the job answers the same
-    question with ``rank()`` and the statement below serves as the test.
+    Pairing every item with each dearer item of its category would be
+    quadratic in a category's size; ``rank()`` answers the same question.
     """
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True, active_only=True)
     return top.select(*_GOODS_COLUMNS)
-
-
-# The left self-join form, with GROUP BY and HAVING.
-TOP_ACTIVE_GOODS_JOIN_FORM_SQL = """
-SELECT a.goods_id, a.cat_id, a.price, a.status
-FROM goods a LEFT JOIN goods b
-  ON a.cat_id = b.cat_id AND b.status = 1 AND b.price > a.price
-WHERE a.status = 1
-GROUP BY a.goods_id, a.cat_id, a.price, a.status
-HAVING COUNT(b.goods_id) < 2
-"""

@@ -22,12 +22,13 @@ def payment_messages(payments: DataFrame) -> DataFrame:
     """(key, value) per payment: user id as text; shop id, comma, time.
 
     A NULL user id gives a NULL key; a NULL shop id or time becomes empty
-    text in its place, so the comma always separates two fields.
+    text in its place, so the comma always separates two fields.  Times are
+    written as they stand, without the session's time zone.
     """
     value = F.concat(
         F.coalesce(F.col("shop_id").cast("string"), F.lit("")),
         F.lit(","),
-        F.coalesce(F.date_format(F.col("ts"), "yyyy-MM-dd HH:mm:ss"), F.lit("")),
+        F.coalesce(F.substring(F.col("ts").cast("string"), 1, 19), F.lit("")),
     )
     return payments.select(F.col("user_id").cast("string").alias("key"), value.alias("value"))
 
