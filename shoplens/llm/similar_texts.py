@@ -35,7 +35,7 @@ KNOWN_FREQUENT = 500_000
 # Members of sets that one task compares at once.
 PART_MEMBERS = 2_000_000
 # Groups of more members are compared by their full sets at once.
-SIGNED_MEMBERS = 10_000
+SIGNED_MEMBERS = 100_000
 # Rows up to which a list of wanted sets is sent to every executor, 16 bytes each.
 SENT_SETS = 2_000_000
 TEXTS = "doc_id long, n_shingles long, set long, leading array<long>, bitmap binary"
