@@ -25,8 +25,8 @@ ARROW_SPACES = re.sub(r"\\u([0-9a-f]{4})", r"\\x{\1}", SPACES)
 LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 # A word ends where a comma or full stop follows its letters, and at white space.
 PARTS = re.compile(f" ?[{LETTERS}]+(?=[,.])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-CACHED_WORDS = 500_000
-SLICE_BYTES = 16 << 20
+CACHED_WORDS = 200_000
+SLICE_BYTES = 4 << 20
 
 
 class TextEncoder:
