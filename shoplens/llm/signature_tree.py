@@ -29,29 +29,32 @@ def possible_groups(signatures: list[bytes], sizes: list[int], percent: int) ->
 
     Sets in the order of their sizes form blocks with all their bits and the range
     of their sizes.  Pairs of blocks that can't hold a link are left out, and so are
-    those whose sets are together already.
+    those whose sets are together already.  A block's bitmaps have one width, so
+    long sets keep their wide ones beside short sets.
     """
     order = np.argsort(sizes, kind="stable")
     size = np.array(sizes, np.int64)[order]
-    width = min(map(len, signatures), default=8) // 8
-    # Wider bitmaps are folded: members' lowest bits name their place.
-    maps = np.zeros((len(order), width), np.uint64)
-    for row, i in zip(maps, order):
-        np.bitwise_or.reduce(np.frombuffer(signatures[i], np.uint64).reshape(-1, width), 0, out=row)
-    shared = size - np.bitwise_count(maps).sum(1, dtype=np.int64)
-    blocks = [slice(a, a + BLOCK) for a in range(0, len(order), BLOCK)]
-    whole = [np.bitwise_or.reduce(maps[b], 0) for b in blocks]
+    width = np.array([len(signatures[i]) // 8 for i in order], np.int64)
+    changes = [0, *(np.flatnonzero(np.diff(width)) + 1), len(order)]
+    blocks = [slice(a, min(a + BLOCK, end)) for start, end in zip(changes, changes[1:]) for a in range(start, end, BLOCK)]
+    maps = [np.frombuffer(b"".join(signatures[i] for i in order[b]), np.uint64).reshape(-1, width[b.start]) for b in blocks]
     label = np.arange(len(order))
     for i, a in enumerate(blocks):
-        for b, bits in zip(blocks[i:], whole[i:]):
+        left, left_more = maps[i], _sharing(maps[i], size[a])
+        whole = np.bitwise_or.reduce(left, 0)
+        for b, right in zip(blocks[i:], maps[i:]):
             if percent * size[b][0] > 100 * size[a][-1]:
                 break
             if (label[a] == label[a][0]).all() and (label[b] == label[a][0]).all():
                 continue
-            most = int(np.bitwise_count(whole[i] & bits).sum()) + min(shared[a].max(), shared[b].max())
+            # A wider bitmap is folded: members' lowest bits name their place.
+            right = np.bitwise_or.reduce(right.reshape(len(right), -1, left.shape[1]), 1)
+            more = _sharing(right, size[b])
+            most = int(np.bitwise_count(whole & np.bitwise_or.reduce(right, 0)).sum()) + min(left_more.max(), more.max())
             if (100 + percent) * most < percent * (size[a][0] + size[b][0]):
                 continue
-            common = np.bitwise_count(maps[a, None] & maps[None, b]).sum(2, dtype=np.int64) + np.minimum(shared[a, None], shared[None, b])
+            # Row by row, as the bitmaps of long sets take much room.
+            common = np.stack([np.bitwise_count(row & right).sum(1, dtype=np.int64) for row in left]) + np.minimum(left_more[:, None], more)
             able = (100 + percent) * common >= percent * (size[a, None] + size[None, b])
             for x, y in np.argwhere(able) + (a.start, b.start):
                 if label[x] != label[y]:
@@ -61,6 +64,11 @@ def possible_groups(signatures: list[bytes], sizes: list[int], percent: int) ->
     return found.tolist()
 
 
+def _sharing(maps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many members of each set share a bit with another one."""
+    return sizes - np.bitwise_count(maps).sum(1, dtype=np.int64)
+
+
 class SignatureTree:
     """The sets of one group; ``connected`` tells which are linked, directly or through others."""
 
