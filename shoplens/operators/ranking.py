@@ -1,15 +1,13 @@
 """Rankings of shops and goods, overall and within groups.
 
-All rankings are one window function followed by a filter on a literal
-bound.  Spark turns that pair into a ``WindowGroupLimit`` that also runs
-before the shuffle, so each map task forwards at most ``k`` rows per
-group (more only for ties kept on purpose): a category or city holding a
-third of all rows never reaches one task whole.
-
-Two flavours exist.  ``ties=False`` numbers rows 1, 2, 3 with an id as
-the tie-break.  ``ties=True`` keeps every row with fewer than ``k``
-strictly better rows, which is ``rank() <= k``; it needs no tie-break and
-replaces the correlated-count and self-join forms of the same question.
+Rankings without ties number rows 1, 2, 3 with an id as the tie-break: one
+window function followed by a filter on a literal bound.  Spark turns that
+pair into a ``WindowGroupLimit`` that also runs before the shuffle, so each
+map task forwards at most ``k`` rows per group.
+
+Rankings with ties keep every row with fewer than ``k`` strictly better rows.
+Any share of a group may be tied, so its rows are never gathered: rows are
+counted per value, and the table is filtered by the few values that qualify.
 """
 
 from __future__ import annotations
@@ -29,17 +27,32 @@ def top_k_per_group(
     k: int,
     partition_by: Sequence[str | Column],
     order_by: Sequence[Column],
-    ties: bool = False,
     rank_col: str = "rank",
 ) -> DataFrame:
     """Rows with rank <= k within each group (the whole frame if no group).
 
-    ``order_by`` must end in a unique key when ``ties`` is False, so that
-    the result does not depend on the order rows arrive in.
+    ``order_by`` must end in a unique key, so that the result does not depend
+    on the order rows arrive in.
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    fn = F.rank() if ties else F.row_number()
-    return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= F.lit(k))
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(k))
+
+
+def top_k_with_ties(df: DataFrame, k: int, group: str, value: str, ascending: bool = False) -> DataFrame:
+    """Rows with fewer than ``k`` strictly better ones in their group, with ``rank``.
+
+    The highest ``value`` is best, or the lowest if ``ascending``.  Rows without
+    a group form one group.
+    """
+    by_value = Window.partitionBy(group).orderBy(F.asc(value) if ascending else F.desc(value))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Every value has a row at least, so only the k best values can qualify.
+    best = counts.withColumn("_nth", F.row_number().over(by_value)).where(F.col("_nth") <= F.lit(k))
+    better = F.sum("_rows").over(by_value.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = best.withColumn("rank", (F.coalesce(better, F.lit(0)) + 1).cast("int")).where(F.col("rank") <= F.lit(k))
+    qualifying = ranked.select(F.struct(group, value, "rank").alias("_best"))
+    same = F.col(group).eqNullSafe(F.col("_best")[group]) & F.col(value).eqNullSafe(F.col("_best")[value])
+    return df.join(qualifying, same).select(*df.columns, F.col("_best.rank").alias("rank"))
 
 
 def top_shops(
@@ -58,8 +71,9 @@ def top_shops(
     """
     scored = with_popularity(shops, max_pay=max_pay, numerator_col="_num")
     candidates = scored.where(shop_predicate(cities, cate_2, cate_3))
-    order = [F.desc("_num")] if ties else [F.desc("_num"), F.asc("shop_id")]
-    return top_k_per_group(candidates, k, ["city_name"], order, ties=ties).drop("_num")
+    if ties:
+        return top_k_with_ties(candidates, k, "city_name", "_num").drop("_num")
+    return top_k_per_group(candidates, k, ["city_name"], [F.desc("_num"), F.asc("shop_id")]).drop("_num")
 
 
 def top_goods(
@@ -76,9 +90,10 @@ def top_goods(
     """
     if active_only:
         goods = goods.where(F.col("status") == 1)
+    if ties:
+        return top_k_with_ties(goods, k, "cat_id", "price", ascending)
     price = F.asc("price") if ascending else F.desc("price")
-    order = [price] if ties else [price, F.asc("goods_id")]
-    return top_k_per_group(goods, k, ["cat_id"], order, ties=ties)
+    return top_k_per_group(goods, k, ["cat_id"], [price, F.asc("goods_id")])
 
 
 def top_viewed_shops(views: DataFrame, shops: DataFrame, k: int = 50) -> DataFrame:

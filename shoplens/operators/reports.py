@@ -172,7 +172,8 @@ def monthly_retention(payments: DataFrame) -> DataFrame:
     on the map side; a window over each (shop, user) pair then looks at
     the next month it paid in.  A window group holds one row per distinct
     month, so it is bounded by the calendar however hot the shop or user,
-    and no join is needed.
+    and visits are never joined.  ``retained`` and its rate are NULL for a month
+    that no payment of any shop follows in the next one, such as the newest.
     """
     visits = (
         payments.where(
@@ -191,8 +192,15 @@ def monthly_retention(payments: DataFrame) -> DataFrame:
     )
     counted = per_month.groupBy("shop_id", "first_day").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("came_back")).alias("retained"),
+        F.count_if(F.col("came_back")).alias("came_back"),
     )
+    # One row per calendar month, from the times alone.
+    followed = (
+        payments.select(F.add_months(F.trunc(F.to_date("ts"), "month"), -1).alias("first_day"))
+        .distinct()
+        .withColumn("followed", F.lit(True))
+    )
+    counted = counted.join(followed, "first_day", "left").withColumn("retained", F.when(F.col("followed"), F.col("came_back")))
     return counted.select(
         "shop_id",
         F.date_format("first_day", "yyyy-MM").alias("month"),

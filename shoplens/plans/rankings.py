@@ -106,7 +106,7 @@ TOP_HOT_POT_SHOPS_SQL = _ranked_shops_sql(
 def top_shops_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop with fewer than five strictly more popular shops in its city."""
     top = ranking.top_shops(tables.shops(spark, data_dir), 5, ties=True)
-    return top.select("shop_id", "city_name", "popularity").orderBy(F.desc_nulls_last("city_name"))
+    return top.select("shop_id", "city_name", "popularity").orderBy(F.desc_nulls_last("city_name"), "shop_id")
 
 
 def top_viewed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,26 +219,26 @@ _GOODS_COLUMNS = ("goods_id", "cat_id", "price", "status")
 def top_goods_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with fewer than two dearer items in their category, by category then price."""
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True)
-    return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"))
+    return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"), "goods_id")
 
 
 def top_goods_price_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of top_goods_with_ties in one overall descending price order."""
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True)
-    return top.select(*_GOODS_COLUMNS).orderBy(F.desc("price"))
+    return top.select(*_GOODS_COLUMNS).orderBy(F.desc("price"), "goods_id")
 
 
 def top_active_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active items with fewer than two dearer active items in their category."""
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True, active_only=True)
-    return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"))
+    return top.select(*_GOODS_COLUMNS).orderBy(F.asc("cat_id"), F.desc("price"), "goods_id")
 
 
 def top_active_goods_join_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active-items ranking without an order.
 
     Pairing every item with each dearer item of its category would be
-    quadratic in a category's size; ``rank()`` answers the same question.
+    quadratic in a category's size; counting items per price answers the same question.
     """
     top = ranking.top_goods(tables.goods(spark, data_dir), 2, ties=True, active_only=True)
     return top.select(*_GOODS_COLUMNS)

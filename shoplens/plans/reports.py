@@ -434,12 +434,15 @@ def shop_monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHOP_MONTHLY_RETENTION_SQL = """
 WITH v AS (SELECT DISTINCT shop_id, user_id, date_trunc('month', ts)::DATE AS m FROM user_pay
-           WHERE shop_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL)
-SELECT a.shop_id, strftime(a.m, '%Y-%m') AS month, COUNT(*) AS customers,
-       COUNT(b.user_id) AS retained, CAST(COUNT(b.user_id) AS DOUBLE) / COUNT(*) AS retention_rate
-FROM v a LEFT JOIN v b
-  ON a.shop_id = b.shop_id AND a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH
-GROUP BY a.shop_id, a.m
+           WHERE shop_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL),
+r AS (SELECT a.shop_id, a.m, COUNT(*) AS customers,
+             CASE WHEN a.m + INTERVAL 1 MONTH IN (SELECT date_trunc('month', ts)::DATE FROM user_pay) THEN COUNT(b.user_id) END AS retained
+      FROM v a LEFT JOIN v b
+        ON a.shop_id = b.shop_id AND a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH
+      GROUP BY a.shop_id, a.m)
+SELECT shop_id, strftime(m, '%Y-%m') AS month, customers, retained,
+       CAST(retained AS DOUBLE) / customers AS retention_rate
+FROM r
 """
 
 

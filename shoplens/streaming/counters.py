@@ -181,9 +181,10 @@ def start_upserts(
     ``store`` is anything with ``upsert(changed_rows, batch_id)``: a
     ``KeyedStore`` table, or a ``ClientSink`` for a caller's key-value client.
     """
+    upsert = store.writer(checkpoint) if isinstance(store, KeyedStore) else store.upsert
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(store.upsert)
+        .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
     if name:

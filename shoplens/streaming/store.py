@@ -17,12 +17,16 @@ after it, so reading stays cheap on a long run.  Folders starting with ``_``
 are invisible to the change-log read, and a snapshot is a pure function
 of the batches up to it, so writing it again adds the same rows.
 
-A store belongs to one streaming checkpoint, whose batch ids it uses.
+One job writes to a store at a time.  A job that starts over with a new
+checkpoint counts its batches from 0 again, so each checkpoint gets an epoch,
+recorded under ``_epochs`` by the id that Spark keeps in the checkpoint.  Batches
+of a later epoch come after all earlier ones: their totals replace the old ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +38,9 @@ UPDATED_AT = "updated_at"
 SEED_BATCH = -1
 COMPACTED = "_compacted"
 COMPACTED_DONE = "_compacted_done"
+EPOCHS = "_epochs"
+# Batch numbers that one epoch may use.
+EPOCH_BATCHES = 10**9
 
 
 class KeyedStore:
@@ -45,10 +52,12 @@ class KeyedStore:
         keys: Sequence[str],
         value_schema: StructType,
         compact_every: int | None = 100,
+        files_per_batch: int = 4,
     ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.files_per_batch = files_per_batch
         self.row_schema = StructType(
             list(value_schema.fields) + [StructField(UPDATED_AT, TimestampNTZType())]
         )
@@ -69,13 +78,42 @@ class KeyedStore:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed keys with their absolute values."""
-        stamped = changed.withColumn(UPDATED_AT, F.localtimestamp())
+        stamped = changed.withColumn(UPDATED_AT, F.localtimestamp()).repartition(self.files_per_batch)
         stamped.select(*self.row_schema.fieldNames()).write.mode("append").parquet(
             self._batch_path(batch_id)
         )
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(changed.sparkSession, batch_id)
 
+    def _epoch(self, spark: SparkSession, checkpoint: str) -> int:
+        """The epoch of a checkpoint; a new one follows all that are recorded."""
+        lines = spark.read.text(f"{checkpoint}/metadata").collect()
+        stream = json.loads("".join(line.value for line in lines))["id"]
+        try:
+            known = spark.read.schema("stream string, epoch long").parquet(f"{self.path}/{EPOCHS}")
+            own, newest = known.agg(F.min(F.when(F.col("stream") == stream, F.col("epoch"))), F.max("epoch")).first()
+        except AnalysisException:
+            own, newest = None, None
+        if own is not None:
+            return own
+        epoch = 0 if newest is None else newest + 1
+        spark.createDataFrame([(stream, epoch)], "stream string, epoch long").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/{EPOCHS}"
+        )
+        return epoch
+
+    def writer(self, checkpoint: str) -> Callable[[DataFrame, int], None]:
+        """``upsert`` for the stream that keeps its progress in ``checkpoint``."""
+        epoch: int | None = None
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            nonlocal epoch
+            if epoch is None:
+                epoch = self._epoch(changed.sparkSession, checkpoint)
+            self.upsert(changed, epoch * EPOCH_BATCHES + batch_id)
+
+        return write
+
     def _read_folder(self, spark: SparkSession, path: str) -> DataFrame | None:
         try:
             return spark.read.schema(self._log_schema).parquet(path)

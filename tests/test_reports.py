@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shoplens.operators import quality, reports, shops as shop_ops
 from tests import hand_data
 
@@ -207,3 +209,10 @@ def test_empty_inputs_give_empty_results(spark):
         assert df.collect() == []
     assert shop_ops.max_per_pay(no_shops).collect()[0].max_per_pay is None
     assert shop_ops.with_popularity(no_shops, max_pay=None).collect() == []
+
+
+def test_monthly_retention_is_unknown_without_a_following_month(spark):
+    rows = [(1, 7, "2021-06-30 10:00:00"), (2, 7, "2021-06-01 10:00:00"), (1, 7, "2021-07-01 10:00:00"), (3, 8, "2021-06-02 10:00:00")]
+    payments = spark.createDataFrame(rows, "user_id bigint, shop_id bigint, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = {(r.shop_id, r.month): (r.customers, r.retained, r.retention_rate) for r in reports.monthly_retention(payments).collect()}
+    assert got == {(7, "2021-06"): (2, 1, 0.5), (7, "2021-07"): (1, None, None), (8, "2021-06"): (1, 0, 0.0)}

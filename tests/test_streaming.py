@@ -181,6 +181,23 @@ def test_client_sink_writes_absolute_totals(spark, scratch):
     assert merged == {"jiaoyi+1": 3, "交易+北京": 4, "jiaoyi+2": 1}
 
 
+def test_a_new_checkpoint_replaces_the_totals_of_the_old_one(spark, scratch):
+    topic_dir = f"{scratch}/topic"
+    store = KeyedStore(f"{scratch}/store", ["shop_id"], counters.SHOP_COUNT_SCHEMA)
+
+    def run(checkpoint):
+        counts = counters.shop_counts(topic.decode_messages(_stream(spark, topic_dir)))
+        counters.start_upserts(counts, store, f"{scratch}/{checkpoint}", available_now=True).awaitTermination()
+        return {r.shop_id: r.payments for r in store.read(spark).collect()}
+
+    for i in range(3):
+        _write_messages(spark, topic_dir, f"a{i}", [("7", "1,2021-09-01 00:00:01")], first_offset=i)
+        assert run("first") == {1: i + 1}
+    _write_messages(spark, topic_dir, "b", [("8", "1,2021-09-01 00:00:02")], first_offset=3)
+    assert run("second") == {1: 4}  # its batch 0 comes after batch 2 of the first
+    assert run("second") == {1: 4}
+
+
 def test_store_compaction_keeps_values(spark, scratch):
     store = KeyedStore(f"{scratch}/store", ["key"], counters.COUNTER_SCHEMA, compact_every=2)
     store.seed(spark.createDataFrame([("old", 7, None)], "key string, value bigint, updated_at timestamp_ntz"))
