@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from shoplens.operators import quality, reports, shops as shop_ops
