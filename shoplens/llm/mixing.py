@@ -8,8 +8,9 @@ documents' ids, so reruns agree.
 
 A source's documents are never sorted in one task.  Words are first added up in
 ranges of the key; only the one range in which a source's target is reached is
-looked at document by document.  What remains is one row per source with the
-last key taken, and applying it moves no text.
+looked at document by document.  The last gap goes to the one document left whose
+size comes nearest to it.  What remains is one row per source with the last key
+taken and that document's key, and applying it moves no text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import run_path, stored
 from shoplens.llm.words import symbol_count
 
 KEY_RANGES = 4096
@@ -73,8 +75,10 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: f
     relative, about 1).  It is read several times, so pass a stored table.
     Columns: ``source``, ``source_size``, ``target``, ``passes`` (whole copies of
     every document), ``last_key`` (documents with a key up to it are taken once
-    more; null when none is).
+    more; null when none is), ``gap`` (words then missing to the target) and
+    ``gap_key`` (the document taken for the gap; null when the sum is nearer without).
     """
+    folder = run_path(docs.sparkSession, "mixture_plan")
     keyed = docs.select("source", "size", sampling_key(F.col("doc_id"), F.col("weight"), seed).alias("key"))
     # Keys are spread over (0, 1) without changing their order, then cut into equal ranges.
     keyed = keyed.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
@@ -98,19 +102,34 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: f
         keyed.join(reached, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("last_range")))
         .groupBy("name", "before", "rest", "key")
         .agg(F.sum("size").alias("size"))
-        .withColumn("middle", F.col("before") + F.sum("size").over(in_range) - F.col("size") / 2)
-        # Taken while more than half of the document fits, so the sum comes nearest to the target.
-        .groupBy("name")
+        .withColumn("after", F.col("before") + F.sum("size").over(in_range))
+        .withColumn("fits", F.col("after") <= F.col("rest"))
+        .groupBy("name", "before", "rest")
         .agg(
-            F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))).alias("taken_key"),
+            F.max(F.when(F.col("fits"), F.col("key"))).alias("taken_key"),
+            F.max(F.when(F.col("fits"), F.col("after"))).alias("taken"),
             F.min("key").alias("first_key"),
         )
-        # Nothing of this range fits: all keys of the ranges before it are smaller.
-        .select(F.col("name").alias("last_name"), F.coalesce("taken_key", F.col("first_key") * (1 - 1e-12)).alias("last_key"))
+        .select(
+            F.col("name").alias("last_name"),
+            # Nothing of this range fits: all keys of the ranges before it are smaller.
+            F.coalesce("taken_key", F.col("first_key") * (1 - 1e-12)).alias("last_key"),
+            (F.col("rest") - F.coalesce("taken", "before")).alias("gap"),
+        )
     )
-    return named.join(last, F.col("name").eqNullSafe(F.col("last_name")), "left").select(
-        F.col("name").alias("source"), "source_size", "target", "passes", "last_key"
+    plan = named.join(last, F.col("name").eqNullSafe(F.col("last_name")), "left").drop("last_name", "rest")
+    plan = stored(plan, f"{folder}/without_gaps")
+    miss = F.abs(F.col("size") - F.col("gap"))
+    left = keyed.join(plan, F.col("source").eqNullSafe(F.col("name")) & (F.col("key") > F.col("last_key")))
+    left = left.select("name", "key", miss.alias("miss")).where(miss < F.col("gap"))
+    nearest = stored(left.groupBy("name").agg(F.min("miss").alias("least")), f"{folder}/nearest")
+    nearest = nearest.withColumnRenamed("name", "gap_name")
+    same = F.col("name").eqNullSafe(F.col("gap_name"))
+    chosen = left.join(nearest, same & (F.col("miss") == F.col("least"))).groupBy("gap_name").agg(F.min("key").alias("gap_key"))
+    plan = plan.join(chosen, same, "left").select(
+        F.col("name").alias("source"), "source_size", "target", "passes", "last_key", "gap", "gap_key"
     )
+    return stored(plan, f"{folder}/plan")
 
 
 def mixed(docs: DataFrame, plan: DataFrame, weight: Column, seed: int = 17) -> DataFrame:
@@ -122,7 +141,8 @@ def mixed(docs: DataFrame, plan: DataFrame, weight: Column, seed: int = 17) -> D
     """
     plan = plan.select(F.struct("*").alias("mixture"))
     key = sampling_key(docs["doc_id"], weight, seed)
+    once_more = (key <= F.col("mixture.last_key")) | key.eqNullSafe(F.col("mixture.gap_key"))
     return docs.join(plan, docs["source"].eqNullSafe(F.col("mixture.source")), "left").withColumn(
         "copies",
-        (F.col("mixture.passes") + F.coalesce(key <= F.col("mixture.last_key"), F.lit(False)).cast("long")),
+        (F.col("mixture.passes") + F.coalesce(once_more, F.lit(False)).cast("long")),
     )
