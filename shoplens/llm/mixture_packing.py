@@ -114,12 +114,13 @@ def packed(
     ``ids`` (little-endian 32-bit integers).  A mixture's sources are few, so one
     total for each of them is known to every task.
     """
-    queue = queued(docs, tokenizer_path, end_id, run_path(docs.sparkSession, "packing"))
+    folder = run_path(docs.sparkSession, "packing")
+    queue = queued(docs, tokenizer_path, end_id, f"{folder}/queue")
     parts = queue.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens"))
     order = Window.partitionBy("source").orderBy("part")
-    before = parts.select(
-        F.struct("source", "part").alias("of"), (F.sum("tokens").over(order) - F.col("tokens")).alias("before")
-    )
+    # Stored, its size is known: Spark sends a small table to the ids instead of shuffling them.
+    parts = stored(parts.withColumn("before", F.sum("tokens").over(order) - F.col("tokens")), f"{folder}/parts")
+    before = parts.select(F.struct("source", "part").alias("of"), "before")
     totals = {r["source"]: r["tokens"] for r in parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     sizes = [totals[s] for s in names]
