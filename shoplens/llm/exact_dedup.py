@@ -134,7 +134,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     """
     texts = possible_copies(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     groups = texts.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return groups.where("group_size > 1").select(text_digest(F.col("text")).alias("text_sha256"), "keep_id", "group_size")
+    groups = groups.where("group_size > 1").select(text_digest(F.col("text")).alias("text_sha256"), "keep_id", "group_size")
+    return stored(groups, run_path(docs.sparkSession, "copy_groups"))
 
 
 def with_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -144,11 +145,14 @@ def with_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     each other and share the id that stays, so all of them are marked as kept.
     A row without an id stays only if no copy has one.
     """
-    digest = text_digest(docs["text"])
+    kept = [c for c in docs.columns if c != "copies"]
+    # Made before the join, the digest takes the text's place there when the text isn't asked for.
+    docs = docs.select(*kept, text_digest(docs["text"]).alias("_digest"))
+    digest = docs["_digest"]
     keep = F.when(F.col("_group").isNull(), docs["doc_id"]).otherwise(F.col("_group.keep_id"))
     found = groups.select(F.struct("*").alias("_group"))
     return docs.join(found, digest == F.col("_group.text_sha256"), "left").select(
-        *[docs[c] for c in docs.columns if c != "copies"],
+        *kept,
         F.struct(
             digest.alias("text_sha256"),
             keep.alias("keep_id"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import run_path, stored
 from shoplens.llm.words import symbol_count, word_list
 
 WINDOW = 5
@@ -116,7 +117,9 @@ def judged(docs: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
 
     ``docs`` comes from ``measured`` and is read twice, so pass a stored table.
     """
-    verdict = host_verdicts(docs, host, limit).select(F.struct("host", "host_ok").alias("_verdict"))
+    # Stored, their size is known: Spark sends few verdicts to the documents instead of shuffling these.
+    verdict = stored(host_verdicts(docs, host, limit), run_path(docs.sparkSession, "host_verdicts"))
+    verdict = verdict.select(F.struct("host", "host_ok").alias("_verdict"))
     kept = [c for c in docs.columns if c not in ("base_failed", "kept")]
     return docs.join(verdict, docs[host].eqNullSafe(F.col("_verdict.host")), "left").select(
         *kept, base_failed().alias("base_failed"), (~base_failed() & F.col("_verdict.host_ok")).alias("kept")

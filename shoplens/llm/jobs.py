@@ -119,6 +119,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of similar ones."""
     similar = similar_texts.similar_groups(docs).where("component_id <> doc_id").select("doc_id")
+    similar = stored(similar, run_path(spark, "similar_dropped"))
     return docs.join(similar, "doc_id", "left_anti").select(docs.columns)
 
 
