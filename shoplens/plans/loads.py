@@ -77,21 +77,33 @@ LOAD_SHOP_FILE_SQL = _SHOP_LINES_SQL + "SELECT * FROM shop_rows"
 
 
 def upsert_shop_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a shop drop into the shop table by shop_id, newest line winning.
+    """Start the warehouse's shop table from ``shop_info`` and merge the shop drop into it."""
+    name = f"{_database(spark)}.shops"
+    warehouse.write_table(tables.shops(spark, data_dir), name, work_path(spark, "warehouse", "shops"))
+    return merge_shop_drop(spark, tables.read_table(spark, data_dir, "shop_file"))
+
+
+def merge_shop_drop(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Merge a drop's lines into the warehouse's shop table by shop_id, newest line winning.
 
     The merged table is written as a new version and the table is then
-    pointed at it, so readers never see a half-written table.  Rerunning
-    the same drop produces the same rows.
+    pointed at it, so readers never see a half-written table.  Drops add up:
+    each one starts from what the last one left.  Repeating a drop changes nothing.
     """
-    parsed = text_drops.parse_shop_lines(tables.read_table(spark, data_dir, "shop_file"))
+    parsed = text_drops.parse_shop_lines(lines)
     _quarantine(parsed, spark, "shop_file")
-    merged = merge_shops(tables.shops(spark, data_dir), parsed.rows)
-    db = _database(spark)
-    name = f"{db}.shops_merged"
-    warehouse.write_table(merged, name, work_path(spark, "warehouse", "shops_merged"))
+    merged = merge_shops(open_warehouse_table(spark, "shops"), parsed.rows)
+    name = f"{_database(spark)}.shops"
+    warehouse.write_table(merged, name, work_path(spark, "warehouse", "shops"))
     return spark.table(name)
 
 
+def open_warehouse_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current ``shops``, ``payments`` or ``views`` of the warehouse, whichever session wrote it."""
+    name = f"{_database(spark)}.{table}"
+    return warehouse.open_table(spark, name, work_path(spark, "warehouse", table), table != "shops")
+
+
 def merge_shops(current: DataFrame, line_rows: DataFrame) -> DataFrame:
     """Current shops, each replaced by its newest parsed line where one exists."""
     latest = text_drops.latest_shops(line_rows)
@@ -126,10 +138,11 @@ def drop_id(lines: DataFrame, drop: str) -> str:
 def _load_event_drop(spark: SparkSession, data_dir: str, drop: str, table: str) -> DataFrame:
     lines = tables.read_table(spark, data_dir, drop)
     parsed = text_drops.parse_event_lines(lines)
-    _quarantine(parsed, spark, drop)
     path = work_path(spark, "warehouse", table)
     this_drop = drop_id(lines, drop)
-    warehouse.append_drop(parsed.rows, path, this_drop)
+    if not warehouse.drop_present(spark, path, this_drop):
+        _quarantine(parsed, spark, drop)
+        warehouse.append_drop(parsed.rows, path, this_drop)
     schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
     written = warehouse.read_drops(spark, path, schema)
     return written.where(F.col(warehouse.DROP) == this_drop).select(

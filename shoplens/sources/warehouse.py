@@ -4,6 +4,8 @@ Every write goes to a fresh version folder (``<base>/v=<id>``) and the
 table name is then pointed at it.  Nothing is overwritten or deleted:
 readers keep the version they started with, a failed write leaves the
 table as it was, and old versions stay until an operator removes them.
+A committed version is recorded beside its table (``<base>_versions``), so
+later sessions find the current one (one loader per table at a time).
 
 Fact tables are partitioned by month (``yyyy-MM``; a NULL month gets a
 partition of its own) so that date-bounded reports read only the months
@@ -63,6 +65,28 @@ def point_table(spark: SparkSession, name: str, path: str, partitioned: bool) ->
         spark.catalog.recoverPartitions(name)
 
 
+def current_version(spark: SparkSession, base_path: str) -> tuple[int, str] | None:
+    """Number and folder of the newest committed version under ``base_path``."""
+    try:
+        versions = spark.read.schema("number long, path string").parquet(_versions_path(base_path))
+    except AnalysisException:
+        return None
+    return versions.agg(F.max("number"), F.max_by("path", "number")).first()
+
+
+def _versions_path(base_path: str) -> str:
+    return f"{base_path.rstrip('/')}_versions"
+
+
+def open_table(spark: SparkSession, name: str, base_path: str, partitioned: bool) -> DataFrame:
+    """Table ``name`` at its newest committed version, also in a session that never wrote it."""
+    current = current_version(spark, base_path)
+    if current is None:
+        raise FileNotFoundError(f"no version of {name} has been written under {base_path}")
+    point_table(spark, name, current[1], partitioned)
+    return spark.table(_quote(name))
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -78,7 +102,11 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
-    point_table(df.sparkSession, name, version, bool(partition_by))
+    spark = df.sparkSession
+    last = current_version(spark, base_path)
+    record = spark.createDataFrame([(last[0] + 1 if last else 1, version)], "number long, path string")
+    record.coalesce(1).write.mode("append").parquet(_versions_path(base_path))
+    point_table(spark, name, version, bool(partition_by))
     return version
 
 

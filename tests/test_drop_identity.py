@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.parsing import strict_timestamp
 from shoplens.plans import loads, rankings
+from shoplens.schemas import SHOPS
 from shoplens.sources.topic import payment_messages
 
 
@@ -48,3 +49,16 @@ def test_goods_with_ties(spark, scratch):
     assert ids(rankings.top_goods_price_order) == [1, 2, 4, 5, 6]
     prices = [r.price for r in rankings.top_goods_price_order(spark, scratch).collect()]
     assert prices == [9, 9, 5, 4, 4]
+
+
+def test_shop_drops_add_up_and_are_found_by_later_sessions(spark, scratch):
+    shops = [(i, "old", "1", 1, 1, 1, 1, "a", "b", "c") for i in (1, 2, 3)]
+    spark.createDataFrame(shops, SHOPS).write.parquet(f"{scratch}/shop_info.parquet")
+    drop = lambda line: spark.createDataFrame([(0, line)], "line_id long, line string")
+    drop("1,first,1,1,1,1,1,a,b,c").write.parquet(f"{scratch}/shop_file.parquet")
+    loads.upsert_shop_file(spark, scratch)
+    loads.merge_shop_drop(spark, drop("2,second,1,1,1,1,1,a,b,c"))
+    # A new session's catalog doesn't know the table.
+    spark.sql("DROP TABLE shoplens.shops")
+    found = loads.open_warehouse_table(spark, "shops").collect()
+    assert {r.shop_id: r.city_name for r in found} == {1: "first", 2: "second", 3: "old"}
