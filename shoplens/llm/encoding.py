@@ -26,7 +26,8 @@ LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 # A word ends where a comma or full stop follows its letters, and at white space.
 PARTS = re.compile(f" ?[{LETTERS}]+(?=[,.])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 CACHED_WORDS = 200_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+AT_ONCE = 4096
 
 
 class TextEncoder:
@@ -45,10 +46,11 @@ class TextEncoder:
         self._older: dict[str, bytes] = {}
 
     def _made(self, strings: list[str]) -> list[bytes]:
-        """Each string's ids as little-endian 32-bit integers."""
+        """Each string's ids as little-endian 32-bit integers; the tokenizer's large results are held for few at once."""
         return [
             np.array(made.ids, "<u4").tobytes()
-            for made in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            for i in range(0, len(strings), AT_ONCE)
+            for made in self.tokenizer.encode_batch_fast(strings[i : i + AT_ONCE], add_special_tokens=False)
         ]
 
     def _words(self, words: list[str]) -> list[bytes]:
