@@ -1,14 +1,20 @@
-"""Quality rules judged per document and per host.
+"""Quality rules judged per document, stricter where the host's record is bad.
 
-A document fails by itself when it is too short or repeats itself.  Hosts are
-judged by how many of their documents fail each rule.  Small hosts say little,
-so their rates are drawn towards the mean of all hosts by a beta prior whose
-strength is fitted to how much the hosts' rates differ.  A host whose rate stays
-above a rule's limit is rejected with all its documents.
+A document fails when it is too short or repeats itself, and when it breaks a
+rule on junk symbols or repeated lines.  How strictly these two are applied
+depends on how many documents of the host break them: their limits fall from the
+full value at a host without any such document to half of it at one with nothing
+else.  So junk goes wherever it is, and clean documents of a bad host stay.
+
+Small hosts say little, so their rates are drawn towards the mean of all hosts by
+a beta prior whose strength is fitted to how much the hosts' rates differ.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +73,25 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def rules() -> dict[str, Column]:
-    """What counts against a document's host."""
+def rules(strictness: Column | None = None) -> dict[str, Column]:
+    """The rules a host has a record of; true where a document breaks one.
+
+    ``strictness`` is a struct with a number from 0 to 1 for each rule, by which
+    its limit falls, to half at 1.  Without it the full limits hold.
+    """
+    share = lambda rule: F.lit(1.0) if strictness is None else 1 - strictness[rule] / 2
     return {
-        "fails": base_failed(),
-        "symbols": 10 * F.col("n_symbols") > F.col("word_chars"),
-        "lines": F.col("n_dup_lines") * 3 > F.col("n_words"),
+        "symbols": 10 * F.col("n_symbols") > F.col("word_chars") * share("symbols"),
+        "lines": F.col("n_dup_lines") * 3 > F.col("n_words") * share("lines"),
     }
 
 
-def host_verdicts(docs: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
-    """One row per host: its documents, each rule's shrunk failure rate, and ``host_ok``.
+def host_rates(docs: DataFrame, host: str) -> DataFrame:
+    """One row per host: its documents, and for each rule the shrunk rate of those that break it.
 
     The prior's mean and strength come from all hosts by the method of moments,
-    each host weighing as many documents as it has.  A host is rejected when a
-    shrunk rate exceeds ``limit``.  Documents without a host form one host, null.
+    each host weighing as many documents as it has.  Documents without a host
+    form one host, null.
     """
     names = list(rules())
     hosts = docs.groupBy(F.col(host).alias("host")).agg(
@@ -106,21 +116,18 @@ def host_verdicts(docs: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
         strength = F.greatest(m * (1 - m) / extra - 1, F.lit(1.0))
         return (F.col(rule) + m * strength) / (n + strength)
 
-    rates = {f"{r}_rate": shrunk(r) for r in names}
-    return with_prior.select("host", "n_docs", *[c.alias(k) for k, c in rates.items()]).withColumn(
-        "host_ok", F.greatest(*rates) <= limit
-    )
+    return with_prior.select("host", "n_docs", *[shrunk(r).alias(r) for r in names])
 
 
-def judged(docs: DataFrame, host: str, limit: float = 0.5) -> DataFrame:
-    """Measured ``docs`` with ``base_failed`` and ``kept``: neither the document nor its host fails.
+def judged(docs: DataFrame, host: str) -> DataFrame:
+    """Measured ``docs`` with ``base_failed`` and ``kept``: the document passes the base rule and its host's limits.
 
     ``docs`` comes from ``measured`` and is read twice, so pass a stored table.
     """
-    # Stored, their size is known: Spark sends few verdicts to the documents instead of shuffling these.
-    verdict = stored(host_verdicts(docs, host, limit), run_path(docs.sparkSession, "host_verdicts"))
-    verdict = verdict.select(F.struct("host", "host_ok").alias("_verdict"))
+    # Stored, their size is known: Spark sends few rates to the documents instead of shuffling these.
+    rates = stored(host_rates(docs, host), run_path(docs.sparkSession, "host_rates")).select(F.struct("*").alias("_rates"))
     kept = [c for c in docs.columns if c not in ("base_failed", "kept")]
-    return docs.join(verdict, docs[host].eqNullSafe(F.col("_verdict.host")), "left").select(
-        *kept, base_failed().alias("base_failed"), (~base_failed() & F.col("_verdict.host_ok")).alias("kept")
+    broken = reduce(or_, rules(F.col("_rates")).values())
+    return docs.join(rates, docs[host].eqNullSafe(F.col("_rates.host")), "left").select(
+        *kept, base_failed().alias("base_failed"), (~base_failed() & ~broken).alias("kept")
     )

@@ -106,7 +106,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules themselves or with their source."""
+    """Drop documents that fail the quality rules, which are stricter for sources with a bad record."""
     judged = host_rules.judged(stored(host_rules.measured(docs), run_path(spark, "keep_good")), "source")
     return judged.where("kept").select(docs.columns)
 

@@ -110,6 +110,19 @@ def test_quality_measures(spark, folder):
         assert not (row.kept and row.base_failed)
 
 
+def test_junk_goes_from_any_source_and_clean_documents_stay(spark):
+    # All texts are made up for the test, the junk symbols too.
+    clean = " ".join(WORDS)
+    text = lambda symbols: clean + " " + "#" * symbols
+    junk, some = text(60), text(12)
+    rows = [("good", clean)] * 40 + [("good", junk), ("good", some)] + [("bad", junk)] * 40 + [("bad", clean), ("bad", some)]
+    rows = [(i, *r) for i, r in enumerate([*rows, (None, junk), (None, clean)])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = {(r.source, r.text) for r in jobs.keep_good(spark, docs, "").collect()}
+    # A few symbols are too many only where most documents are full of them.
+    assert kept == {("good", clean), ("good", some), ("bad", clean), (None, clean)}
+
+
 def test_repeated_batches_change_no_totals(spark, scratch):
     rows = lambda *r: spark.createDataFrame(list(r), "source string, lang string, tokenizer string, tokens long")
     store = token_counts.TokenTotals(spark, f"{scratch}/totals")
