@@ -31,7 +31,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.col("text")
     sized = _documents(spark, data_dir).select("doc_id", "source", word_count(text).alias("size"), mixing.quality_weight(text).alias("weight"))
     sized = stored(sized, run_path(spark, "source_mixture"))
-    mix = mixing.mixed(sized, mixing.mixture_plan(sized), F.col("weight"))
+    mix = mixing.mixed(sized, mixing.mixture_plan(sized), F.col("size"), F.col("weight"))
     return mix.select(
         "doc_id", "size", "mixture.source_size", "mixture.target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
@@ -125,10 +125,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as the mixture of their sources asks for."""
-    weight = mixing.quality_weight(F.col("text"))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight"))
+    size, weight = word_count(F.col("text")), mixing.quality_weight(F.col("text"))
+    sized = docs.select("doc_id", "source", size.alias("size"), weight.alias("weight"))
     plan = mixing.mixture_plan(stored(sized, run_path(spark, "mix_sources")))
-    mix = mixing.mixed(docs, plan, weight).where("copies > 0")
+    mix = mixing.mixed(docs, plan, size, weight).where("copies > 0")
     return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 

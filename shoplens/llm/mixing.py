@@ -6,11 +6,14 @@ exponential random keys divided by their quality weights (Efraimidis and
 Spirakis), so better documents come earlier.  The keys derive from the
 documents' ids, so reruns agree.
 
+A document that doesn't fit what is missing is passed over, and the search goes on
+among the later ones that are no larger than the gap, until none fits.
+
 A source's documents are never sorted in one task.  Words are first added up in
 ranges of the key; only the one range in which a source's target is reached is
-looked at document by document.  The last gap goes to the one document left whose
-size comes nearest to it.  What remains is one row per source with the last key
-taken and that document's key, and applying it moves no text.
+looked at document by document.  What remains is one row per source with the
+spans of keys taken and the largest size taken in each, and applying it moves no
+text.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from shoplens.llm.words import symbol_count
 
 KEY_RANGES = 4096
 _STEPS = 2.0**53
+SPANS = "array<struct<above: double, below: double, most: bigint>>"
+#: Sources that miss words and have documents left to look at.
+OPEN = "gap > 0 AND above < double('infinity')"
 
 
 def quality_weight(text: Column) -> Column:
@@ -74,75 +80,77 @@ def mixture_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: f
     ``docs`` has ``doc_id``, ``source``, ``size`` (words) and ``weight`` (quality;
     relative, about 1).  It is read several times, so pass a stored table.
     Columns: ``source``, ``source_size``, ``target``, ``passes`` (whole copies of
-    every document), ``last_key`` (documents with a key up to it are taken once
-    more; null when none is), ``gap`` (words then missing to the target) and
-    ``gap_key`` (the document taken for the gap; null when the sum is nearer without).
+    every document), ``gap`` (words missing to the target in the end, less than any
+    document left has) and ``spans``: documents with a key between ``above`` and
+    ``below``, both excluded, and of ``most`` words at most are taken once more.
     """
     folder = run_path(docs.sparkSession, "mixture_plan")
     keyed = docs.select("source", "size", sampling_key(F.col("doc_id"), F.col("weight"), seed).alias("key"))
     # Keys are spread over (0, 1) without changing their order, then cut into equal ranges.
     keyed = keyed.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES))
-    sums = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    sizes = sums.groupBy("source").agg(F.sum("range_size").alias("source_size"))
-    targets = (
+    sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    plan = (
         source_targets(sizes, weights, limit)
+        .withColumnRenamed("source", "name")
         .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-        .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+        .withColumn("gap", F.col("target") - F.col("passes") * F.col("source_size"))
+        .withColumn("above", F.lit(-1.0))
+        .withColumn("spans", F.array().cast(SPANS))
     )
-    named = targets.withColumnRenamed("source", "name")
-    before = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
-    reached = (
-        sums.withColumn("before", before)
-        .join(named, F.col("source").eqNullSafe(F.col("name")))
-        .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("range_size")))
-        .select("name", F.col("range").alias("last_range"), "before", "rest")
+    plan, rounds = stored(plan, f"{folder}/0"), 0
+    while not plan.where(OPEN).isEmpty():
+        rounds += 1
+        plan = stored(_next_span(keyed, plan), f"{folder}/{rounds}")
+    return plan.select(F.col("name").alias("source"), "source_size", "target", "passes", "gap", "spans")
+
+
+def _next_span(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with one more span per source: up to the first document that no longer fits, or to the end."""
+    bounds = plan.where(OPEN).select("name", "gap", "above")
+    fitting = keyed.join(F.broadcast(bounds), F.col("source").eqNullSafe(F.col("name")) & (F.col("key") > F.col("above")) & (F.col("size") <= F.col("gap")))
+    by_range = Window.partitionBy("name").orderBy("range")
+    sums = fitting.groupBy("name", "gap", "range").agg(F.sum("size").alias("range_size"))
+    sums = sums.withColumn("after", F.sum("range_size").over(by_range)).withColumn("before", F.col("after") - F.col("range_size"))
+    # The range in which the gap is exceeded, if there is one; otherwise all that fit are taken.
+    reached = sums.groupBy(F.col("name").alias("reached_name")).agg(
+        F.min(F.when(F.col("after") > F.col("gap"), F.struct("range", "before"))).alias("last"), F.max("after").alias("all")
     )
-    in_range = Window.partitionBy("name").orderBy("key")
-    last = (
-        keyed.join(reached, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("last_range")))
-        .groupBy("name", "before", "rest", "key")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("after", F.col("before") + F.sum("size").over(in_range))
-        .withColumn("fits", F.col("after") <= F.col("rest"))
-        .groupBy("name", "before", "rest")
-        .agg(
-            F.max(F.when(F.col("fits"), F.col("key"))).alias("taken_key"),
-            F.max(F.when(F.col("fits"), F.col("after"))).alias("taken"),
-            F.min("key").alias("first_key"),
-        )
-        .select(
-            F.col("name").alias("last_name"),
-            # Nothing of this range fits: all keys of the ranges before it are smaller.
-            F.coalesce("taken_key", F.col("first_key") * (1 - 1e-12)).alias("last_key"),
-            (F.col("rest") - F.coalesce("taken", "before")).alias("gap"),
-        )
+    same = F.col("name").eqNullSafe(F.col("reached_name"))
+    by_key = Window.partitionBy("name").orderBy("key")
+    ends = (
+        fitting.join(F.broadcast(reached), same & (F.col("range") == F.col("last.range")))
+        .groupBy("name", "gap", "last.before", "key")
+        .agg(F.sum("size").alias("key_size"))
+        .withColumn("after", F.col("before") + F.sum("key_size").over(by_key))
+        .where(F.col("after") > F.col("gap"))
+        .groupBy(F.col("name").alias("end_name"))
+        .agg(F.min(F.struct("key", (F.col("after") - F.col("key_size")).alias("taken"))).alias("end"))
     )
-    plan = named.join(last, F.col("name").eqNullSafe(F.col("last_name")), "left").drop("last_name", "rest")
-    plan = stored(plan, f"{folder}/without_gaps")
-    miss = F.abs(F.col("size") - F.col("gap"))
-    left = keyed.join(plan, F.col("source").eqNullSafe(F.col("name")) & (F.col("key") > F.col("last_key")))
-    left = left.select("name", "key", miss.alias("miss")).where(miss < F.col("gap"))
-    nearest = stored(left.groupBy("name").agg(F.min("miss").alias("least")), f"{folder}/nearest")
-    nearest = nearest.withColumnRenamed("name", "gap_name")
-    same = F.col("name").eqNullSafe(F.col("gap_name"))
-    chosen = left.join(nearest, same & (F.col("miss") == F.col("least"))).groupBy("gap_name").agg(F.min("key").alias("gap_key"))
-    plan = plan.join(chosen, same, "left").select(
-        F.col("name").alias("source"), "source_size", "target", "passes", "last_key", "gap", "gap_key"
+    below = F.coalesce("end.key", F.lit(float("inf")))
+    span = F.struct("above", below.alias("below"), F.floor("gap").alias("most"))
+    found = plan.join(reached, same, "left").join(ends, F.col("name").eqNullSafe(F.col("end_name")), "left")
+    taken = F.coalesce("end.taken", "all", F.lit(0))
+    return found.select(
+        "name", "source_size", "target", "passes",
+        (F.col("gap") - taken).alias("gap"),
+        F.when(F.expr(OPEN), below).otherwise(F.col("above")).alias("above"),
+        F.when(F.expr(OPEN), F.concat("spans", F.array(span)).cast(SPANS)).otherwise(F.col("spans")).alias("spans"),
     )
-    return stored(plan, f"{folder}/plan")
 
 
-def mixed(docs: DataFrame, plan: DataFrame, weight: Column, seed: int = 17) -> DataFrame:
+def mixed(docs: DataFrame, plan: DataFrame, size: Column, weight: Column, seed: int = 17) -> DataFrame:
     """``docs`` with ``copies``, the times the mix takes each document, and its source's plan.
 
-    ``docs`` has ``doc_id`` and ``source``; ``weight`` and ``seed`` are those of the
-    plan.  The plan's columns come as one struct, ``mixture``, so no column of
+    ``docs`` has ``doc_id`` and ``source``; ``size``, ``weight`` and ``seed`` are those
+    of the plan.  The plan's columns come as one struct, ``mixture``, so no column of
     ``docs`` clashes with them.  Repeated rows with one id are taken alike.
     """
     plan = plan.select(F.struct("*").alias("mixture"))
-    key = sampling_key(docs["doc_id"], weight, seed)
-    once_more = (key <= F.col("mixture.last_key")) | key.eqNullSafe(F.col("mixture.gap_key"))
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("mixture.source")), "left").withColumn(
-        "copies",
-        (F.col("mixture.passes") + F.coalesce(once_more, F.lit(False)).cast("long")),
+    kept = [c for c in docs.columns if c not in ("mixture", "copies")]
+    # Made before the join, key and size are computed once and not for every span.
+    docs = docs.select(*kept, F.struct(sampling_key(F.col("doc_id"), weight, seed).alias("key"), size.alias("size")).alias("_place"))
+    key, words = F.col("_place.key"), F.col("_place.size")
+    once_more = F.exists("mixture.spans", lambda s: (key > s["above"]) & (key < s["below"]) & (words <= s["most"]))
+    return docs.join(plan, docs["source"].eqNullSafe(F.col("mixture.source")), "left").select(
+        *kept, "mixture", (F.col("mixture.passes") + F.coalesce(once_more, F.lit(False)).cast("long")).alias("copies")
     )

@@ -99,6 +99,20 @@ def test_mixture_and_shards_keep_their_laws(spark, folder):
     assert len(shards) == len(folder[1]) and all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_mixture_passes_over_documents_that_do_not_fit(spark, scratch):
+    lengths = [10 + i % 40 for i in range(60)] + [2000, 3000, 4000]
+    rows = [(100 * s + i, "w " * n, f"s{s}") for s in range(9) for i, n in enumerate(lengths)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    sources = {}
+    for r in jobs.source_mixture(spark, scratch).collect():
+        sources.setdefault((r.source, r.target), []).append((r.taken // r["size"], r["size"]))
+    assert len(sources) == 9
+    for (_, target), docs in sources.items():
+        missing = target - sum(copies * size for copies, size in docs)
+        left = [size for copies, size in docs if copies == min(docs)[0]]
+        assert 0 <= missing < min(left)
+
+
 def test_quality_measures(spark, folder):
     for row in by_id(jobs.document_quality(spark, folder[0])):
         words = re.findall(r"[^\x20\x09-\x0D]+", folder[1][row.doc_id])
