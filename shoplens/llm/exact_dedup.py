@@ -127,23 +127,28 @@ def text_digest(text: Column) -> Column:
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
-    """One row per text that occurs more than once: ``text_sha256``, ``keep_id``, ``group_size``.
+    """One row per text that occurs more than once: ``text_sha256``, ``keep_id``, ``keep_row``, ``group_size``.
 
-    ``docs`` has ``doc_id`` and ``text``.  Texts are compared byte by byte as
-    grouping keys; the digest only names them.  The largest id stays.
+    ``docs`` has ``doc_id``, ``text`` and the row number ``_row``.  Texts are
+    compared byte by byte as grouping keys; the digest only names them.  The
+    largest id stays, and one row of those that share it or all lack one.
     """
-    texts = possible_copies(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    groups = texts.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    groups = groups.where("group_size > 1").select(text_digest(F.col("text")).alias("text_sha256"), "keep_id", "group_size")
+    texts = possible_copies(docs.select("doc_id", "_row", F.coalesce("text", F.lit("")).alias("text")))
+    groups = texts.groupBy("text").agg(
+        F.max("doc_id").alias("keep_id"),
+        F.coalesce(F.max_by("_row", "doc_id"), F.max("_row")).alias("keep_row"),
+        F.count("*").alias("group_size"),
+    )
+    groups = groups.where("group_size > 1").select(text_digest(F.col("text")).alias("text_sha256"), "keep_id", "keep_row", "group_size")
     return stored(groups, run_path(docs.sparkSession, "copy_groups"))
 
 
 def with_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` with a struct ``copies``: ``text_sha256``, ``keep_id``, ``group_size``, ``kept``.
 
-    A null text counts as empty.  Rows that repeat both id and text are copies of
-    each other and share the id that stays, so all of them are marked as kept.
-    A row without an id stays only if no copy has one.
+    ``docs`` has the row numbers that ``groups`` was made with.  A null text counts
+    as empty.  One row of each group is marked as kept, also where rows repeat both
+    id and text.  A row without an id stays only if no copy has one.
     """
     kept = [c for c in docs.columns if c != "copies"]
     # Made before the join, the digest takes the text's place there when the text isn't asked for.
@@ -157,6 +162,6 @@ def with_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
             digest.alias("text_sha256"),
             keep.alias("keep_id"),
             F.coalesce("_group.group_size", F.lit(1)).alias("group_size"),
-            docs["doc_id"].eqNullSafe(keep).alias("kept"),
+            (docs["_row"] == F.coalesce("_group.keep_row", docs["_row"])).alias("kept"),
         ).alias("copies"),
     )

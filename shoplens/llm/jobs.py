@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_counts, token_files, web_archive
-from shoplens.llm.storage import run_path, stored
+from shoplens.llm.storage import numbered, run_path, stored
 from shoplens.llm.words import word_count
 
 
@@ -54,7 +54,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
+    docs = numbered(_documents(spark, data_dir).select("doc_id", "text"), run_path(spark, "exact_copies"))
     return exact_dedup.with_copies(docs, exact_dedup.copy_groups(docs)).select(
         "doc_id", "copies.keep_id", "copies.group_size", "copies.kept", "copies.text_sha256"
     )
@@ -113,14 +113,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of exact copies."""
-    return exact_dedup.with_copies(docs, exact_dedup.copy_groups(docs)).where("copies.kept").select(docs.columns)
+    rows = numbered(docs, run_path(spark, "keep_one_copy"))
+    return exact_dedup.with_copies(rows, exact_dedup.copy_groups(rows)).where("copies.kept").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of similar ones."""
-    similar = similar_texts.similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    similar = stored(similar, run_path(spark, "similar_dropped"))
-    return docs.join(similar, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of similar ones.
+
+    Rows are compared and dropped by their numbers, as ids can be missing or repeated.
+    """
+    folder = run_path(spark, "keep_one_of_similar")
+    rows = numbered(docs, f"{folder}/rows")
+    similar = similar_texts.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    linked = stored(similar.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"), "component_id"), f"{folder}/linked")
+    first = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    members = stored(linked.unionByName(first).join(rows.select("_row", "doc_id"), "_row"), f"{folder}/members")
+    stay = members.groupBy("component_id").agg(F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_row"))
+    dropped = stored(members.select("_row").join(stay.select("_row"), "_row", "left_anti"), f"{folder}/dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

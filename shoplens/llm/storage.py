@@ -12,6 +12,7 @@ import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.session import new_run_path
 
@@ -25,6 +26,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored with a unique number per row, ``_row``, which tells even equal rows apart."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), path)
+
+
 def run_path(spark: SparkSession, job: str) -> str:
     """A fresh shared folder for one run of ``job``."""
     return new_run_path(spark, f"llm/{job}")

@@ -71,6 +71,16 @@ def test_exact_copies(spark, folder):
         assert row.text_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_one_copy_stays_of_rows_with_repeated_or_missing_ids(spark):
+    text, near, other = " ".join(WORDS), " ".join([*WORDS[:-1], "new"]), LONG
+    rows = [(1, text), (1, text), (None, text), (None, "x"), (None, "x"), (None, near), (7, near + " more"), (7, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = jobs.keep_one_copy(spark, docs, "")
+    assert Counter(map(tuple, once.collect())) == Counter({rows[0], rows[3], *rows[5:]})
+    for given in (docs.where("text <> 'x'"), once.where("text <> 'x'")):
+        assert Counter(map(tuple, jobs.keep_one_of_similar(spark, given, "").collect())) == Counter({rows[0], rows[7]})
+
+
 @pytest.mark.parametrize("part", [similar_texts.PART_MEMBERS, 50])
 def test_similar_documents(spark, folder, part, monkeypatch):
     monkeypatch.setattr(similar_texts, "PART_MEMBERS", part)
