@@ -37,20 +37,21 @@ def queued(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, ends = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                ids, bounds = encoder(tokenizer_path).encode(rows.column("text"))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                bounds = bounds + np.arange(len(rows) + 1)
-                begins = []
-                for source, n in zip(rows.column("source").to_pylist(), np.diff(bounds).tolist()):
-                    begins.append(ends.get(source, 0))
-                    ends[source] = begins[-1] + n
-                data = ids.astype("<u2") if ids.max(initial=0) < 1 << 16 else ids
-                size = data.itemsize
-                data = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds * size), pa.py_buffer(data.tobytes())])
-                columns = [rows.column("doc_id"), rows.column("source"), pa.array([part] * len(rows), pa.int32()), pa.array(begins, pa.int64()), pa.array(np.diff(bounds)), data.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "part", "begin", "doc_tokens", "ids"])
+        with encoder(tokenizer_path) as words:
+            for batch in batches:
+                for rows in slices(batch, "text"):
+                    ids, bounds = words.encode(rows.column("text"))
+                    ids = np.insert(ids, bounds[1:], end_id)
+                    bounds = bounds + np.arange(len(rows) + 1)
+                    begins = []
+                    for source, n in zip(rows.column("source").to_pylist(), np.diff(bounds).tolist()):
+                        begins.append(ends.get(source, 0))
+                        ends[source] = begins[-1] + n
+                    data = ids.astype("<u2") if ids.max(initial=0) < 1 << 16 else ids
+                    size = data.itemsize
+                    data = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds * size), pa.py_buffer(data)])
+                    columns = [rows.column("doc_id"), rows.column("source"), pa.array([part] * len(rows), pa.int32()), pa.array(begins, pa.int64()), pa.array(np.diff(bounds)), data.cast(pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "part", "begin", "doc_tokens", "ids"])
 
     return stored(docs.select(F.col("doc_id").cast("long"), "source", "text").mapInArrow(encode, QUEUED), path)
 

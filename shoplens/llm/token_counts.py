@@ -27,10 +27,11 @@ def counted(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
     """Tokens per document: ``doc_id``, ``source``, ``lang``, ``tokenizer``, ``tokens``; null texts have none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                sizes = np.diff(encoder(tokenizer_path).encode(rows.column("text"))[1])
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(sizes)], ["doc_id", "source", "lang", "tokens"])
+        with encoder(tokenizer_path) as words:
+            for batch in batches:
+                for rows in slices(batch, "text"):
+                    sizes = np.diff(words.encode(rows.column("text"))[1])
+                    yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(sizes)], ["doc_id", "source", "lang", "tokens"])
 
     made = docs.select(F.col("doc_id").cast("long"), "source", "lang", "text").mapInArrow(count, "doc_id long, source string, lang string, tokens long")
     return made.withColumn("tokenizer", F.lit(version))

@@ -165,13 +165,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     folder = folder or run_path(spark, "token_files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, encode = None, encoder(tokenizer_path).encode
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                ids, bounds = encode(rows.column("text"))
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                out = out or TokenFileWriter(new_file(f"{folder}/files", "tokens", ".pfor"))
-                out.write(rows.column("doc_id"), ids, bounds[:-1] + np.arange(len(rows)))
+        out = None
+        with encoder(tokenizer_path) as words:
+            for batch in batches:
+                for rows in slices(batch, "text"):
+                    ids, bounds = words.encode(rows.column("text"))
+                    ids = np.insert(ids, bounds[1:], end_id)
+                    out = out or TokenFileWriter(new_file(f"{folder}/files", "tokens", ".pfor"))
+                    out.write(rows.column("doc_id"), ids, bounds[:-1] + np.arange(len(rows)))
         if out:
             out.close()
             number = pa.array([TaskContext.get().partitionId()], pa.int32())
