@@ -102,19 +102,34 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_texts.similar_groups(_documents(spark, data_dir))
 
 
-# The stages of the corpus pipeline take (spark, docs, data_dir).
+# The stages of the corpus pipeline take (spark, docs, data_dir).  Docs have
+# doc_id, source and text; every other column passes through all stages but the
+# last unchanged, whatever its name.  Missing texts count as empty, rows may be
+# repeated, ids and sources missing, and an empty table gives an empty one.
+
+READ = ("doc_id", "source", "text")
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads named by their place, so that none gets in a stage's way."""
+    return docs.toDF(*[c if c in READ else f"own {i}" for i, c in enumerate(docs.columns)])
+
+
+def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return rows.select(*[F.col(c if c in READ else f"own {i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, which are stricter for sources with a bad record."""
-    judged = host_rules.judged(stored(host_rules.measured(docs), run_path(spark, "keep_good")), "source")
-    return judged.where("kept").select(docs.columns)
+    rows = stored(host_rules.measured(_set_apart(docs)), run_path(spark, "keep_good"))
+    return _as_given(host_rules.judged(rows, "source").where("kept"), docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of exact copies."""
-    rows = numbered(docs, run_path(spark, "keep_one_copy"))
-    return exact_dedup.with_copies(rows, exact_dedup.copy_groups(rows)).where("copies.kept").select(docs.columns)
+    """Keep one document of every group of exact copies, also of those without text."""
+    rows = numbered(_set_apart(docs), run_path(spark, "keep_one_copy"))
+    return _as_given(exact_dedup.with_copies(rows, exact_dedup.copy_groups(rows)).where("copies.kept"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -123,23 +138,24 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are compared and dropped by their numbers, as ids can be missing or repeated.
     """
     folder = run_path(spark, "keep_one_of_similar")
-    rows = numbered(docs, f"{folder}/rows")
+    rows = numbered(_set_apart(docs), f"{folder}/rows")
     similar = similar_texts.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
     linked = stored(similar.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"), "component_id"), f"{folder}/linked")
     first = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()
     members = stored(linked.unionByName(first).join(rows.select("_row", "doc_id"), "_row"), f"{folder}/members")
     stay = members.groupBy("component_id").agg(F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_row"))
     dropped = stored(members.select("_row").join(stay.select("_row"), "_row", "left_anti"), f"{folder}/dropped")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    return _as_given(rows.join(dropped, "_row", "left_anti"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as the mixture of their sources asks for."""
+    rows = _set_apart(docs)
     size, weight = word_count(F.col("text")), mixing.quality_weight(F.col("text"))
-    sized = docs.select("doc_id", "source", size.alias("size"), weight.alias("weight"))
+    sized = rows.select("doc_id", "source", size.alias("size"), weight.alias("weight"))
     plan = mixing.mixture_plan(stored(sized, run_path(spark, "mix_sources")))
-    mix = mixing.mixed(docs, plan, size, weight).where("copies > 0")
-    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mix = mixing.mixed(rows, plan, size, weight).where("copies > 0")
+    return _as_given(mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

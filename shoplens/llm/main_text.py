@@ -124,9 +124,12 @@ def labelled_pages(pages: DataFrame, count: int = SAMPLE_PAGES) -> list[tuple[st
     """Pages with known main text, from at most ``count`` real ones of at most 50,000 characters.
 
     Texts of real pages, paragraphs and all others, are laid out anew, four
-    layouts for each.  Which pages are drawn depends on their ids alone.
+    layouts for each.  Which pages are drawn depends on their ids alone: the
+    smallest hashes are found first, so only the drawn pages leave their tasks.
     """
-    drawn = pages.where(F.length("html") <= SAMPLE_CHARS).orderBy(F.xxhash64("page_id"), "page_id").limit(count)
+    short = pages.where(F.length("html") <= SAMPLE_CHARS).select(F.xxhash64("page_id").alias("hash"), "html")
+    last = short.select("hash").orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
+    drawn = short.where(F.col("hash") <= F.lit(last)).orderBy("hash").limit(count)
     texts = [[b.text for b in page_blocks(row.html) if "p" in b.tags] for row in drawn.select("html").collect()]
     texts = [t for t in texts if t] or [["A first line of text.", "It goes on here, with more words.", "And it ends."]]
     made = []

@@ -23,6 +23,11 @@ HIDDEN = set(
     "script style template noscript head title textarea select button svg math iframe "
     "object canvas audio video datalist".split()
 )
+# Pages leave out the end tags of some hidden parts.  A head or a list of options
+# ends at any tag but these, a button at the tags below.
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
+OPTION_TAGS = set("option optgroup hr script template".split())
+BUTTON_ENDS = set("article aside button footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split())
 SPACE = re.compile(r"\s+")
 
 
@@ -57,6 +62,7 @@ class _Blocks(HTMLParser):
             self._end_block()
         if tag == "a":
             self._links += 1
+        self._end_unclosed(tag)
         if tag in VOID:
             return
         if tag == "p" and self._open[-1][0] in ("p", *INLINE):
@@ -76,6 +82,14 @@ class _Blocks(HTMLParser):
             tags = tags | {tag}
         self._open.append((tag, tags, words))
 
+    def _end_unclosed(self, tag: str) -> None:
+        """End a head, list of options or button that ``tag`` can't stand in."""
+        for i in range(len(self._open) - 1, 0, -1):
+            ends = {"head": tag not in HEAD_TAGS, "button": tag in BUTTON_ENDS}
+            ends |= dict.fromkeys(("select", "datalist"), tag not in OPTION_TAGS)
+            if ends.get(self._open[i][0]):
+                self._close(i)
+
     def handle_endtag(self, tag) -> None:
         if tag not in INLINE:
             self._end_block()
@@ -91,6 +105,8 @@ class _Blocks(HTMLParser):
         del self._open[depth:]
 
     def handle_data(self, data) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._close(len(self._open) - 1)
         if not self._hidden:
             self._text.append(data)
             if self._links:

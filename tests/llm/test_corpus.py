@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplens.llm import jobs, main_text, similar_texts, token_counts, web_archive
 from shoplens.llm.page_blocks import page_blocks
 
@@ -167,6 +168,34 @@ def test_archives_give_back_payloads(spark):
     assert bytes(found[3].payload).decode() == "<p>é</p>" and found[1].payload_bytes == 9 and found[5].payload_bytes == 3_000_000
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>t</title><body>",
+    "<html><head><title>t</title>",
+    "<head><meta charset=utf-8><style>p {}</style><body>",
+    "<head></head><body><button>Menu",
+    "<body><select><option>one<option>two",
+])
+def test_parts_left_open_hide_no_blocks(start):
+    blocks = page_blocks(f"{start}<article><p>Hello</p><p>there</p></article>")
+    assert [b.text for b in blocks] == ["Hello", "there"]
+    assert [b.text for b in page_blocks("<head><title>t</title>Hello")] == ["Hello"]
+
+
+def test_pipeline_keeps_columns_of_any_name_and_packs_what_is_left(spark, scratch):
+    text = lambda i: " ".join(f"t{i}n{k}" for k in range(40))
+    rows = [(i, text(i // 2), "ab"[i % 2], 7, "mine", f"kept {i}", i) for i in range(20)] + [(20, None, None, 7, "mine", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_words int, copies string, kept string, _row long")
+    given = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns, name
+        assert all(r == given[r.doc_id] for r in out.collect()), name
+    for folder, table in ((f"{scratch}/full", docs), (f"{scratch}/empty", docs.limit(0))):
+        table.write.parquet(f"{folder}/documents.parquet")
+        packed = corpus_pipeline.run(spark, folder).collect()
+        assert {p.doc_id for p in packed} <= set(range(1, 20, 2)) and bool(packed) == folder.endswith("full")
+
+
 def test_main_text_on_layouts_held_out(spark):
     body = "".join(f"<p>Sentence number {i} of the text, long enough to read.</p>" for i in range(8))
     pages = [(i, f"<article><h1>Title {i}</h1>{body}</article>") for i in range(20)] + [(20, None), (21, "")]
