@@ -227,6 +227,18 @@ def daily_activity(payments: DataFrame, views: DataFrame) -> DataFrame:
     return sum_tags(tagged, "day")
 
 
+def city_traffic(payments: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
+    """(city_name, day, payments, views, spend) for known shops; a missing side is 0, an unknown spend too."""
+    tagged = tag_events(payments, views, "shop_id", day_of(F.col("ts")).alias("day"))
+    return rollup_by_shop(
+        tagged.where(F.col("shop_id").isNotNull() & F.col("day").isNotNull()),
+        shops.select("shop_id", "city_name", F.coalesce("per_pay", F.lit(0)).cast("bigint").alias("per_pay")),
+        ["city_name", "day"],
+        {**_activity_sums(), "spend": F.sum(F.col(PAYMENTS) * F.col("per_pay"))},
+        event_keys=("day",),
+    )
+
+
 def shop_daily_activity(payments: DataFrame, views: DataFrame) -> DataFrame:
     """(shop_id, day, payments, views) over all shop ids, known to the shop table or not."""
     return activity_per_shop_day(payments, views)

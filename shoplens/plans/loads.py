@@ -3,25 +3,28 @@
 Jobs that write keep their tables in the ``shoplens`` database, stored
 under the folder named by ``spark.checkpoint.dir`` (shared storage on a
 cluster), and refused lines in a quarantine folder of each run beside
-them.  Tables are written as new versions, never overwritten.  Each job
-returns the rows it wrote, read back from storage.
+them.  Payments, views and shops go to the lasting warehouse
+(``shoplens.sources.warehouse``).  Each job returns the rows it wrote, read back
+from storage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.operators import ranking
-from shoplens.schemas import EVENTS, SHOP_COLUMNS
+from shoplens.operators import ranking, reports
+from shoplens.schemas import SHOP_COLUMNS
 from shoplens.session import work_path
 from shoplens.sources import tables, text_drops, warehouse
 from shoplens.sources.catalog import ensure_database, register_views
 from shoplens.sources.text_drops import Parsed
+from shoplens.sources.warehouse import Warehouse
 
 
 def _database(spark: SparkSession) -> str:
@@ -78,30 +81,22 @@ LOAD_SHOP_FILE_SQL = _SHOP_LINES_SQL + "SELECT * FROM shop_rows"
 
 def upsert_shop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the warehouse's shop table from ``shop_info`` and merge the shop drop into it."""
-    name = f"{_database(spark)}.shops"
-    warehouse.write_table(tables.shops(spark, data_dir), name, work_path(spark, "warehouse", "shops"))
+    Warehouse(spark).tables["shops"].replace(tables.shops(spark, data_dir))
     return merge_shop_drop(spark, tables.read_table(spark, data_dir, "shop_file"))
 
 
 def merge_shop_drop(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Merge a drop's lines into the warehouse's shop table by shop_id, newest line winning.
 
-    The merged table is written as a new version and the table is then
-    pointed at it, so readers never see a half-written table.  Drops add up:
-    each one starts from what the last one left.  Repeating a drop changes nothing.
+    Readers see the table before or after the merge.  Drops add up: each one
+    starts from what the last one left.  Repeating a drop changes nothing.
     """
-    parsed = text_drops.parse_shop_lines(lines)
-    _quarantine(parsed, spark, "shop_file")
-    merged = merge_shops(open_warehouse_table(spark, "shops"), parsed.rows)
-    name = f"{_database(spark)}.shops"
-    warehouse.write_table(merged, name, work_path(spark, "warehouse", "shops"))
-    return spark.table(name)
-
-
-def open_warehouse_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current ``shops``, ``payments`` or ``views`` of the warehouse, whichever session wrote it."""
-    name = f"{_database(spark)}.{table}"
-    return warehouse.open_table(spark, name, work_path(spark, "warehouse", table), table != "shops")
+    warehouse, load = Warehouse(spark), drop_id(lines, "shop_file")
+    if not warehouse.tables["shops"].has_load(load):
+        parsed = text_drops.parse_shop_lines(lines)
+        _quarantine(parsed, spark, "shop_file")
+        warehouse.tables["shops"].merge(load, lambda shops: merge_shops(shops, parsed.rows))
+    return warehouse.read("shops")
 
 
 def merge_shops(current: DataFrame, line_rows: DataFrame) -> DataFrame:
@@ -135,29 +130,27 @@ def drop_id(lines: DataFrame, drop: str) -> str:
     return f"{drop}-{hashlib.sha1(repr(tuple(map(str, state))).encode()).hexdigest()[:16]}"
 
 
-def _load_event_drop(spark: SparkSession, data_dir: str, drop: str, table: str) -> DataFrame:
-    lines = tables.read_table(spark, data_dir, drop)
-    parsed = text_drops.parse_event_lines(lines)
-    path = work_path(spark, "warehouse", table)
-    this_drop = drop_id(lines, drop)
-    if not warehouse.drop_present(spark, path, this_drop):
+def add_event_drop(spark: SparkSession, lines: DataFrame, drop: str, table: str) -> DataFrame:
+    """Add a drop's well-formed lines to the warehouse's ``payments`` or ``views``; returns them as stored.
+
+    Refused lines are set aside.  Repeating a drop adds nothing.
+    """
+    stored, load = Warehouse(spark).tables[table], drop_id(lines, drop)
+    if not stored.has_load(load):
+        parsed = text_drops.parse_event_lines(lines)
         _quarantine(parsed, spark, drop)
-        warehouse.append_drop(parsed.rows, path, this_drop)
-    schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
-    written = warehouse.read_drops(spark, path, schema)
-    return written.where(F.col(warehouse.DROP) == this_drop).select(
-        "line_id", "user_id", "shop_id", "ts", warehouse.MONTH
-    )
+        stored.append(parsed.rows, load)
+    return stored.read(load=load).select("line_id", "user_id", "shop_id", "ts", "month")
 
 
 def load_view_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the page-view drop and append it to the month-partitioned view warehouse."""
-    return _load_event_drop(spark, data_dir, "view_file", "view_drops")
+    """Parse the page-view drop and add it to the warehouse's views, which are kept in months."""
+    return add_event_drop(spark, tables.read_table(spark, data_dir, "view_file"), "view_file", "views")
 
 
 def load_payment_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the payment drop and append it to the month-partitioned payment warehouse."""
-    return _load_event_drop(spark, data_dir, "pay_file", "pay_drops")
+    """Parse the payment drop and add it to the warehouse's payments, which are kept in months."""
+    return add_event_drop(spark, tables.read_table(spark, data_dir, "pay_file"), "pay_file", "payments")
 
 
 def _event_lines_sql(table: str) -> str:
@@ -218,19 +211,16 @@ SELECT * FROM (
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the shop, payment and view warehouse tables; report each table's row count.
 
-    Payments and views are partitioned by month, NULL times in a
-    partition of their own.  Shop ids are checked to be unique first.
-    Counts are read back from the written tables.
+    Payments and views are kept in months, NULL times apart.  Shop ids are
+    checked to be unique first.  Counts are read back from the written tables.
     """
-    db = _database(spark)
-    base = work_path(spark, "warehouse")
-    names = {"shops": f"{db}.shops", "payments": f"{db}.payments", "views": f"{db}.views"}
-    shops = tables.shops(spark, data_dir)
-    warehouse.assert_unique(shops, "shop_id")
-    warehouse.write_table(shops, names["shops"], f"{base}/shops")
-    warehouse.load_fact_table(tables.payments(spark, data_dir), names["payments"], f"{base}/payments")
-    warehouse.load_fact_table(tables.page_views(spark, data_dir), names["views"], f"{base}/views")
-    return warehouse.table_row_counts(spark, names)
+    warehouse = Warehouse(spark)
+    warehouse.start(tables.shops(spark, data_dir), tables.payments(spark, data_dir), tables.page_views(spark, data_dir))
+    counts = [
+        warehouse.read(name).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name in warehouse.tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 LOAD_WAREHOUSE_SQL = """
@@ -239,6 +229,40 @@ UNION ALL SELECT 'payments', COUNT(*) FROM user_pay
 UNION ALL SELECT 'views', COUNT(*) FROM user_view
 """
 
+def nightly_warehouse_run(
+    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2021, 8, 15), last_day: dt.date = dt.date(2021, 8, 31)
+) -> DataFrame:
+    """The nightly job on a new warehouse: load the tables, merge the three drops, report the days' traffic per city."""
+    load_warehouse(spark, data_dir).collect()
+    return merge_drops_and_report(spark, data_dir, first_day, last_day)
+
+
+def merge_drops_and_report(spark: SparkSession, data_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Merge a folder's three drops into the lasting warehouse; report traffic and spend per city and day.
+
+    The report covers the given days, both included, and opens only their
+    months' files.  Repeating the drops changes nothing.
+    """
+    merge_shop_drop(spark, tables.read_table(spark, data_dir, "shop_file"))
+    load_payment_file(spark, data_dir)
+    load_view_file(spark, data_dir)
+    warehouse = Warehouse(spark)
+    payments, views = (warehouse.read(name, first_day, last_day) for name in ("payments", "views"))
+    return reports.city_traffic(payments, views, warehouse.read("shops"))
+
+
+NIGHTLY_WAREHOUSE_RUN_SQL = f"""
+WITH merged AS ({UPSERT_SHOP_FILE_SQL}),
+pays AS (SELECT shop_id, ts FROM user_pay UNION ALL SELECT shop_id, ts FROM ({LOAD_PAYMENT_FILE_SQL})),
+views AS (SELECT shop_id, ts FROM user_view UNION ALL SELECT shop_id, ts FROM ({LOAD_VIEW_FILE_SQL})),
+events AS (SELECT *, 1 AS pay FROM pays UNION ALL SELECT *, 0 FROM views)
+SELECT city_name, CAST(ts AS DATE) AS day, CAST(SUM(pay) AS BIGINT) AS payments,
+       CAST(SUM(1 - pay) AS BIGINT) AS views, CAST(SUM(pay * COALESCE(per_pay, 0)) AS BIGINT) AS spend
+FROM events JOIN merged USING (shop_id)
+WHERE ts >= DATE '2021-08-15' AND ts < DATE '2021-09-01'
+GROUP BY 1, 2
+"""
+
 # An ad hoc question over the named views: page views per city of known shops.
 AD_HOC_SQL = """
 SELECT s.city_name, COUNT(*) AS views

@@ -1,113 +1,27 @@
-"""The warehouse: Parquet tables under a base folder, named in the catalog.
-
-Every write goes to a fresh version folder (``<base>/v=<id>``) and the
-table name is then pointed at it.  Nothing is overwritten or deleted:
-readers keep the version they started with, a failed write leaves the
-table as it was, and old versions stay until an operator removes them.
-A committed version is recorded beside its table (``<base>_versions``), so
-later sessions find the current one (one loader per table at a time).
-
-Fact tables are partitioned by month (``yyyy-MM``; a NULL month gets a
-partition of its own) so that date-bounded reports read only the months
-they need.  Rows are rebalanced on the month before the write: left as
-read, every input task would write a file into every month it touches
-(tasks x months small files), while the ``REBALANCE`` hint lets adaptive
-execution gather each month into tasks of the advisory size, splitting
-a large month over several tasks and merging small ones.  Within each
-file rows are sorted by shop, which keeps the per-file min/max
-statistics of ``shop_id`` tight for single-shop reports.
-
-Raw drops are appended under ``drop`` and ``attempt`` partitions below
-the month, and a load is recorded only once its write has committed.  A
-recorded drop is not written again, so a rerun never adds a second copy,
-and readers skip attempts that were never recorded (one loader per drop
-at a time).
+"""The warehouse: shops, payments and page views that outlive the jobs that load them.
+
+Its three tables are kept by commit logs (see ``table_log``).  Loads add to the
+payments and views under a name of their own, so repeating one changes nothing.
+Payments and views are kept in months, and files are sorted by shop, so reports
+on some days or one shop open few files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-MONTH = "month"
-DROP = "drop"
-ATTEMPT = "attempt"
-
-
-def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
-
+from pyspark.sql.types import LongType, StructField, StructType
 
-def new_version_path(base_path: str) -> str:
-    return f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+from shoplens.schemas import EVENTS, SHOPS
+from shoplens.session import work_path
+from shoplens.sources.table_log import LOAD, TableLog
 
-
-def point_table(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
-    """Make table ``name`` read the Parquet data at ``path``.
-
-    An unpartitioned table switches with one catalog update.  A
-    partitioned one is re-registered and its partitions recovered; the
-    tables are external, so dropping the old name removes no files.
-    """
-    table = _quote(name)
-    if spark.catalog.tableExists(name) and not partitioned:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-        return
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-
-
-def current_version(spark: SparkSession, base_path: str) -> tuple[int, str] | None:
-    """Number and folder of the newest committed version under ``base_path``."""
-    try:
-        versions = spark.read.schema("number long, path string").parquet(_versions_path(base_path))
-    except AnalysisException:
-        return None
-    return versions.agg(F.max("number"), F.max_by("path", "number")).first()
-
-
-def _versions_path(base_path: str) -> str:
-    return f"{base_path.rstrip('/')}_versions"
-
-
-def open_table(spark: SparkSession, name: str, base_path: str, partitioned: bool) -> DataFrame:
-    """Table ``name`` at its newest committed version, also in a session that never wrote it."""
-    current = current_version(spark, base_path)
-    if current is None:
-        raise FileNotFoundError(f"no version of {name} has been written under {base_path}")
-    point_table(spark, name, current[1], partitioned)
-    return spark.table(_quote(name))
-
-
-def write_table(
-    df: DataFrame,
-    name: str,
-    base_path: str,
-    partition_by: list[str] | None = None,
-    sort_by: list[str] | None = None,
-) -> str:
-    """Write ``df`` as a new version of table ``name``; returns the version folder."""
-    if sort_by:
-        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    version = new_version_path(base_path)
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(version)
-    spark = df.sparkSession
-    last = current_version(spark, base_path)
-    record = spark.createDataFrame([(last[0] + 1 if last else 1, version)], "number long, path string")
-    record.coalesce(1).write.mode("append").parquet(_versions_path(base_path))
-    point_table(spark, name, version, bool(partition_by))
-    return version
+# Rows from a text drop keep the number of their line; it is NULL for others.
+FACTS = StructType([*EVENTS.fields, StructField("line_id", LongType())])
+TABLES = {"shops": SHOPS, "payments": FACTS, "views": FACTS}
 
 
 class DuplicateKeyError(ValueError):
@@ -125,88 +39,43 @@ def assert_unique(df: DataFrame, key: str) -> None:
         raise DuplicateKeyError(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times")
 
 
-def load_fact_table(df: DataFrame, name: str, base_path: str, ts_col: str = "ts") -> str:
-    """Write a new version of a fact table, partitioned by the month of ``ts_col``."""
-    with_month = df.withColumn(MONTH, F.date_format(F.col(ts_col), "yyyy-MM")).hint(
-        "rebalance", MONTH
-    )
-    sort_by = ["shop_id"] if "shop_id" in df.columns else []
-    return write_table(with_month, name, base_path, partition_by=[MONTH], sort_by=sort_by)
-
-
-def table_row_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
-    """(table_name, rows): the row count of each table, read back from storage."""
-    parts = [
-        spark.table(_quote(table)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(label).alias("table_name"), "rows"
-        )
-        for label, table in names.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+class Warehouse:
+    """The tables ``shops``, ``payments`` and ``views`` under one shared folder."""
 
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.path = path or work_path(spark, "warehouse")
+        self.spark = spark
+        self.tables = {name: TableLog(spark, f"{self.path}/{name}", schema) for name, schema in TABLES.items()}
 
-def _done_path(path: str) -> str:
-    return f"{path.rstrip('/')}_done"
+    def start(self, shops: DataFrame, payments: DataFrame, views: DataFrame) -> None:
+        """Make these rows the contents of the three tables, each in one step."""
+        assert_unique(shops, "shop_id")
+        self.tables["shops"].replace(shops)
+        for name, events in (("payments", payments), ("views", views)):
+            self.tables[name].replace(events.withColumn("line_id", F.lit(None).cast("long")))
 
+    def read(self, name: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        """A table's current rows, from the files of the given days alone (both included)."""
+        return self.tables[name].read(first_day, last_day).drop(LOAD, "line_id")
 
-def _committed_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """(drop, attempt) of every drop load whose write committed."""
-    try:
-        return spark.read.schema(f"{DROP} string, {ATTEMPT} string").parquet(_done_path(path))
-    except AnalysisException:
-        return spark.createDataFrame([], f"{DROP} string, {ATTEMPT} string")
+    def name_views(self, first_day: dt.date | None = None, last_day: dt.date | None = None) -> None:
+        """Name the current tables ``shops``, ``payments`` and ``views`` for SQL in this session."""
+        self.read("shops").createOrReplaceTempView("shops")
+        for name in ("payments", "views"):
+            self.read(name, first_day, last_day).createOrReplaceTempView(name)
 
 
-def read_drops(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed drops under ``path``, with the month and drop columns.
+def write_table(df: DataFrame, name: str, base_path: str) -> str:
+    """Write ``df`` to a new folder under ``base_path`` and point the catalog's table ``name`` at it.
 
-    Rows of a load that died before it was recorded are left out.  The
-    record holds one row per loaded drop, so it is broadcast, and the
-    attempt filter prunes partitions at run time.
+    An existing table switches in one step, and its earlier folder stays.
     """
-    full = StructType(
-        [f for f in schema.fields if f.name not in (MONTH, DROP, ATTEMPT)]
-        + [
-            StructField(MONTH, StringType()),
-            StructField(DROP, StringType()),
-            StructField(ATTEMPT, StringType()),
-        ]
-    )
-    stored = spark.read.schema(full).parquet(path)
-    committed = F.broadcast(_committed_attempts(spark, path))
-    return stored.join(committed, [DROP, ATTEMPT], "left_semi").drop(ATTEMPT)
-
-
-def drop_present(spark: SparkSession, path: str, drop_id: str) -> bool:
-    """Whether a load of ``drop_id`` has committed."""
-    return bool(_committed_attempts(spark, path).where(F.col(DROP) == drop_id).limit(1).collect())
-
-
-def append_drop(rows: DataFrame, path: str, drop_id: str) -> bool:
-    """Append one drop's rows under ``path``, partitioned by month, drop and attempt.
-
-    Returns False, writing nothing, when the drop has already been loaded.
-    The rows go to a fresh ``attempt`` partition, and the attempt is
-    recorded only after the write has committed, so a load that dies half
-    way leaves rows no reader sees and the next run loads the drop again.
-    """
-    spark = rows.sparkSession
-    if drop_present(spark, path, drop_id):
-        return False
-    attempt = uuid.uuid4().hex
-    (
-        rows.withColumn(DROP, F.lit(drop_id))
-        .withColumn(ATTEMPT, F.lit(attempt))
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, "shop_id")
-        .write.mode("append")
-        .partitionBy(MONTH, DROP, ATTEMPT)
-        .parquet(path)
-    )
-    spark.createDataFrame([(drop_id, attempt)], f"{DROP} string, {ATTEMPT} string").write.mode(
-        "append"
-    ).parquet(_done_path(path))
-    return True
+    spark, version = df.sparkSession, f"{base_path.rstrip('/')}/v={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    if spark.catalog.tableExists(name):
+        quoted = ".".join(f"`{part}`" for part in name.split("."))
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=version, source="parquet")
+    return version

@@ -11,6 +11,7 @@ from shoplens.functions.parsing import strict_timestamp
 from shoplens.plans import loads, rankings
 from shoplens.schemas import SHOPS
 from shoplens.sources.topic import payment_messages
+from shoplens.sources.warehouse import Warehouse
 
 
 @pytest.mark.parametrize("job, table", [(loads.load_view_file, "view_file"), (loads.load_payment_file, "pay_file")])
@@ -58,7 +59,9 @@ def test_shop_drops_add_up_and_are_found_by_later_sessions(spark, scratch):
     drop("1,first,1,1,1,1,1,a,b,c").write.parquet(f"{scratch}/shop_file.parquet")
     loads.upsert_shop_file(spark, scratch)
     loads.merge_shop_drop(spark, drop("2,second,1,1,1,1,1,a,b,c"))
-    # A new session's catalog doesn't know the table.
-    spark.sql("DROP TABLE shoplens.shops")
-    found = loads.open_warehouse_table(spark, "shops").collect()
-    assert {r.shop_id: r.city_name for r in found} == {1: "first", 2: "second", 3: "old"}
+    loads.merge_shop_drop(spark, drop("1,first,1,1,1,1,1,a,b,c"))
+    loads.merge_shop_drop(spark, drop("1,newer,1,1,1,1,1,a,b,c"))
+    # A drop that comes again doesn't bring back what a later one changed.
+    loads.merge_shop_drop(spark, drop("1,first,1,1,1,1,1,a,b,c"))
+    found = Warehouse(spark.newSession()).read("shops").collect()
+    assert {r.shop_id: r.city_name for r in found} == {1: "newer", 2: "second", 3: "old"}

@@ -6,11 +6,9 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplens.schemas import EVENTS, GOODS, SHOP_COLUMNS
+from shoplens.schemas import GOODS, SHOP_COLUMNS
 from shoplens.sources import jdbc, warehouse
-from shoplens.sources.text_drops import parse_event_lines
 from shoplens.plans.database import EMBEDDED_DRIVER
 from tests import hand_data
 from tests.conftest import DATA_ROOT
@@ -68,30 +66,6 @@ def test_jdbc_import_writes_comma_text_and_refuses_an_existing_target(spark, scr
         jdbc.import_jdbc(spark, url, "GOODS", target, f"{scratch}/again", GOODS, "goods_id", 2, PROPS)
 
 
-def test_appending_a_drop_twice_keeps_one_copy(spark, scratch):
-    texts = ["1,2,2021-08-15 10:00:00", "1,2,2021-08-15 10:00:00", "3,4,2021-07-01 00:00:00"]
-    rows = parse_event_lines(hand_data.lines(spark, texts)).rows
-    path = f"{scratch}/views"
-    assert warehouse.append_drop(rows, path, "drop-a")
-    assert not warehouse.append_drop(rows, path, "drop-a")
-    assert warehouse.append_drop(rows.where("month = '2021-07'"), path, "drop-b")
-    schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
-    stored = warehouse.read_drops(spark, path, schema)
-    counts = {tuple(r[:2]): r[2] for r in stored.groupBy("drop", "month").count().collect()}
-    assert counts == {("drop-a", "2021-08"): 2, ("drop-a", "2021-07"): 1, ("drop-b", "2021-07"): 1}
-
-
-def test_fact_tables_partition_by_month_with_null_times_apart(spark, scratch):
-    name = f"facts_{uuid.uuid4().hex[:8]}"
-    df = spark.createDataFrame(
-        [(1, 2, None), (1, 2, None), (3, 4, None)], "user_id bigint, shop_id bigint, ts timestamp_ntz"
-    ).withColumn("ts", F.when(F.col("user_id") == 3, F.lit("2021-08-01 00:00:00").cast("timestamp_ntz")))
-    warehouse.load_fact_table(df, name, f"{scratch}/facts")
-    back = spark.table(name)
-    assert back.count() == 3
-    assert sorted((r.month or "") for r in back.select("month").collect()) == ["", "", "2021-08"]
-
-
 def test_new_versions_switch_the_table_and_keep_the_old_files(spark, scratch):
     name = f"shops_{uuid.uuid4().hex[:8]}"
     shops = hand_data.shops(spark)
@@ -102,16 +76,6 @@ def test_new_versions_switch_the_table_and_keep_the_old_files(spark, scratch):
     assert spark.read.parquet(first).count() == 6  # the earlier version is still readable
 
 
-def test_partitioned_table_versions(spark, scratch):
-    name = f"facts_{uuid.uuid4().hex[:8]}"
-    pays = hand_data.payments(spark)
-    warehouse.load_fact_table(pays, name, f"{scratch}/facts")
-    warehouse.load_fact_table(pays.where("shop_id = 1"), name, f"{scratch}/facts")
-    back = spark.table(name)
-    assert back.count() == 3
-    assert back.where("month = '2016-01'").count() == 2
-
-
 def test_rerunning_drop_jobs_adds_no_second_copy(spark):
     from shoplens.plans import loads
 
@@ -146,21 +110,6 @@ def test_jdbc_reads_split_by_row_count(spark):
     assert df.count() == 6
 
 
-def test_an_unrecorded_drop_load_is_not_read_and_is_loaded_again(spark, scratch):
-    texts = ["1,2,2021-08-15 10:00:00", "3,4,2021-07-01 00:00:00"]
-    rows = parse_event_lines(hand_data.lines(spark, texts)).rows
-    path = f"{scratch}/views"
-    # A load that died after writing part of its rows, before recording itself.
-    rows.limit(1).withColumn("drop", F.lit("d")).withColumn("attempt", F.lit("dead")).write.partitionBy(
-        "month", "drop", "attempt"
-    ).parquet(path)
-    schema = StructType([StructField("line_id", LongType()), *EVENTS.fields])
-    assert warehouse.read_drops(spark, path, schema).count() == 0
-    assert warehouse.append_drop(rows, path, "d")
-    assert warehouse.read_drops(spark, path, schema).count() == 2
-    assert not warehouse.append_drop(rows, path, "d")
-
-
 def test_late_drop_lines_counts_only_months_before_the_newest(spark, scratch):
     from shoplens.plans import loads
 
