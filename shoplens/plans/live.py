@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import reports
 from shoplens.session import new_run_path, work_path
 from shoplens.sources import tables, topic
+from shoplens.sources.warehouse import Warehouse
 from shoplens.streaming import counters, decode
+from shoplens.streaming.landing import run_landing
 from shoplens.streaming.store import KeyedStore
 
 MESSAGES_TABLE = "pay_messages"
@@ -141,6 +144,25 @@ SELECT '交易+' || city_name, COUNT(*) FROM city GROUP BY 1
 )
 
 
+def live_payments_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every available message in a new payment warehouse; report payments per shop and day from it."""
+    run = new_run_path(spark, "live_payments_to_warehouse")
+    payments = Warehouse(spark, f"{run}/warehouse").tables["payments"]
+    payments.replace(tables.payments(spark, data_dir).withColumn("line_id", F.lit(None).cast("long")))
+    _await(run_landing(_message_stream(spark, data_dir), payments, run, available_now=True))
+    return reports.shop_period_counts(payments.read(), "day")
+
+
+LIVE_PAYMENTS_TO_WAREHOUSE_SQL = (
+    _DECODED_SQL
+    + """
+SELECT shop_id, CAST(ts AS DATE) AS day, COUNT(*) AS total
+FROM (SELECT shop_id, ts FROM ok UNION ALL SELECT shop_id, ts FROM user_pay)
+WHERE shop_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+
 def counter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after the live job's totals are upserted into its earlier state.
 

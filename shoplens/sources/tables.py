@@ -8,7 +8,9 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoplens.schemas import TABLE_SCHEMAS
 
@@ -23,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None if there is none yet; other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def shops(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_info")
 

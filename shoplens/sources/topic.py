@@ -124,8 +124,3 @@ def well_formed(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col(REASON).isNull()).select(
         "partition", "offset", "user_id", "shop_id", "ts"
     )
-
-
-def malformed(decoded: DataFrame) -> DataFrame:
-    """Refused messages with their partition, offset, raw value and reason."""
-    return decoded.where(F.col(REASON).isNotNull()).select("partition", "offset", "value", REASON)

@@ -1,7 +1,8 @@
 """Live payment counters per shop and per city.
 
-One streaming read of the payment topic is decoded, each well-formed
-payment is looked up in a snapshot of the shop table taken when the job
+The payment topic is read once, by a query that decodes every message into a
+Parquet folder, refused ones apart (``decode``).  The counters follow that folder:
+each payment is looked up in a snapshot of the shop table taken when the job
 first starts, and one stateful count keeps both counter families:
 ``jiaoyi+<shop_id>`` per shop and ``交易+<city_name>`` per city, shops
 missing from the table (or without a city) under ``交易+未知``.  Totals
@@ -12,8 +13,6 @@ The counts are aggregated partially within each micro-batch before the
 shuffle, so a hot shop costs one row per task.  Totals go out in update
 mode: each trigger writes only the keys that changed, as absolute values,
 so re-running a batch after a failure writes the same totals again.
-Refused messages are kept by a second query over the same topic, whose
-file sink commits each batch exactly once.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +29,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shoplens.operators.events import MAX_BROADCAST_SHOPS, fits_broadcast
 from shoplens.operators.shops import UNKNOWN
 from shoplens.schemas import SHOPS
-from shoplens.sources.topic import decode_messages, malformed, well_formed
+from shoplens.sources.tables import read_if_written
+from shoplens.sources.topic import well_formed
 from shoplens.streaming.client_sink import ClientSink
+from shoplens.streaming.decode import follow_decoded, start_decode
 from shoplens.streaming.store import KeyedStore
 
 # Counter key prefixes, both meaning "transaction": per shop, and per city.
@@ -46,11 +46,8 @@ LOOKUP = StructType([SHOPS["shop_id"], SHOPS["city_name"]])
 
 
 def _chosen_version(spark: SparkSession, marker: str) -> str | None:
-    try:
-        row = spark.read.schema("path string").parquet(marker).agg(F.min("path")).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
+    chosen = read_if_written(spark, marker, "path string")
+    return None if chosen is None else chosen.agg(F.min("path")).first()[0]
 
 
 def write_once(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
@@ -196,29 +193,6 @@ def start_upserts(
     return writer.start()
 
 
-def start_quarantine(
-    malformed_rows: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: str | None = LIVE_TRIGGER,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Keep refused messages (partition, offset, value, reason) in a Parquet folder.
-
-    The file sink commits each batch exactly once through its checkpoint.
-    """
-    writer = (
-        malformed_rows.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 # Value layouts of the three stores the counters can feed.
 COUNTER_SCHEMA = StructType([StructField("key", StringType()), StructField("value", LongType())])
 SHOP_COUNT_SCHEMA = StructType(
@@ -237,28 +211,26 @@ def run_payment_counters(
     trigger: str | None = LIVE_TRIGGER,
     available_now: bool = False,
 ) -> tuple[list[StreamingQuery], KeyedStore]:
-    """The live job: both counter families from one read, plus the quarantine.
+    """The live job: decode the topic once, and count its payments per shop and per city.
 
-    ``state_dir`` (shared storage) holds the shop snapshot, the checkpoints,
-    the quarantine and, unless ``store`` is given, the counter store.
-    Restarting with the same ``state_dir`` resumes without double counting.
+    ``state_dir`` (shared storage) holds the shop snapshot, the checkpoints, the
+    decoded messages with the refused ones (``decode.read_refused``) and, unless
+    ``store`` is given, the counter store.  Restarting with the same ``state_dir``
+    resumes without double counting.  With ``available_now`` the messages there
+    are decoded before this returns, and the counters end when all are counted.
     """
-    decoded = decode_messages(messages)
     snapshot_path = shop_snapshot(shops, f"{state_dir}/shop_snapshot")
     snapshot = lookup_side(messages.sparkSession, snapshot_path)
     store = store or KeyedStore(f"{state_dir}/counters", ["key"], COUNTER_SCHEMA)
+    decoded = f"{state_dir}/messages"
+    decoding = start_decode(messages, decoded, f"{state_dir}/checkpoints/messages", trigger, available_now)
+    if available_now:
+        decoding.awaitTermination()
     counters = start_upserts(
-        counter_updates(decoded, snapshot),
+        counter_updates(follow_decoded(messages.sparkSession, decoded), snapshot),
         store,
         f"{state_dir}/checkpoints/counters",
         trigger,
         available_now,
     )
-    rejects = start_quarantine(
-        malformed(decoded),
-        f"{state_dir}/quarantine",
-        f"{state_dir}/checkpoints/quarantine",
-        trigger,
-        available_now,
-    )
-    return [counters, rejects], store
+    return [decoding, counters], store

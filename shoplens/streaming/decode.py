@@ -20,6 +20,7 @@ from shoplens.sources.topic import REASON, decode_messages
 STATUS = "status"
 OK = "ok"
 REFUSED = "refused"
+DECODED = f"partition int, offset long, user_id long, shop_id long, ts timestamp_ntz, value string, {REASON} string, {STATUS} string"
 DECODED_COLUMNS = ["partition", "offset", "user_id", "shop_id", "ts"]
 
 
@@ -47,6 +48,14 @@ def start_decode(
     return writer.start()
 
 
+def follow_decoded(spark: SparkSession, out_path: str) -> DataFrame:
+    """A stream of every message decoded into ``out_path``, as ``decode_messages`` gives them."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_path)
+    # The stream may start before the first message is there.
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(DECODED).parquet(out_path).drop(STATUS)
+
+
 def read_decoded(spark: SparkSession, out_path: str) -> DataFrame:
     """Every decoded payment committed so far: partition, offset, user_id, shop_id, ts."""
     return spark.read.parquet(out_path).where(F.col(STATUS) == OK).select(*DECODED_COLUMNS)

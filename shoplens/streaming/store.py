@@ -1,21 +1,19 @@
 """A keyed store of absolute totals, written once per micro-batch.
 
-The store is a folder of Parquet partitions ``batch_id=N``: the seed
-rows sit in ``batch_id=-1`` and each micro-batch writes only the keys
-whose totals changed in it.  A key's current value is the one from its
-highest batch.  Nothing is ever overwritten or deleted.  A batch that is
-run again after a failure (Structured Streaming replays the last
+Each micro-batch writes only the keys whose totals changed in it, to a Parquet
+folder ``batch_id=N``; the seed rows sit in ``batch_id=-1``.  A key's current value
+is the one from its highest batch.  Nothing is ever overwritten or deleted.  A
+batch that is run again after a failure (Structured Streaming replays the last
 uncommitted batch with the same id and the same state) appends the same
 absolute totals to the same batch folder, so a key may appear twice in a
 batch but always with one value: replays never double count.
 
 Every ``compact_every`` batches the store also folds everything up to
 that batch into one snapshot under ``_compacted/batch_id=N`` and, once
-that write has committed, records N in ``_compacted_done``.  Readers
-start from the newest recorded snapshot and read only the change folders
-after it, so reading stays cheap on a long run.  Folders starting with ``_``
-are invisible to the change-log read, and a snapshot is a pure function
-of the batches up to it, so writing it again adds the same rows.
+that write has committed, records N in ``_compacted_done``.  Batch folders lie
+under the snapshot they follow (``after=N``), so a reader of the newest snapshot
+and what follows it never lists older batches, however many there are.  A snapshot
+is a pure function of the batches up to it, so writing it again adds the same rows.
 
 One job writes to a store at a time.  A job that starts over with a new
 checkpoint counts its batches from 0 again, so each checkpoint gets an epoch,
@@ -28,11 +26,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
+from shoplens.sources.tables import read_if_written
+
 BATCH_ID = "batch_id"
 UPDATED_AT = "updated_at"
 SEED_BATCH = -1
@@ -43,6 +42,12 @@ EPOCHS = "_epochs"
 EPOCH_BATCHES = 10**9
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream which keeps its progress in ``checkpoint``."""
+    lines = spark.read.text(f"{checkpoint}/metadata").collect()
+    return json.loads("".join(line.value for line in lines))["id"]
+
+
 class KeyedStore:
     """Latest value per key, kept as a change log of micro-batch writes."""
 
@@ -65,35 +70,38 @@ class KeyedStore:
             list(self.row_schema.fields) + [StructField(BATCH_ID, LongType())]
         )
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_ID}={batch_id}"
+    def _changes_path(self, snapshot_id: int | None) -> str:
+        """The folder of the batches that follow a snapshot."""
+        return f"{self.path}/after={'start' if snapshot_id is None else snapshot_id}"
+
+    def _batch_path(self, spark: SparkSession, batch_id: int) -> str:
+        # A batch that is run again finds the folder of its first run: its own snapshot doesn't count.
+        return f"{self._changes_path(self._newest_snapshot(spark, batch_id - 1))}/{BATCH_ID}={batch_id}"
 
     def seed(self, rows: DataFrame) -> None:
         """Write the starting rows; ``updated_at`` is kept when present."""
         if UPDATED_AT not in rows.columns:
             rows = rows.withColumn(UPDATED_AT, F.lit(None).cast("timestamp_ntz"))
         rows.select(*self.row_schema.fieldNames()).write.mode("errorifexists").parquet(
-            self._batch_path(SEED_BATCH)
+            self._batch_path(rows.sparkSession, SEED_BATCH)
         )
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed keys with their absolute values."""
         stamped = changed.withColumn(UPDATED_AT, F.localtimestamp()).repartition(self.files_per_batch)
         stamped.select(*self.row_schema.fieldNames()).write.mode("append").parquet(
-            self._batch_path(batch_id)
+            self._batch_path(changed.sparkSession, batch_id)
         )
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(changed.sparkSession, batch_id)
 
     def _epoch(self, spark: SparkSession, checkpoint: str) -> int:
         """The epoch of a checkpoint; a new one follows all that are recorded."""
-        lines = spark.read.text(f"{checkpoint}/metadata").collect()
-        stream = json.loads("".join(line.value for line in lines))["id"]
-        try:
-            known = spark.read.schema("stream string, epoch long").parquet(f"{self.path}/{EPOCHS}")
+        stream = stream_id(spark, checkpoint)
+        own, newest = None, None
+        known = read_if_written(spark, f"{self.path}/{EPOCHS}", "stream string, epoch long")
+        if known is not None:
             own, newest = known.agg(F.min(F.when(F.col("stream") == stream, F.col("epoch"))), F.max("epoch")).first()
-        except AnalysisException:
-            own, newest = None, None
         if own is not None:
             return own
         epoch = 0 if newest is None else newest + 1
@@ -114,21 +122,14 @@ class KeyedStore:
 
         return write
 
-    def _read_folder(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(self._log_schema).parquet(path)
-        except AnalysisException:
-            return None
-
     def _newest_snapshot(self, spark: SparkSession, up_to: int | None) -> int | None:
         """The highest recorded snapshot id up to ``up_to``.
 
         Only snapshots whose write committed are recorded, so a compaction
         that died half way is never read.
         """
-        try:
-            done = spark.read.schema(f"{BATCH_ID} long").parquet(f"{self.path}/{COMPACTED_DONE}")
-        except AnalysisException:
+        done = read_if_written(spark, f"{self.path}/{COMPACTED_DONE}", f"{BATCH_ID} long")
+        if done is None:
             return None
         if up_to is not None:
             done = done.where(F.col(BATCH_ID) <= up_to)
@@ -140,18 +141,17 @@ class KeyedStore:
         """Every key's row from its highest batch, counting batches up to ``up_to``.
 
         Starts from the newest snapshot up to ``snapshot_up_to`` (by default
-        ``up_to``).
+        ``up_to``) and lists only the batches after it.
         """
         snapshot_id = self._newest_snapshot(spark, up_to if snapshot_up_to is None else snapshot_up_to)
-        log = self._read_folder(spark, self.path)
+        log = read_if_written(spark, self._changes_path(snapshot_id), self._log_schema)
         if log is None:
             log = spark.createDataFrame([], self._log_schema)
         if up_to is not None:
             log = log.where(F.col(BATCH_ID) <= up_to)
         if snapshot_id is not None:
-            snapshot = self._read_folder(spark, f"{self.path}/{COMPACTED}/{BATCH_ID}={snapshot_id}")
-            base = snapshot.drop(BATCH_ID).withColumn(BATCH_ID, F.lit(snapshot_id).cast("bigint"))
-            log = base.unionByName(log.where(F.col(BATCH_ID) > snapshot_id))
+            snapshot = spark.read.schema(self.row_schema).parquet(f"{self.path}/{COMPACTED}/{BATCH_ID}={snapshot_id}")
+            log = log.unionByName(snapshot.withColumn(BATCH_ID, F.lit(snapshot_id).cast("bigint")))
         carried = [c for c in self.row_schema.fieldNames() if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*carried), F.col(BATCH_ID)).alias("_row")

@@ -44,6 +44,24 @@ def test_jdbc_duplicate_key_fails_and_keeps_old_rows(spark):
     assert jdbc.read_jdbc(spark, url, "SHOPS", properties=PROPS).count() == 6
 
 
+def test_text_that_does_not_fit_is_refused_and_the_old_rows_stay(spark):
+    url, shops = _url(), hand_data.shops(spark)
+    jdbc.write_jdbc(shops, url, "SHOPS", ["shop_id"], PROPS, string_type="VARCHAR(10)")
+    for text, fits in (("字" * 10, True), ("字" * 11, False), ("𠀀" * 6, False)):
+        longer = shops.withColumn("city_name", F.when(F.col("shop_id") == 1, F.lit(text)).otherwise(F.lit("new")))
+        if fits:
+            jdbc.write_jdbc(longer, url, "SHOPS", ["shop_id"], PROPS, string_type="VARCHAR(10)")
+        else:
+            with pytest.raises(jdbc.TextTooLongError):
+                jdbc.write_jdbc(longer, url, "SHOPS", ["shop_id"], PROPS, string_type="VARCHAR(10)")
+        assert jdbc.read_jdbc(spark, url, "SHOPS", properties=PROPS).where("shop_id = 1").first().city_name == "字" * 10
+
+
+def test_names_are_quoted_as_the_database_asks(spark):
+    sql = jdbc.create_table_sql("T", GOODS, ["goods_id"], mark="`")
+    assert sql.startswith("CREATE TABLE T (`goods_id` BIGINT NOT NULL, `cat_id` INTEGER") and '"' not in sql
+
+
 def test_jdbc_folds_rows_written_twice(spark):
     url, shops = _url(), hand_data.shops(spark)
     jdbc.write_jdbc(shops.unionByName(shops.where("shop_id < 3")), url, "SHOPS", ["shop_id"], PROPS)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplens.schemas import MESSAGES
 from shoplens.sources import topic
+from shoplens.sources.warehouse import Warehouse
 from shoplens.streaming import counters, decode
+from shoplens.streaming.landing import run_landing
 from shoplens.streaming.store import KeyedStore
 from tests import hand_data
 
@@ -85,7 +87,7 @@ def test_split_stream_matches_batch_totals(spark, scratch):
         "jiaoyi+1": 3, "jiaoyi+2": 1, "jiaoyi+4": 2, "jiaoyi+5": 2, "jiaoyi+99": 1,
         "交易+北京": 4, "交易+上海": 4, "交易+未知": 1,
     }
-    quarantined = spark.read.parquet(f"{state}/quarantine").select("offset", "reason").collect()
+    quarantined = decode.read_refused(spark, f"{state}/messages").select("offset", "reason").collect()
     assert sorted(r.reason for r in quarantined) == ["field_count", "shop_id", "ts"]
 
 
@@ -212,6 +214,54 @@ def test_store_compaction_keeps_values(spark, scratch):
     assert got == {"old": 7, "a": 9, "b": 5, "c": 1}
 
 
+def test_store_reads_list_no_batches_before_the_snapshot(spark, scratch):
+    store = KeyedStore(f"{scratch}/store", ["key"], counters.COUNTER_SCHEMA, compact_every=2)
+    for batch_id in range(6):
+        store.upsert(spark.createDataFrame([("a", batch_id), (f"k{batch_id}", 1)], "key string, value bigint"), batch_id)
+    files = store.read(spark).inputFiles()
+    assert {f.rpartition("batch_id=")[2].partition("/")[0] for f in files} == {"4", "5"}
+    # Folders before the snapshot can go, as an operator may decide: no read looks at them.
+    for old in ("start", "2"):
+        os.rename(f"{scratch}/store/after={old}", f"{scratch}/gone-{old}")
+    assert {r.key: r.value for r in store.read(spark).collect()} == {"a": 5, **{f"k{i}": 1 for i in range(6)}}
+
+
+def test_the_topic_is_read_by_one_query(spark, scratch):
+    _write_messages(spark, f"{scratch}/topic", "a", [("1", "7,2021-09-01 00:00:01"), ("1", "bad")])
+    queries, _ = counters.run_payment_counters(_stream(spark, f"{scratch}/topic"), hand_data.shops(spark), f"{scratch}/state", available_now=True)
+    for q in queries:
+        q.awaitTermination()
+    sources = [s.description for q in queries for s in q.lastProgress.sources]
+    assert [f"{scratch}/topic" in s for s in sources] == [True, False]
+
+
+def _forget_last_commit(checkpoint):
+    """Lose the commit of a stream's last batch, as a crash after the write would."""
+    last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    if os.path.exists(f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc"):
+        os.remove(f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc")
+
+
+def test_landed_payments_are_in_the_warehouse_once(spark, scratch):
+    payments = Warehouse(spark, f"{scratch}/warehouse").tables["payments"]
+
+    def run():
+        for q in run_landing(_stream(spark, f"{scratch}/topic"), payments, f"{scratch}/state", available_now=True):
+            q.awaitTermination()
+        return sorted(((r.user_id, r.shop_id, str(r.ts)) for r in payments.read().collect()), key=repr)
+
+    # Made-up messages: a replay, a late payment and a malformed one.
+    _write_messages(spark, f"{scratch}/topic", "a", [("1", "7,2021-09-01 00:00:01")] * 2 + [("2", "x")])
+    first = run()
+    assert first == [(1, 7, "2021-09-01 00:00:01")] * 2
+    _write_messages(spark, f"{scratch}/topic", "b", [(None, "8,2021-08-01 00:00:02")], first_offset=3)
+    assert run() == [*first, (None, 8, "2021-08-01 00:00:02")]
+    _forget_last_commit(f"{scratch}/state/checkpoints/landing")
+    assert run() == [*first, (None, 8, "2021-08-01 00:00:02")]
+    assert [r.offset for r in decode.read_refused(spark, f"{scratch}/state/messages").collect()] == [2]
+
+
 def test_decode_resumes_after_a_stop(spark, scratch):
     topic_dir = f"{scratch}/topic"
     args = (f"{scratch}/out", f"{scratch}/ckpt")
