@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_counts, token_files, web_archive
+from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_counts, token_files, url_filter, web_archive
 from shoplens.llm.storage import numbered, run_path, stored
 from shoplens.llm.words import word_count
 
@@ -97,6 +97,24 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page_id", "url", "text").withColumn("n_chars", F.length("text").cast("long"))
 
 
+# Which hosts and paths of pages to use: those of .org but for two parts of
+# example.org, French ones of .com and no German ones.
+URL_RULES = [
+    ("org", "/", url_filter.ALLOW),
+    ("example.org", "/es/", url_filter.BLOCK),
+    ("example.org", "/en/1", url_filter.BLOCK),
+    ("com", "/fr/", url_filter.ALLOW),
+    ("com", "/de/", url_filter.BLOCK),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every page whether the lists of hosts and paths allow its URL."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.judged(pages, listed).select("page_id", "host", "path", "rule", "verdict")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which similar ones it is linked with, directly or through others."""
     return similar_texts.similar_groups(_documents(spark, data_dir))
