@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_counts, token_files, url_filter, web_archive
-from shoplens.llm.storage import numbered, run_path, stored
+from shoplens.llm.storage import numbered, run_path, stored, without
 from shoplens.llm.words import word_count
 
 
@@ -146,8 +146,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of exact copies, also of those without text."""
-    rows = numbered(_set_apart(docs), run_path(spark, "keep_one_copy"))
-    return _as_given(exact_dedup.with_copies(rows, exact_dedup.copy_groups(rows)).where("copies.kept"), docs)
+    folder = run_path(spark, "keep_one_copy")
+    rows = numbered(_set_apart(docs), f"{folder}/rows")
+    copies = exact_dedup.with_copies(rows.select("doc_id", "text", "_row"), exact_dedup.copy_groups(rows))
+    return _as_given(without(rows, copies.where("NOT copies.kept"), f"{folder}/dropped"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -162,8 +164,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     first = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()
     members = stored(linked.unionByName(first).join(rows.select("_row", "doc_id"), "_row"), f"{folder}/members")
     stay = members.groupBy("component_id").agg(F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_row"))
-    dropped = stored(members.select("_row").join(stay.select("_row"), "_row", "left_anti"), f"{folder}/dropped")
-    return _as_given(rows.join(dropped, "_row", "left_anti"), docs)
+    dropped = members.select("_row").join(stay.select("_row"), "_row", "left_anti")
+    return _as_given(without(rows, dropped, f"{folder}/dropped"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

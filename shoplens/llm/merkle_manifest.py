@@ -151,6 +151,8 @@ def audited(rows: DataFrame, folder: str | None = None) -> DataFrame:
     made = ("subroot", "root", "proof_sha256", "folded_root", "verified")
     kept = [c for c in rows.columns if c not in made]
     own = rows.select(*[F.col(f"`{c}`").alias(f"own {i}") for i, c in enumerate(kept)], "doc_id", "leaf", "found", _tree().alias("tree"))
+    # Stored first, the digests are made once: sorting over all tasks reads its rows twice.
+    own = stored(own, f"{folder}/digests")
     leaves = _placed(own, ["doc_id", "leaf", "found"], f"{folder}/leaves").withColumnRenamed("leaf", "digest")
     levels = _levels(leaves, f"{folder}/rows")
     subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source_tree"), "digest")

@@ -9,14 +9,23 @@ attempts alone, so files of failed or repeated attempts are never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.session import new_run_path
 
 
+# Spark's unique row numbers hold the task above this many bits.
+TASK_BITS = 33
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to the new folder ``path`` and read it back.
 
@@ -31,6 +40,35 @@ def numbered(df: DataFrame, path: str) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), path)
 
 
+def without(rows: DataFrame, dropped: DataFrame, path: str) -> DataFrame:
+    """``rows``, which ``numbered`` gave, without those whose ``_row`` is in ``dropped``; only numbers are shuffled.
+
+    The numbers of 256 tasks of ``numbered`` lie together under ``path``, sorted, and
+    each reader of rows takes those of its own from there.
+    """
+    places = dropped.select("_row", F.shiftright("_row", TASK_BITS + 8).alias("tasks"))
+    places.repartition("tasks").sortWithinPartitions("tasks", "_row").write.partitionBy("tasks").parquet(path)
+
+    def of_task(task: int) -> np.ndarray:
+        fs, folder = file_system(f"{path}/tasks={task >> 8}")
+        if fs.get_file_info(folder).type == pafs.FileType.NotFound:
+            return np.zeros(0, np.int64)
+        own = [("_row", ">=", task << TASK_BITS), ("_row", "<", task + 1 << TASK_BITS)]
+        return pq.read_table(folder, filesystem=fs, columns=["_row"], filters=own, partitioning=None)["_row"].to_numpy()
+
+    @F.arrow_udf("boolean")
+    def stays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = lru_cache(maxsize=4)(of_task)
+        for batch in batches:
+            numbers = batch.to_numpy()
+            gone = np.zeros(len(numbers), bool)
+            for task in np.unique(numbers >> TASK_BITS).tolist():
+                gone |= np.isin(numbers, known(task))
+            yield pa.array(~gone)
+
+    return rows.where(stays("_row"))
+
+
 def run_path(spark: SparkSession, job: str) -> str:
     """A fresh shared folder for one run of ``job``."""
     return new_run_path(spark, f"llm/{job}")
