@@ -31,7 +31,7 @@ def _database(spark: SparkSession) -> str:
     return ensure_database(spark, work_path(spark, "warehouse"))
 
 
-def _quarantine(parsed: Parsed, spark: SparkSession, drop: str) -> str:
+def quarantine(parsed: Parsed, spark: SparkSession, drop: str) -> str:
     """Write a drop's refused lines (line_id, line, reason) to a folder of this run."""
     path = work_path(spark, "quarantine", drop, uuid.uuid4().hex)
     parsed.rejects.write.mode("errorifexists").parquet(path)
@@ -41,7 +41,7 @@ def _quarantine(parsed: Parsed, spark: SparkSession, drop: str) -> str:
 def load_shop_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw shop drop into typed rows; quarantine malformed lines; write a table."""
     parsed = text_drops.parse_shop_lines(tables.read_table(spark, data_dir, "shop_file"))
-    _quarantine(parsed, spark, "shop_file")
+    quarantine(parsed, spark, "shop_file")
     db = _database(spark)
     name = f"{db}.shop_file_rows"
     warehouse.write_table(parsed.rows, name, work_path(spark, "warehouse", "shop_file_rows"))
@@ -94,7 +94,7 @@ def merge_shop_drop(spark: SparkSession, lines: DataFrame) -> DataFrame:
     warehouse, load = Warehouse(spark), drop_id(lines, "shop_file")
     if not warehouse.tables["shops"].has_load(load):
         parsed = text_drops.parse_shop_lines(lines)
-        _quarantine(parsed, spark, "shop_file")
+        quarantine(parsed, spark, "shop_file")
         warehouse.tables["shops"].merge(load, lambda shops: merge_shops(shops, parsed.rows))
     return warehouse.read("shops")
 
@@ -138,7 +138,7 @@ def add_event_drop(spark: SparkSession, lines: DataFrame, drop: str, table: str)
     stored, load = Warehouse(spark).tables[table], drop_id(lines, drop)
     if not stored.has_load(load):
         parsed = text_drops.parse_event_lines(lines)
-        _quarantine(parsed, spark, drop)
+        quarantine(parsed, spark, drop)
         stored.append(parsed.rows, load)
     return stored.read(load=load).select("line_id", "user_id", "shop_id", "ts", "month")
 
@@ -183,8 +183,8 @@ def view_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop_lines = text_drops.parse_shop_lines(tables.read_table(spark, data_dir, "shop_file"))
     view_lines = text_drops.parse_event_lines(tables.read_table(spark, data_dir, "view_file"))
-    _quarantine(shop_lines, spark, "shop_file")
-    _quarantine(view_lines, spark, "view_file")
+    quarantine(shop_lines, spark, "shop_file")
+    quarantine(view_lines, spark, "view_file")
     shops = text_drops.latest_shops(shop_lines.rows)
     register_views({"parsed_shops": shops, "parsed_views": view_lines.rows})
     return ranking.top_viewed_shops(view_lines.rows, shops, 50)

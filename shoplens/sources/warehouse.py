@@ -45,7 +45,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.path = path or work_path(spark, "warehouse")
         self.spark = spark
-        self.tables = {name: TableLog(spark, f"{self.path}/{name}", schema) for name, schema in TABLES.items()}
+        self.tables = {
+            name: TableLog(spark, f"{self.path}/{name}", schema, "ts" if schema is FACTS else None) for name, schema in TABLES.items()
+        }
 
     def start(self, shops: DataFrame, payments: DataFrame, views: DataFrame) -> None:
         """Make these rows the contents of the three tables, each in one step."""

@@ -23,7 +23,7 @@ def events(spark, texts=TEXTS):
 
 @pytest.fixture()
 def table(spark, scratch):
-    return TableLog(spark, f"{scratch}/views", FACTS)
+    return TableLog(spark, f"{scratch}/views", FACTS, "ts")
 
 
 def months(df):
@@ -56,7 +56,7 @@ def test_readers_keep_their_rows_while_contents_are_replaced(spark, table):
 
 
 def test_of_two_writers_the_later_one_starts_from_the_others_result(spark, table):
-    other = TableLog(spark, table.path, FACTS)
+    other = TableLog(spark, table.path, FACTS, "ts")
     publish = table._publish
 
     def late(number, commit):
