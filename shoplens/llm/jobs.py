@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_counts, token_files, url_filter, web_archive
+from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_files, url_filter, web_archive
 from shoplens.llm.storage import numbered, run_path, stored, without
 from shoplens.llm.words import word_count
 
@@ -82,14 +82,6 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_archive.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit all documents' token counts to a new store and return its totals."""
-    store = token_counts.TokenTotals(spark, run_path(spark, "token_totals"))
-    counts = token_counts.counted(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"), "byte_bpe_50k")
-    store.commit(0, token_counts.signed(after=counts))
-    return store.totals()
-
-
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of all pages."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")

@@ -178,4 +178,6 @@ def read_archives(index: DataFrame) -> DataFrame:
             made = pd.DataFrame(rows, columns=["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])
             yield made.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.repartition("bundle").sortWithinPartitions("bundle", "frame", "offset").mapInPandas(read, RECORD)
+    # By name the bundles go to as many tasks as there are bundles, which read them side by side.
+    bundles = index.select("bundle").distinct().count()
+    return index.repartitionByRange(max(1, bundles), "bundle").sortWithinPartitions("bundle", "frame", "offset").mapInPandas(read, RECORD)
