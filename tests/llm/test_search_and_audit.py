@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import url_filter
-from shoplens.llm.hard_negatives import hard_negatives, spanning_tree
+from shoplens.llm.hard_negatives import Chunk, hard_negatives, spanning_tree
 from shoplens.llm.merkle_manifest import audited, row_digest
 
 
@@ -126,3 +127,19 @@ def test_hard_negatives_equal_those_of_a_full_search(spark, spread):
 def test_a_spanning_tree_has_the_shortest_edges():
     points = np.array([[0.0], [10.0], [1.0], [11.0], [3.0]])
     assert spanning_tree(points) == [(0, -1, 0.0), (2, 0, 1.0), (4, 2, 2.0), (1, 4, 7.0), (3, 1, 1.0)]
+
+
+def test_bounds_leave_out_candidates_far_from_the_window():
+    rng = np.random.default_rng(1)
+    centres = np.eye(8)[:4] * 1000.0
+    points = np.repeat(centres, 500, axis=0) + rng.integers(-5, 6, (2000, 8))
+    ids = pa.array(np.arange(2000))
+    batch = pa.RecordBatch.from_arrays([ids, ids, ids, pa.array(points.tolist())], ["vec_id", "_row", "label", "embedding"])
+    chunk, scored = Chunk(batch, 8), []
+    score = chunk.score
+    chunk.score = lambda anchor, rows: scored.append(np.arange(2000)[rows]) or score(anchor, rows)
+    everyone = np.ones(2000, bool)
+    chunk.within((0, -1, 0.0), points[0], [(5e5, np.inf)], everyone)
+    rows, scores = chunk.within((1, 0, float(np.linalg.norm(points[1] - points[0]))), points[1], [(5e5, np.inf)], everyone)
+    # The second anchor lies close to the first: three of the four clusters are not scored again.
+    assert len(scored[1]) == len(rows) == 500 and (scores == points[rows] @ points[1]).all()
