@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import curve_shards, exact_dedup, host_rules, main_text, mixing, mixture_packing, similar_texts, token_files, url_filter, web_archive
-from shoplens.llm.storage import numbered, run_path, stored, without
+from shoplens.llm.storage import is_plain_read, numbered, numbered_in_place, run_path, stored, without
 from shoplens.llm.words import word_count
 
 
@@ -125,6 +125,12 @@ def _set_apart(docs: DataFrame) -> DataFrame:
     return docs.toDF(*[c if c in READ else f"own {i}" for i, c in enumerate(docs.columns)])
 
 
+def _numbered(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` set apart, with a lasting number per row; only what isn't a stored table is stored for that."""
+    rows = _set_apart(docs)
+    return numbered_in_place(rows) if is_plain_read(docs) else numbered(rows, path)
+
+
 def _as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` under their own names again."""
     return rows.select(*[F.col(c if c in READ else f"own {i}").alias(c) for i, c in enumerate(docs.columns)])
@@ -139,7 +145,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every group of exact copies, also of those without text."""
     folder = run_path(spark, "keep_one_copy")
-    rows = numbered(_set_apart(docs), f"{folder}/rows")
+    rows = _numbered(docs, f"{folder}/rows")
     copies = exact_dedup.with_copies(rows.select("doc_id", "text", "_row"), exact_dedup.copy_groups(rows))
     return _as_given(without(rows, copies.where("NOT copies.kept"), f"{folder}/dropped"), docs)
 
@@ -150,7 +156,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are compared and dropped by their numbers, as ids can be missing or repeated.
     """
     folder = run_path(spark, "keep_one_of_similar")
-    rows = numbered(_set_apart(docs), f"{folder}/rows")
+    rows = _numbered(docs, f"{folder}/rows")
     similar = similar_texts.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
     linked = stored(similar.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"), "component_id"), f"{folder}/linked")
     first = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()

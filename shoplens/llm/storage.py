@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from shoplens.session import new_run_path
 
 # Spark's unique row numbers hold the task above this many bits.
 TASK_BITS = 33
+# Files whose names are sent to every executor to number their rows, some 100 bytes each.
+MAX_FILES = 500_000
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -40,11 +43,40 @@ def numbered(df: DataFrame, path: str) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), path)
 
 
+def is_plain_read(df: DataFrame) -> bool:
+    """Whether ``df`` is a whole Parquet folder of up to ``MAX_FILES`` files, just as it was read.
+
+    Spark also compares how the folder's path was written: with or without its file
+    system.  Of a folder named in another way the answer is no.
+    """
+    files = df.inputFiles()
+    folders = {unquote(f).rpartition("/")[0] for f in files}
+    if len(folders) != 1 or len(files) > MAX_FILES:
+        return False
+    reader, folder = df.sparkSession.read.schema(df.schema), folders.pop()
+    ways = [folder, folder.replace("file:///", "file:/"), urlsplit(folder).path]
+    return any(df.sameSemantics(reader.parquet(way)) for way in dict.fromkeys(ways))
+
+
+def numbered_in_place(rows: DataFrame) -> DataFrame:
+    """``rows`` with a unique number per row, ``_row``, made of its file's and its place there, so nothing is copied.
+
+    ``rows`` are the columns of a plain read.  The numbers stay the same however a
+    later scan deals the files out.
+    """
+    names = sorted(unquote(f).rpartition("/")[2] for f in rows.inputFiles())
+    files = rows.sparkSession.createDataFrame([(n, i) for i, n in enumerate(names)], "_name string, _file long")
+    file = F.coalesce("_file", F.raise_error(F.concat(F.lit("A file was added since the folder was listed: "), "_file_name")).cast("long"))
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.row_index").alias("_place"))
+    joined = placed.join(F.broadcast(files), F.col("_file_name") == F.col("_name"), "left")
+    return joined.select(*[placed[f"`{c}`"] for c in rows.columns], (F.shiftleft(file, TASK_BITS) + F.col("_place")).alias("_row"))
+
+
 def without(rows: DataFrame, dropped: DataFrame, path: str) -> DataFrame:
-    """``rows``, which ``numbered`` gave, without those whose ``_row`` is in ``dropped``; only numbers are shuffled.
+    """``rows``, numbered by either way above, without those whose ``_row`` is in ``dropped``; only numbers are shuffled.
 
-    The numbers of 256 tasks of ``numbered`` lie together under ``path``, sorted, and
-    each reader of rows takes those of its own from there.
+    The numbers of 256 tasks or files lie together under ``path``, sorted, and each
+    reader of rows takes those of its own from there.
     """
     places = dropped.select("_row", F.shiftright("_row", TASK_BITS + 8).alias("tasks"))
     places.repartition("tasks").sortWithinPartitions("tasks", "_row").write.partitionBy("tasks").parquet(path)

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoplens.llm import jobs, main_text, similar_texts, token_counts, web_archive
+from shoplens.llm import jobs, main_text, similar_texts, storage, token_counts, web_archive
 from shoplens.llm.page_blocks import page_blocks
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -82,6 +82,21 @@ def test_one_copy_stays_of_rows_with_repeated_or_missing_ids(spark):
         assert Counter(map(tuple, jobs.keep_one_of_similar(spark, given, "").collect())) == Counter({rows[0], rows[7]})
 
 
+def test_stored_tables_are_numbered_in_place(spark, scratch):
+    rows = [(i % 3, " ".join(WORDS[i % 4 :]), "own", i) for i in range(12)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string, `a.b` int")
+    docs.repartition(5).write.parquet(f"{scratch}/a b")
+    table = spark.read.parquet(f"{scratch}/a b")
+    assert storage.is_plain_read(table) and not storage.is_plain_read(table.where("doc_id > 0")) and not storage.is_plain_read(docs)
+    numbers = {r[0] for r in storage.numbered_in_place(table.drop("_row")).select("_row").collect()}
+    assert len(numbers) == len(rows)
+    once = jobs.keep_one_copy(spark, table, "")
+    assert once.inputFiles() and set(once.inputFiles()) <= set(table.inputFiles())
+    kept = once.collect()
+    assert once.columns == docs.columns and set(map(tuple, kept)) <= set(rows)
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((2, " ".join(WORDS[k:])) for k in range(4))
+
+
 @pytest.mark.parametrize("part", [similar_texts.PART_MEMBERS, 50])
 def test_similar_documents(spark, folder, part, monkeypatch):
     monkeypatch.setattr(similar_texts, "PART_MEMBERS", part)
