@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import customers
+from shoplens.operators import affinity, customers
 from shoplens.session import new_run_path
 from shoplens.sources import tables
 
@@ -78,3 +78,42 @@ SELECT shop_id, COUNT(*) AS payments, COUNT(lag) AS payments_after_view, MIN(lag
        quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.75) AS p75_lag, MAX(lag) AS max_lag
 FROM l GROUP BY 1
 """
+
+
+def _customer_shops(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    sets = affinity.customer_shops(tables.payments(spark, data_dir), tables.shops(spark, data_dir))
+    path = new_run_path(spark, job)
+    sets.write.parquet(path)
+    return spark.read.schema(sets.schema).parquet(path)
+
+
+def similar_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each shop, the ten shops whose customers overlap most with its own."""
+    return affinity.similar_shops(_customer_shops(spark, data_dir, "similar_shops")).drop("share")
+
+
+SIMILAR_SHOPS_SQL = """
+WITH c AS (SELECT DISTINCT user_id, shop_id FROM user_pay SEMI JOIN shop_info USING (shop_id) WHERE user_id IS NOT NULL),
+n AS (SELECT shop_id, COUNT(*) AS n FROM c GROUP BY 1),
+p AS (SELECT a.shop_id, b.shop_id AS other, COUNT(*) AS common FROM c a JOIN c b ON a.user_id = b.user_id AND a.shop_id <> b.shop_id GROUP BY 1, 2),
+s AS (SELECT p.shop_id, other, common, common / (a.n + b.n - common) AS similarity FROM p JOIN n a ON a.shop_id = p.shop_id JOIN n b ON b.shop_id = other)
+SELECT shop_id, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY similarity DESC, other) AS INTEGER) AS rank,
+       other AS similar_shop_id, common AS common_customers, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+
+def shop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, ten shops to recommend next, drawn from those most similar to where they have paid."""
+    sets = _customer_shops(spark, data_dir, "shop_recommendations")
+    return affinity.recommendations(sets, affinity.similar_shops(sets))
+
+
+SHOP_RECOMMENDATIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id, shop_id FROM user_pay WHERE user_id IS NOT NULL),
+s AS ({SIMILAR_SHOPS_SQL}),
+v AS (SELECT c.user_id, s.similar_shop_id AS shop_id, COUNT(*) AS votes, MAX(similarity) AS similarity FROM c JOIN s USING (shop_id) GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, similarity DESC, shop_id) AS INTEGER) AS rank,
+       shop_id, votes, similarity
+FROM v ANTI JOIN c USING (user_id, shop_id) QUALIFY rank <= 10
+"""

@@ -10,6 +10,8 @@ fresh folder under ``spark.checkpoint.dir`` for each run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shoplens.operators import reports
 from shoplens.session import new_run_path, work_path
 from shoplens.sources import tables, topic
 from shoplens.sources.warehouse import Warehouse
-from shoplens.streaming import counters, decode
+from shoplens.streaming import counters, decode, hourly
 from shoplens.streaming.landing import run_landing
 from shoplens.streaming.store import KeyedStore
 
@@ -163,6 +165,25 @@ WHERE shop_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 )
 
 
+def live_payments_vs_usual(spark: SparkSession, data_dir: str, live_day: dt.date = dt.date(2021, 9, 1)) -> DataFrame:
+    """Live payments of ``live_day`` per shop and hour beside the mean of that weekday and hour in the four weeks before."""
+    run = new_run_path(spark, "live_payments_vs_usual")
+    queries, store = hourly.run_hour_counts(_message_stream(spark, data_dir), live_day, run, available_now=True)
+    _await(queries)
+    return hourly.beside_usual(store.read(spark, with_updated_at=False), tables.payments(spark, data_dir), live_day)
+
+
+LIVE_PAYMENTS_VS_USUAL_SQL = (
+    _DECODED_SQL
+    + """
+, l AS (SELECT shop_id, date_trunc('hour', ts) AS hour, COUNT(*) AS payments FROM ok WHERE CAST(ts AS DATE) = '2021-09-01' GROUP BY 1, 2),
+u AS (SELECT shop_id, TIMESTAMP '2021-09-01' + to_hours(hour(ts)) AS hour, COUNT(*) / 4 AS usual FROM user_pay
+      WHERE shop_id IS NOT NULL AND CAST(ts AS DATE) IN ('2021-08-25', '2021-08-18', '2021-08-11', '2021-08-04') GROUP BY 1, 2)
+SELECT shop_id, hour, COALESCE(payments, 0) AS payments, COALESCE(usual, 0) AS usual FROM l FULL JOIN u USING (shop_id, hour)
+"""
+)
+
+
 def counter_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter store after the live job's totals are upserted into its earlier state.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import forecast
 from shoplens.operators import shops as shop_ops
 from shoplens.sources import tables
 
@@ -93,3 +96,8 @@ SELECT cate_2_name, CAST(floor(per_pay / 5) * 5 AS INTEGER) AS band_low,
 FROM shop_info WHERE per_pay IS NOT NULL AND cate_2_name IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def shop_payment_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2021, 8, 18)) -> DataFrame:
+    """Expected payments of each shop per day for two weeks from ``first_day``, learned from earlier ones."""
+    return forecast.payment_forecast(tables.payments(spark, data_dir), tables.shops(spark, data_dir), first_day)

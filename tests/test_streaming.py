@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shoplens.schemas import MESSAGES
 from shoplens.sources import topic
+from shoplens.sources.text_drops import parse_event_lines
 from shoplens.sources.warehouse import Warehouse
-from shoplens.streaming import counters, decode
+from shoplens.streaming import counters, decode, hourly
 from shoplens.streaming.landing import run_landing
 from shoplens.streaming.store import KeyedStore
 from tests import hand_data
@@ -273,6 +275,25 @@ def test_decode_resumes_after_a_stop(spark, scratch):
     assert [(r.offset, r.shop_id) for r in rows] == [(0, 1), (1, 1), (2, 2)]  # each message once
 
 
+def test_hours_beside_their_usual_level_after_a_restart(spark, scratch):
+    day = dt.date(2021, 9, 1)
+    usual = ["1,7,2021-08-25 10:59:59"] * 3 + ["1,7,2021-08-04 10:00:00", "1,8,2021-08-18 23:00:00", "1,7,2021-08-26 10:00:00", "1,7,2021-07-28 10:00:00"]
+    payments = parse_event_lines(hand_data.lines(spark, usual)).rows.select("user_id", "shop_id", "ts")
+
+    def run():
+        queries, store = hourly.run_hour_counts(_stream(spark, f"{scratch}/topic"), day, f"{scratch}/state", available_now=True)
+        for q in queries:
+            q.awaitTermination()
+        rows = hourly.beside_usual(store.read(spark, with_updated_at=False), payments, day).collect()
+        return sorted((r.shop_id, r.hour.hour, r.payments, r.usual) for r in rows if r.hour.date() == day)
+
+    _write_messages(spark, f"{scratch}/topic", "a", [("1", "7,2021-09-01 10:00:00"), ("1", "7,2021-08-31 23:59:59"), ("1", "x7,2021-09-01 10:00:00")])
+    assert run() == [(7, 10, 1, 1.0), (8, 23, 0, 0.25)]
+    _write_messages(spark, f"{scratch}/topic", "b", [(None, "7,2021-09-01 10:30:00"), ("1", "9,2021-09-01 00:00:00")], first_offset=3)
+    assert run() == run() == [(7, 10, 2, 1.0), (8, 23, 0, 0.25), (9, 0, 1, 0.0)]
+    assert [(r.offset, r.value) for r in decode.read_refused(spark, f"{scratch}/state/messages").collect()] == [(2, "x7,2021-09-01 10:00:00")]
+
+
 def test_large_snapshots_are_bucketed_and_reused(spark, scratch):
     shops = hand_data.shops(spark)
     snapshot = counters.shop_snapshot(shops, f"{scratch}/snapshot")
