@@ -27,11 +27,11 @@ MESSAGES_TABLE = "pay_messages"
 
 
 def _message_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The topic table of a data folder as a stream of messages."""
-    options = {"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return topic.read_topic(spark, fmt="parquet", path=data_dir, options=options)
+    """The topic table of a data folder, one file or a folder of files, as a stream of messages."""
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    # A stream takes the path of a single file only as a pattern.
+    path = tables.table_path(data_dir, MESSAGES_TABLE).removesuffix("t") + "[t]"
+    return topic.read_topic(spark, fmt="parquet", path=path, options=options)
 
 
 def _await(queries) -> None:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoplens.plans import live
 from shoplens.schemas import MESSAGES
 from shoplens.sources import topic
 from shoplens.sources.text_drops import parse_event_lines
@@ -56,6 +57,13 @@ def test_three_then_five_payments_total_eight(spark, scratch):
     assert got["交易+未知"] == 8
 
 
+def test_the_topic_table_may_be_a_folder_of_files(spark, scratch):
+    rows = [("1", f"{shop},2021-09-01 00:00:01", "user_pay", 0, shop, None) for shop in (7, 8)]
+    spark.createDataFrame(rows, MESSAGES).repartition(2, "offset").write.parquet(f"{scratch}/pay_messages.parquet")
+    _write_messages(spark, scratch, "other.parquet", [("3", "9,2021-09-01 00:00:01")])
+    assert {(r.offset, r.shop_id) for r in live.decode_pay_messages(spark, scratch).collect()} == {(7, 7), (8, 8)}
+
+
 def test_replayed_batch_leaves_totals_unchanged(spark, scratch):
     topic_dir, state = f"{scratch}/topic", f"{scratch}/state"
     shops = hand_data.shops(spark)
