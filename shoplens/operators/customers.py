@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import day_of
 from shoplens.operators.events import MAX_BROADCAST_SHOPS, PAYMENTS, VIEWS, fits_broadcast, tag_events
+from shoplens.session import tasks_for
 
 # Parts into which each pass of ``order_statistics`` cuts a range.
 PARTS = 4096
@@ -115,9 +116,11 @@ def active_customers(payments: DataFrame, shops: DataFrame) -> DataFrame:
     next such day begins, so arrivals less departures, added up over the days, give
     the distinct customers without listing anyone for every day.
     """
-    day = day_of(F.col("ts")).alias("day")
-    dated = payments.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "shop_id", day).distinct()
-    days = _with_shop(dated, shops.select("shop_id", "city_name"), "inner").select("city_name", "user_id", "day").distinct()
+    tasks = tasks_for(payments.sparkSession, payments.count())
+    dated = payments.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "shop_id", day_of(F.col("ts")).alias("day"))
+    placed = _with_shop(dated, shops.select("shop_id", "city_name"), "inner").select("city_name", "user_id", "day")
+    # Dealt by day first, so that payments of one user don't meet in one task before they are made distinct.
+    days = placed.repartition(tasks, "user_id", "day").distinct().repartition(tasks, "city_name", "user_id")
     own = Window.partitionBy("city_name", "user_id").orderBy("day")
     days = days.withColumn("next", F.lead("day").over(own))
     spans = {"customers_7d": 7, "customers_30d": 30}

@@ -48,6 +48,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Rows that a task of ``tasks_for`` sorts or keeps in a table at once: some hundred MB.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to deal ``rows``, so that more rows make more tasks and not larger ones."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens import session
 from shoplens.operators import customers
 from shoplens.plans import loads, summaries
 from shoplens.schemas import SHOPS
@@ -92,3 +94,12 @@ def test_history_keeps_each_change_and_one_current_version(spark, scratch):
         summaries.add_drop_to_history(spark, again)
     table = summaries.shop_history_table(spark.newSession()).read()
     assert rows(table) == [*first[:4], (3, 1, 5, False, "c"), (3, 2, 1, True, "d")]
+
+
+def test_more_payments_are_dealt_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    shops = spark.createDataFrame([(1, "a")], "shop_id long, city_name string")
+    for rows in (100, 200):
+        payments = spark.range(rows).selectExpr("id AS user_id", "1L AS shop_id", "TIMESTAMP_NTZ '2021-03-01' AS ts")
+        plan = customers.active_customers(payments, shops)._jdf.queryExecution().toString()
+        assert re.search(rf"hashpartitioning\(city_name#\d+, user_id#\d+L, {rows // 10}\)", plan)
