@@ -1,85 +1,106 @@
 """Shops that share customers, and what to recommend from them.
 
-Customers with the same set of shops are counted as one group first, so the many who
-pay at one or two shops cost little.  A large set is cut into slices, and each pair
-of slices is a row of its own: no task lists all pairs of one busy customer.
+A large set of shops is cut into slices, and each pair of slices is a row of its own:
+no task lists all pairs of one busy customer.  Rows that are shuffled carry numbers of
+customers, from which similarities are worked out where they are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.events import MAX_BROADCAST_SHOPS, fits_broadcast
+from shoplens.session import tasks_for
 
 # Shops of a customer that meet in one row; at most the square of it in pairs.
 SLICE = 256
-# Shares are compared as whole numbers of this many parts, which tells any two
-# fractions of up to three billion customers apart.
-PARTS = 9 * 10**18
+COMMON, EITHER = "common_customers", "either_customers"
+
+
+def _share() -> Column:
+    """Common customers among those of either shop, in 2^62 parts, which tells any two fractions of up to two billion customers apart."""
+    high = f"shiftleft({COMMON}, 31)"
+    return F.expr(f"shiftleft({high} div {EITHER}, 31) + shiftleft({high} % {EITHER}, 31) div {EITHER}").alias("share")
 
 
 def customer_shops(payments: DataFrame, shops: DataFrame, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS) -> DataFrame:
     """(user_id, shops): the known shops where each user has paid, ascending and once each."""
-    paid = payments.where(F.col("user_id").isNotNull()).select("user_id", "shop_id").distinct()
+    tasks = tasks_for(payments.sparkSession, payments.count())
+    paid = payments.where(F.col("user_id").isNotNull()).select("user_id", "shop_id").repartition(tasks, "user_id", "shop_id").distinct()
     ids = shops.select("shop_id")
     known = paid.join(F.broadcast(ids) if fits_broadcast(ids, max_broadcast_rows) else ids, "shop_id", "left_semi")
-    return known.groupBy("user_id").agg(F.sort_array(F.collect_list("shop_id")).alias("shops"))
+    return known.repartition(tasks, "user_id").groupBy("user_id").agg(F.sort_array(F.collect_list("shop_id")).alias("shops"))
 
 
-def _common_customers(groups: DataFrame) -> DataFrame:
+def _common_customers(customers: DataFrame, tasks: int) -> DataFrame:
     """(a, b, common_customers) for every pair of shops a < b with a common customer."""
     last = F.floor((F.size("shops") - 1) / SLICE).cast("int")
     part = lambda i: F.slice("shops", F.col(i) * SLICE + 1, F.lit(SLICE))
-    rows = groups.where(F.size("shops") > 1).select("shops", "customers", F.explode(F.sequence(F.lit(0), last)).alias("i"), last.alias("last"))
-    rows = rows.select("shops", "customers", "i", F.explode(F.sequence("i", "last")).alias("j"))
-    rows = rows.select(part("i").alias("left"), part("j").alias("right"), "customers")
+    rows = customers.where(F.size("shops") > 1).select("shops", F.explode(F.sequence(F.lit(0), last)).alias("i"), last.alias("last"))
+    rows = rows.select("shops", "i", F.explode(F.sequence("i", "last")).alias("j"))
+    # Customers with the same shops are counted as one.
+    rows = rows.groupBy(part("i").alias("left"), part("j").alias("right")).agg(F.count("*").alias("customers"))
     # With a number given, few bytes that make many pairs are not merged into few tasks.
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartition(tasks, "left", "right").select(F.explode("left").alias("a"), "right", "customers")
     pairs = rows.select("a", F.explode("right").alias("b"), "customers").where("a < b")
-    return pairs.groupBy("a", "b").agg(F.sum("customers").alias("common_customers"))
+    return pairs.groupBy("a", "b").agg(F.sum("customers").alias(COMMON))
 
 
 def similar_shops(customers: DataFrame, k: int = 10, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS) -> DataFrame:
     """Per shop the ``k`` shops with the largest share of common customers among the customers of either.
 
     ``customers`` comes from ``customer_shops`` and is read several times, so pass a
-    stored table.  ``share`` is the similarity as a whole number of ``PARTS``, by
-    which ties are judged; the smaller id comes first of equal ones.
+    stored table.  Ties are judged on the exact fraction; the smaller id comes first
+    of equal ones.
     """
-    groups = customers.groupBy("shops").agg(F.count("*").alias("customers"))
-    sizes = groups.select(F.explode("shops").alias("shop_id"), "customers").groupBy("shop_id").agg(F.sum("customers").alias("size"))
+    sizes = customers.select(F.explode("shops").alias("shop_id")).groupBy("shop_id").agg(F.count("*").alias("size"))
     if fits_broadcast(sizes, max_broadcast_rows):
         sizes = F.broadcast(sizes)
-    pairs = _common_customers(groups)
+    n = F.size("shops").cast("long")
+    tasks = tasks_for(customers.sparkSession, customers.agg(F.sum(n * (n - 1))).first()[0] or 0)
+    pairs = _common_customers(customers, tasks)
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("shop_id").alias(side), F.col("size").alias(f"{side}_size")), side)
-    common, either = F.col("common_customers"), F.col("a_size") + F.col("b_size") - F.col("common_customers")
-    pairs = pairs.select("a", "b", common, either.alias("either")).withColumn(
-        "share", F.expr(f"CAST(common_customers AS DECIMAL(10, 0)) * {PARTS}BD div CAST(either AS DECIMAL(10, 0))")
-    )
+    pairs = pairs.select("a", "b", COMMON, (F.col("a_size") + F.col("b_size") - F.col(COMMON)).alias(EITHER))
     way = lambda a, b: F.struct(F.col(a).alias("shop_id"), F.col(b).alias("similar_shop_id"))
-    both = pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"), common, (common / F.col("either")).alias("similarity"), "share")
+    both = pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"), COMMON, EITHER).select("way.*", COMMON, EITHER)
     best = Window.partitionBy("shop_id").orderBy(F.desc("share"), "similar_shop_id")
-    ranked = both.select("way.*", common, "similarity", "share").withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("shop_id", "rank", "similar_shop_id", "common_customers", "similarity", "share")
+    ranked = both.withColumn("share", _share()).withColumn("rank", F.row_number().over(best))
+    similarity = (F.col(COMMON) / F.col(EITHER)).alias("similarity")
+    return ranked.where(F.col("rank") <= k).select("shop_id", "rank", "similar_shop_id", COMMON, similarity, EITHER)
 
 
 def recommendations(customers: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
     """Per user the ``k`` shops that most of their shops are similar to, leaving out those where they have paid.
 
-    ``similar`` comes from ``similar_shops``.  Each set of shops is worked out once,
-    for all users who have it.
+    ``similar`` comes from ``similar_shops``.  Both are read several times, so pass
+    stored tables.  A user of one shop gets the shops similar to it, in their order.
     """
-    sets = customers.select("shops").distinct()
-    listed = similar.groupBy("shop_id").agg(F.collect_list(F.struct("similar_shop_id", "share", "similarity")).alias("listed"))
-    voters = sets.select("shops", F.explode("shops").alias("shop_id")).join(listed, "shop_id")
-    votes = voters.select("shops", F.explode("listed").alias("vote")).select("shops", "vote.*")
-    votes = votes.where(~F.array_contains("shops", F.col("similar_shop_id"))).groupBy("shops", "similar_shop_id").agg(
-        F.count("*").alias("votes"), F.max("share").alias("share"), F.max("similarity").alias("similarity")
+    one = customers.where(F.size("shops") == 1).select("user_id", F.col("shops")[0].alias("shop_id"))
+    nearest = similar.where(F.col("rank") <= k).select("shop_id", "rank", "similar_shop_id", "similarity")
+    of_one = one.join(nearest, "shop_id").select("user_id", "rank", F.col("similar_shop_id").alias("shop_id"), F.lit(1).cast("long").alias("votes"), "similarity")
+
+    votes = {"similar_shop_id": "long", COMMON: "int", EITHER: "int"}
+    listed = similar.groupBy("shop_id").agg(F.collect_list(F.struct(*votes)).alias("listed"))
+    # Arrays of plain numbers take half the room of an array of structs.
+    listed = listed.select("shop_id", *[F.col(f"listed.{c}").cast(f"array<{t}>").alias(c) for c, t in votes.items()])
+    several = customers.where(F.size("shops") > 1)
+    rows = several.agg(F.sum(F.size("shops"))).first()[0] or 0
+    per_shop = several.select("user_id", F.explode("shops").alias("shop_id")).join(listed, "shop_id", "left")
+    per_shop = per_shop.repartition(tasks_for(customers.sparkSession, 10 * rows), "user_id")
+    # The shop itself leads its list, among no customers, to mark where the user has paid.
+    first = {"similar_shop_id": F.col("shop_id"), COMMON: F.lit(0), EITHER: F.lit(0)}
+    lists = [F.concat(F.array(first[c]), F.coalesce(c, F.array().cast(f"array<{t}>"))).alias(c) for c, t in votes.items()]
+    voted = per_shop.select("user_id", *lists).select("user_id", F.inline(F.arrays_zip(*votes)))
+    voted = voted.select("user_id", "similar_shop_id", *[F.col(c).cast("long").alias(c) for c in (COMMON, EITHER)])
+    given = F.col(EITHER) > 0
+    counted = voted.groupBy("user_id", "similar_shop_id").agg(
+        F.count("*").alias("votes"),
+        F.max(F.when(given, _share())).alias("share"),
+        F.max(F.when(given, F.col(COMMON) / F.col(EITHER))).alias("similarity"),
+        F.min(EITHER).alias("least"),
     )
-    best = Window.partitionBy("shops").orderBy(F.desc("votes"), F.desc("share"), "similar_shop_id")
-    top = votes.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    chosen = top.groupBy("shops").agg(F.collect_list(F.struct("rank", F.col("similar_shop_id").alias("shop_id"), "votes", "similarity")).alias("chosen"))
-    return customers.join(chosen, "shops").select("user_id", F.explode("chosen").alias("next")).select("user_id", "next.*")
+    best = Window.partitionBy("user_id").orderBy(F.desc("votes"), F.desc("share"), "similar_shop_id")
+    ranked = counted.where("least > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return of_one.unionByName(ranked.select("user_id", "rank", F.col("similar_shop_id").alias("shop_id"), "votes", "similarity"))

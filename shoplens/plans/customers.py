@@ -80,16 +80,19 @@ FROM l GROUP BY 1
 """
 
 
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    path = new_run_path(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _customer_shops(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    sets = affinity.customer_shops(tables.payments(spark, data_dir), tables.shops(spark, data_dir))
-    path = new_run_path(spark, job)
-    sets.write.parquet(path)
-    return spark.read.schema(sets.schema).parquet(path)
+    return _stored(affinity.customer_shops(tables.payments(spark, data_dir), tables.shops(spark, data_dir)), job)
 
 
 def similar_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shop, the ten shops whose customers overlap most with its own."""
-    return affinity.similar_shops(_customer_shops(spark, data_dir, "similar_shops")).drop("share")
+    return affinity.similar_shops(_customer_shops(spark, data_dir, "similar_shops")).drop(affinity.EITHER)
 
 
 SIMILAR_SHOPS_SQL = """
@@ -106,7 +109,7 @@ FROM s QUALIFY rank <= 10
 def shop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, ten shops to recommend next, drawn from those most similar to where they have paid."""
     sets = _customer_shops(spark, data_dir, "shop_recommendations")
-    return affinity.recommendations(sets, affinity.similar_shops(sets))
+    return affinity.recommendations(sets, _stored(affinity.similar_shops(sets), "shop_recommendations"))
 
 
 SHOP_RECOMMENDATIONS_SQL = f"""

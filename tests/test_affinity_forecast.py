@@ -65,6 +65,13 @@ def test_similar_shops_and_recommendations(spark, monkeypatch, slice_size, bound
     assert got == {u: best for u, best in chosen.items() if best}
 
 
+def test_recommendations_deal_users_by_id_not_by_their_shops(spark):
+    # Keyed by all their shops, users would send the whole list with each of its shops.
+    customers = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [3])], "user_id long, shops array<long>")
+    plan = affinity.recommendations(customers, affinity.similar_shops(customers))._jdf.queryExecution().toString()
+    assert "hashpartitioning(user_id#" in plan and "hashpartitioning(shops#" not in plan
+
+
 def _days(spark, counts):
     """Payments at shop 1: ``counts`` gives their number by days from ``DAY``."""
     rows = [(1, 1, str(DAY + dt.timedelta(d))) for d, n in counts.items() for _ in range(n)]
