@@ -66,7 +66,7 @@ def similar_shops(customers: DataFrame, k: int = 10, max_broadcast_rows: int | N
     way = lambda a, b: F.struct(F.col(a).alias("shop_id"), F.col(b).alias("similar_shop_id"))
     both = pairs.select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"), COMMON, EITHER).select("way.*", COMMON, EITHER)
     best = Window.partitionBy("shop_id").orderBy(F.desc("share"), "similar_shop_id")
-    ranked = both.withColumn("share", _share()).withColumn("rank", F.row_number().over(best))
+    ranked = both.repartition(tasks, "shop_id").withColumn("share", _share()).withColumn("rank", F.row_number().over(best))
     similarity = (F.col(COMMON) / F.col(EITHER)).alias("similarity")
     return ranked.where(F.col("rank") <= k).select("shop_id", "rank", "similar_shop_id", COMMON, similarity, EITHER)
 

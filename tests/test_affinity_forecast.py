@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
+from shoplens import session
 from shoplens.operators import affinity, forecast
 from shoplens.plans import shops as shop_jobs
 from shoplens.sources import tables
@@ -72,6 +74,14 @@ def test_recommendations_deal_users_by_id_not_by_their_shops(spark):
     assert "hashpartitioning(user_id#" in plan and "hashpartitioning(shops#" not in plan
 
 
+def test_more_pairs_of_shops_are_dealt_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    for shops in (10, 20):
+        customers = spark.createDataFrame([(1, [*range(shops)])], "user_id long, shops array<long>")
+        plan = affinity.similar_shops(customers)._jdf.queryExecution().toString()
+        assert re.search(rf"hashpartitioning\(shop_id#\d+L, {shops * (shops - 1) // 10}\)", plan)
+
+
 def _days(spark, counts):
     """Payments at shop 1: ``counts`` gives their number by days from ``DAY``."""
     rows = [(1, 1, str(DAY + dt.timedelta(d))) for d, n in counts.items() for _ in range(n)]
