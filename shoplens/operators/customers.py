@@ -165,13 +165,32 @@ def view_to_pay_lag(payments: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def shop_traffic_by_day(payments: DataFrame, views: DataFrame) -> DataFrame:
-    """(shop_id, day, payments, views, customers, visitors), the last two counting distinct known users."""
+def at_days(rows: DataFrame, shop_days: DataFrame, how: str, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS) -> DataFrame:
+    """``rows`` of (shop_id, day, ...) at the days listed per shop in ``shop_days``, by a left_semi join, or the others, by left_anti.
+
+    ``shop_days`` has one row per shop, (shop_id, days), so it is small enough to be
+    sent to every task even if most shops are in it.
+    """
+    listed = shop_days.select(F.col("shop_id").alias("listed_id"), "days")
+    listed = F.broadcast(listed) if fits_broadcast(listed, max_broadcast_rows) else listed
+    return rows.join(listed, (F.col("shop_id") == F.col("listed_id")) & F.array_contains("days", F.col("day")), how)
+
+
+def shop_traffic_by_day(payments: DataFrame, views: DataFrame, shop_days: DataFrame | None = None) -> DataFrame:
+    """(shop_id, day, payments, views, customers, visitors), the last two counting distinct known users.
+
+    With ``shop_days``, as ``at_days`` takes them, only these days of these shops are counted.
+    """
+    key = ["shop_id", "day"]
     events = tag_events(payments, views, "shop_id", day_of(F.col("ts")).alias("day"), "user_id")
     events = events.where(F.col("shop_id").isNotNull() & F.col("day").isNotNull())
-    per_user = events.groupBy("shop_id", "day", "user_id").agg(F.sum(PAYMENTS).alias(PAYMENTS), F.sum(VIEWS).alias(VIEWS))
+    if shop_days is not None:
+        events = at_days(events, shop_days, "left_semi")
+    # Shuffled once for both counts; a busy shop is divided by its days.
+    events = events.repartition(tasks_for(payments.sparkSession, payments.count() + views.count()), *key)
+    per_user = events.groupBy(*key, "user_id").agg(F.sum(PAYMENTS).alias(PAYMENTS), F.sum(VIEWS).alias(VIEWS))
     known = F.col("user_id").isNotNull()
-    return per_user.groupBy("shop_id", "day").agg(
+    return per_user.groupBy(*key).agg(
         F.sum(PAYMENTS).alias(PAYMENTS),
         F.sum(VIEWS).alias(VIEWS),
         F.count_if(known & (F.col(PAYMENTS) > 0)).alias("customers"),

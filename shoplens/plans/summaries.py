@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
-from shoplens.operators.customers import shop_traffic_by_day
+from shoplens.operators.customers import at_days, shop_traffic_by_day
 from shoplens.plans import loads
 from shoplens.schemas import SHOP_COLUMNS, SHOPS
 from shoplens.session import work_path
@@ -44,21 +44,18 @@ def start_traffic(spark: SparkSession) -> None:
 
 
 def add_drop_to_traffic(spark: SparkSession, lines: DataFrame, drop: str, table: str) -> None:
-    """Add a drop to the warehouse's ``table`` and renew the summary of the days it has rows of.
+    """Add a drop to the warehouse's ``table`` and renew the summary of the shops and days it has rows of.
 
-    Distinct users can't be added up, so these days are counted again, late ones
-    too.  Only their months' files are read, and files of other months stay.
+    Distinct users can't be added up, so each of these shops is counted again on these
+    days, late ones too.  Only their months' files are read, and files of other months stay.
     """
     added = loads.add_event_drop(spark, lines, drop, table)
-    days = added.select(F.to_date("ts").alias("day")).distinct()
+    touched = added.groupBy("shop_id").agg(F.collect_set(F.to_date("ts")).alias("days"))
     months = [r[0] for r in added.select(MONTH).distinct().collect()]
     warehouse = Warehouse(spark)
-    payments, views = (
-        warehouse.tables[name].read().where(F.col(MONTH).isin(months)).withColumn("day", F.to_date("ts")).join(days, "day", "left_semi")
-        for name in ("payments", "views")
-    )
-    anew = shop_traffic_by_day(payments, views)
-    traffic_table(spark).renew(loads.drop_id(lines, drop), months, lambda old: old.join(days, "day", "left_anti").unionByName(anew))
+    payments, views = (warehouse.tables[name].read().where(F.col(MONTH).isin(months)) for name in ("payments", "views"))
+    anew = shop_traffic_by_day(payments, views, touched)
+    traffic_table(spark).renew(loads.drop_id(lines, drop), months, lambda old: at_days(old, touched, "left_anti").unionByName(anew))
 
 
 def refresh_shop_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

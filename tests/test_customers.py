@@ -81,6 +81,19 @@ def test_traffic_summary_is_the_same_in_any_order_of_drops(spark, scratch):
     assert (1, "2016-01-01", 4, 2, 2, 2) in seen[0] and (1, "2015-12-31", 2, 1, 1, 1) in seen[0]
 
 
+def test_traffic_is_shuffled_once_and_counted_at_chosen_days_alone(spark):
+    pays = events(spark, "1,1,2020-01-01 10:00:00", "1,1,2020-01-01 11:00:00", "2,1,2020-01-02 10:00:00", "1,2,2020-01-01 10:00:00")
+    views = events(spark, "3,1,2020-01-01 10:00:00", "3,2,2020-01-02 10:00:00")
+    plan = customers.shop_traffic_by_day(pays, views)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    chosen = spark.sql("SELECT 1L AS shop_id, array(DATE '2020-01-01', DATE '2020-01-05') AS days")
+    counted = lambda rows: {(r.shop_id, str(r.day), *r[2:]) for r in rows.collect()}
+    assert counted(customers.shop_traffic_by_day(pays, views, chosen)) == {(1, "2020-01-01", 2, 1, 1, 1)}
+    others = {(1, "2020-01-02", 1, 0, 1, 0), (2, "2020-01-01", 1, 0, 1, 0), (2, "2020-01-02", 0, 1, 0, 1)}
+    for bound in (10, None):
+        assert counted(customers.at_days(customers.shop_traffic_by_day(pays, views), chosen, "left_anti", bound)) == others
+
+
 def test_history_keeps_each_change_and_one_current_version(spark, scratch):
     old = (1, "a", None, 1, 1, 1, 1, "x", "y", None)
     spark.createDataFrame([old, (2, *old[1:])], SHOPS).write.parquet(f"{scratch}/shop_info.parquet")
