@@ -14,6 +14,7 @@ import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,20 +56,20 @@ class TextEncoder:
         self._words = pa.array([], pa.string())
         self._ids, self._sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def _apart(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _apart(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the strings in a row, and how many each has."""
-        made = [
-            np.array(e.ids, "<u4")
-            for i in range(0, len(strings), AT_ONCE)
-            for e in self.tokenizer.encode_batch_fast(strings[i : i + AT_ONCE], add_special_tokens=False)
-        ]
-        return np.concatenate([np.zeros(0, "<u4"), *made]), np.fromiter(map(len, made), np.int64, len(made))
-
-    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for i in range(0, len(strings), AT_ONCE):
+            made = [e.ids for e in self.tokenizer.encode_batch_fast(strings[i : i + AT_ONCE].to_pylist(), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, made), np.int64, len(made)))
+            ids.append(np.fromiter(chain.from_iterable(made), "<u4", sizes[-1].sum()))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``_apart``, for words of letters alone."""
         ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
         for i in range(0, len(words), AT_ONCE):
-            text = self._between.join(words[i : i + AT_ONCE])
+            text = self._between.join(words[i : i + AT_ONCE].to_pylist())
             made = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             marks = np.flatnonzero(made == self._mark)
             sizes.append(np.diff(np.concatenate([[-1], marks, [len(made)]])) - 1)
@@ -84,7 +85,7 @@ class TextEncoder:
             new = pc.and_(found.is_null(), kind)
             part = words.filter(new)
             places[new.to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(part))
-            ids, sizes = encode(part.to_pylist())
+            ids, sizes = encode(part)
             self._words = pa.concat_arrays([self._words, part])
             self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
         return places.astype(np.int64)
@@ -106,7 +107,7 @@ class TextEncoder:
         table, sizes = self._ids, self._sizes
         rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         if len(rows):
-            ids, counts = self._apart(texts.take(pa.array(rows)).to_pylist())
+            ids, counts = self._apart(texts.take(pa.array(rows)))
             codes[bounds[rows]] = len(sizes) + np.arange(len(rows))
             table, sizes = np.concatenate([table, ids]), np.concatenate([sizes, counts])
         starts = np.cumsum(sizes) - sizes

@@ -14,6 +14,7 @@ with the rest of their group, part by part.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.encoding import slices
+from shoplens.llm.encoding import release_memory, slices
 from shoplens.llm.shingles import set_key, shingle_sets
 from shoplens.llm.signature_tree import SignatureTree, possible_groups, signature
-from shoplens.llm.storage import run_path, stored
+from shoplens.llm.storage import run_path, small_batches, stored
 
 PERCENT = 80
 SLICE_BYTES = 1 << 20
@@ -56,13 +57,17 @@ def _frequent(docs: DataFrame) -> np.ndarray:
         every = np.concatenate(met)
         met.clear()
         every.sort()
-        first = np.flatnonzero(np.concatenate([[len(every) > 0], every[1:] != every[:-1]]))
-        counts = np.diff(first, append=len(every))
-        often = counts >= max(4, texts * FREQUENT)
-        yield pa.RecordBatch.from_arrays([pa.array(every[first[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "texts"])
+        # A shingle in ``least`` texts or more equals the one ``least - 1`` places on.
+        least = max(4, math.ceil(texts * FREQUENT))
+        later = every[least - 1 :]
+        often, more = np.unique(later[later == every[: len(later)]], return_counts=True)
+        del every, later
+        yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(more + least - 1)], ["shingle", "texts"])
+        release_memory()
 
     found = docs.select("text").mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    top = found.orderBy(F.desc("texts"), "shingle").limit(KNOWN_FREQUENT).select("shingle").toArrow()
+    with small_batches(docs.sparkSession):
+        top = found.orderBy(F.desc("texts"), "shingle").limit(KNOWN_FREQUENT).select("shingle").toArrow()
     return np.sort(top.column("shingle").to_numpy().view(np.uint64))
 
 

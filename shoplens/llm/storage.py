@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from urllib.parse import unquote, urlsplit
 
@@ -27,6 +28,27 @@ from shoplens.session import new_run_path
 TASK_BITS = 33
 # Files whose names are sent to every executor to number their rows, some 100 bytes each.
 MAX_FILES = 500_000
+# Bytes of rows that Spark and a Python worker hand each other at once.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run meanwhile pass rows to Python in batches of ``BATCH_BYTES``.
+
+    Spark's own limit is ten thousand rows, which are large where rows hold whole
+    texts, and both sides keep more than one batch in memory.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    if before == str(BATCH_BYTES):  # set by another thread, which sets it back
+        yield
+        return
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -34,7 +56,8 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
     Later steps then start from shared storage, whatever executors are lost.
     """
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,12 +9,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoplens.llm import jobs, main_text, similar_texts, storage, token_counts, web_archive
 from shoplens.llm.page_blocks import page_blocks
+from shoplens.llm.shingles import shingle_sets
 
 WORDS = [f"w{i}" for i in range(60)]
 LONG = " ".join(f"x{i}" for i in range(3000))
@@ -221,3 +224,26 @@ def test_main_text_on_layouts_held_out(spark):
     assert sum(right) >= 0.97 * len(right)
     texts = {r.page_id: r.main_text for r in main_text.with_main_text(pages, model).collect()}
     assert texts[20] == texts[21] == "" and texts[3].startswith("Title 3 Sentence number 0")
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("some words "), 200).alias("text"))
+    met = storage.stored(texts.mapInArrow(sizes, "n long, bytes long"), str(tmp_path / "sizes")).collect()
+    assert sum(r.n for r in met) == 9000
+    assert max(r.bytes for r in met) < 1.1 * storage.BATCH_BYTES
+    assert spark.conf.get(name) == before
+
+
+def test_frequent_shingles_are_those_of_four_texts_or_more(spark):
+    phrases = {" ".join(f"{c}{i}" for i in range(5)): n for c, n in (("a", 3), ("b", 4), ("c", 7))}
+    docs = spark.createDataFrame([(t,) for t, n in phrases.items() for _ in range(n)], "text string").coalesce(1)
+    often = np.concatenate(shingle_sets(pa.array([t for t, n in phrases.items() if n >= 4])))
+    assert similar_texts._frequent(docs).tolist() == sorted(often.tolist())
+    assert similar_texts._frequent(docs.limit(2)).tolist() == []
