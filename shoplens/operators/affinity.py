@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.events import MAX_BROADCAST_SHOPS, fits_broadcast
-from shoplens.session import tasks_for
+from shoplens.session import ROWS_PER_TASK, tasks_for
 
 # Shops of a customer that meet in one row; at most the square of it in pairs.
 SLICE = 256
 COMMON, EITHER = "common_customers", "either_customers"
+# Rows of two ids that take the room of one with a list of shops.
+LIST_WEIGHT = 2
 
 
 def _share() -> Column:
@@ -71,7 +73,20 @@ def similar_shops(customers: DataFrame, k: int = 10, max_broadcast_rows: int | N
     return ranked.where(F.col("rank") <= k).select("shop_id", "rank", "similar_shop_id", COMMON, similarity, EITHER)
 
 
-def recommendations(customers: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+def _join_lists(paid: DataFrame, listed: DataFrame, rows: int) -> DataFrame:
+    """Rows of (user_id, shop_id) with the list of their shop; the rows of a busy shop are dealt over several tasks."""
+    tasks = tasks_for(paid.sparkSession, LIST_WEIGHT * rows)
+    parts = F.ceil(LIST_WEIGHT * F.count("*") / ROWS_PER_TASK).cast("int").alias("parts")
+    busy = F.broadcast(paid.groupBy("shop_id").agg(parts).where("parts > 1"))
+    last = F.coalesce("parts", F.lit(1)) - 1
+    part = F.pmod(F.xxhash64("user_id"), last + 1).cast("int")
+    paid = paid.join(busy, "shop_id", "left").select("user_id", "shop_id", part.alias("part"))
+    listed = listed.join(busy, "shop_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("parts")
+    key = ["shop_id", "part"]
+    return paid.repartition(tasks, *key).join(listed.repartition(tasks, *key), key, "left").drop("part")
+
+
+def recommendations(customers: DataFrame, similar: DataFrame, k: int = 10, max_broadcast_rows: int | None = MAX_BROADCAST_SHOPS) -> DataFrame:
     """Per user the ``k`` shops that most of their shops are similar to, leaving out those where they have paid.
 
     ``similar`` comes from ``similar_shops``.  Both are read several times, so pass
@@ -87,8 +102,14 @@ def recommendations(customers: DataFrame, similar: DataFrame, k: int = 10) -> Da
     listed = listed.select("shop_id", *[F.col(f"listed.{c}").cast(f"array<{t}>").alias(c) for c, t in votes.items()])
     several = customers.where(F.size("shops") > 1)
     rows = several.agg(F.sum(F.size("shops"))).first()[0] or 0
-    per_shop = several.select("user_id", F.explode("shops").alias("shop_id")).join(listed, "shop_id", "left")
-    per_shop = per_shop.repartition(tasks_for(customers.sparkSession, 10 * rows), "user_id")
+    # Each shop brings about ten votes, which are kept in a table and then sorted.
+    tasks = tasks_for(customers.sparkSession, 20 * rows)
+    paid = lambda users: users.select("user_id", F.explode("shops").alias("shop_id"))
+    if fits_broadcast(similar, max_broadcast_rows):
+        # Lists are many times larger than the ids of users and shops, so users are dealt into tasks before they get them.
+        per_shop = paid(several.repartition(tasks, "user_id")).join(F.broadcast(listed), "shop_id", "left")
+    else:
+        per_shop = _join_lists(paid(several), listed, rows).repartition(tasks, "user_id")
     # The shop itself leads its list, among no customers, to mark where the user has paid.
     first = {"similar_shop_id": F.col("shop_id"), COMMON: F.lit(0), EITHER: F.lit(0)}
     lists = [F.concat(F.array(first[c]), F.coalesce(c, F.array().cast(f"array<{t}>"))).alias(c) for c, t in votes.items()]

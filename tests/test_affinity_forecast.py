@@ -43,6 +43,7 @@ def _expected(sets, k):
 @pytest.mark.parametrize("slice_size, bound", [(affinity.SLICE, 1000), (3, None)])
 def test_similar_shops_and_recommendations(spark, monkeypatch, slice_size, bound):
     monkeypatch.setattr(affinity, "SLICE", slice_size)
+    monkeypatch.setattr(affinity, "ROWS_PER_TASK", 10)  # busy shops have more customers
     rng = random.Random(5)
     # User 0 has paid everywhere; many have only been to shop 1.
     rows = [(0, s) for s in range(1, 21)] + [(u, 1) for u in range(100, 140)]
@@ -62,7 +63,7 @@ def test_similar_shops_and_recommendations(spark, monkeypatch, slice_size, bound
         assert r.rank == len(got[r.shop_id])
     assert got == {a: [(b, float(s)) for b, s in best] for a, best in similar.items() if best}
     got = {}
-    for r in affinity.recommendations(customers, found, 4).orderBy("user_id", "rank").collect():
+    for r in affinity.recommendations(customers, found, 4, bound).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append((r.shop_id, r.votes))
     assert got == {u: best for u, best in chosen.items() if best}
 
@@ -74,6 +75,14 @@ def test_recommendations_deal_users_by_id_not_by_their_shops(spark):
     assert "hashpartitioning(user_id#" in plan and "hashpartitioning(shops#" not in plan
 
 
+def test_users_are_dealt_into_tasks_before_they_get_lists_of_shops(spark):
+    customers = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [3])], "user_id long, shops array<long>")
+    found = affinity.similar_shops(customers)
+    plan = affinity.recommendations(customers, spark.createDataFrame(found.collect(), found.schema))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"Exchange hashpartitioning\(user_id.*\n(.*)", plan)[1]
+    assert "shops#" in dealt and affinity.COMMON not in dealt
+
+
 def test_more_pairs_of_shops_are_dealt_into_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     for shops in (10, 20):
