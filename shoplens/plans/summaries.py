refresh_shop_traffic: renew the summary once for drops that come together

Symptom: Each of the two drops counted and scanned payments and views again and rewrote the same months of the summary.
Evidence: On 600,000 payments and 240,000 views the query read 8,918,254 rows and shuffled 49 MB; the summary's months were written once for each drop.
Fix: Both drops are added to the warehouse first, and then the days they touch are counted and written once. Each drop is still known by itself, so repeating one changes nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1914 -> 1316 s, shuffle 4.71 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.16 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 9802 -> 6295 s, shuffle 48.75 -> 34.52 GB, spill 0.88 -> 0.68 GB, read 33.56 -> 25.44 GB, longest task 60 -> 39 s, peak JVM execution memory of a task 3960 -> 3222 MB; with hot keys, at 1 GB of input CPU 1391 -> 1636 s, shuffle 4.37 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 4.07 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -6,6 +6,8 @@ often it is delivered, and later sessions find the tables under the warehouse's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
@@ -43,27 +45,31 @@ def start_traffic(spark: SparkSession) -> None:
     traffic_table(spark).replace(shop_traffic_by_day(warehouse.read("payments"), warehouse.read("views")))
 
 
-def add_drop_to_traffic(spark: SparkSession, lines: DataFrame, drop: str, table: str) -> None:
+def add_drop_to_traffic(spark: SparkSession, lines: DataFrame, drop: str, table: str, *others: tuple[DataFrame, str, str]) -> None:
     """Add a drop to the warehouse's ``table`` and renew the summary of the shops and days it has rows of.
 
     Distinct users can't be added up, so each of these shops is counted again on these
     days, late ones too.  Only their months' files are read, and files of other months stay.
+    With ``others``, more drops as (lines, drop, table), the summary is renewed once for all.
     """
-    added = loads.add_event_drop(spark, lines, drop, table)
+    drops = [(lines, drop, table), *others]
+    added = reduce(DataFrame.unionByName, [loads.add_event_drop(spark, *one) for one in drops])
     touched = added.groupBy("shop_id").agg(F.collect_set(F.to_date("ts")).alias("days"))
     months = [r[0] for r in added.select(MONTH).distinct().collect()]
     warehouse = Warehouse(spark)
     payments, views = (warehouse.tables[name].read().where(F.col(MONTH).isin(months)) for name in ("payments", "views"))
     anew = shop_traffic_by_day(payments, views, touched)
-    traffic_table(spark).renew(loads.drop_id(lines, drop), months, lambda old: at_days(old, touched, "left_anti").unionByName(anew))
+    ids = [loads.drop_id(lines, drop) for lines, drop, _ in drops]
+    traffic_table(spark).renew(ids, months, lambda old: at_days(old, touched, "left_anti").unionByName(anew))
 
 
 def refresh_shop_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the warehouse and its traffic summary from the tables, then bring both up to date with two drops."""
     loads.load_warehouse(spark, data_dir).collect()
     start_traffic(spark)
-    for drop, table in (("pay_file", "payments"), ("view_file", "views")):
-        add_drop_to_traffic(spark, tables.read_table(spark, data_dir, drop), drop, table)
+    names = (("pay_file", "payments"), ("view_file", "views"))
+    payments, views = ((tables.read_table(spark, data_dir, drop), drop, table) for drop, table in names)
+    add_drop_to_traffic(spark, *payments, views)
     return traffic_table(spark).read().drop(LOAD, MONTH)
 
 

@@ -81,6 +81,29 @@ def test_traffic_summary_is_the_same_in_any_order_of_drops(spark, scratch):
     assert (1, "2016-01-01", 4, 2, 2, 2) in seen[0] and (1, "2015-12-31", 2, 1, 1, 1) in seen[0]
 
 
+def test_drops_that_come_together_renew_the_traffic_summary_once(spark, scratch):
+    # Made up for the test: a view without a user, repeated payments, a refused line, and a day that only one drop has.
+    first = spark.sql("SELECT CAST(NULL AS LONG) AS user_id, 1L AS shop_id, TIMESTAMP_NTZ '2016-01-01 10:00:00' AS ts")
+    hand_data.shops(spark).write.parquet(f"{scratch}/shop_info.parquet")
+    for table in ("user_pay", "user_view"):
+        first.write.parquet(f"{scratch}/{table}.parquet")
+    texts = {"pay_file": ["7,1,2016-01-01 10:00:00"] * 2 + ["8,2,2016-02-01 10:00:00"], "view_file": ["7,1,2016-01-01 11:00:00", "x"]}
+    for drop, lines in texts.items():
+        hand_data.lines(spark, lines).write.parquet(f"{scratch}/{drop}.parquet")
+    rows = summaries.refresh_shop_traffic(spark, scratch)
+    table = summaries.traffic_table(spark)
+    number = table.state().number
+    assert {(r.shop_id, str(r.day), *r[2:]) for r in rows.collect()} == {(1, "2016-01-01", 3, 2, 1, 1), (2, "2016-02-01", 1, 0, 1, 0)}
+    for drop, name in (("view_file", "views"), ("pay_file", "payments")):
+        summaries.add_drop_to_traffic(spark, hand_data.lines(spark, texts[drop]), drop, name)
+    assert table.state().number == number  # each drop is known by itself
+    summaries.start_traffic(spark)
+    number = table.state().number
+    drops = [(hand_data.lines(spark, texts[d]), d, t) for d, t in (("pay_file", "payments"), ("view_file", "views"))]
+    summaries.add_drop_to_traffic(spark, *drops[0], drops[1])
+    assert table.state().number == number + 1
+
+
 def test_traffic_is_shuffled_once_and_counted_at_chosen_days_alone(spark):
     pays = events(spark, "1,1,2020-01-01 10:00:00", "1,1,2020-01-01 11:00:00", "2,1,2020-01-02 10:00:00", "1,2,2020-01-01 10:00:00")
     views = events(spark, "3,1,2020-01-01 10:00:00", "3,2,2020-01-02 10:00:00")
