customer_value_scores: find the limits of all three scores in shared passes

Symptom: The stored profiles were read again for each score and each of its four limits.
Evidence: On 600,000 payments and 240,000 views the query read 8,264,374 rows, 308,932 of them with each pass, and its plans had 36 shuffles.
Fix: One pass now narrows down the limits of recency, frequency and money together, and its small table of counts is sorted where it is read instead of in a job of its own.
Effect: at 1 GB of input CPU 1235 -> 1134 s, shuffle 5.74 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.33 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 881 -> 881 MB; at 6 GB of input CPU 5819 -> 5637 s, shuffle 34.89 -> 34.90 GB, spill 0.00 -> 0.00 GB, read 41.50 -> 20.10 GB, longest task 11 -> 23 s, peak JVM execution memory of a task 1027 -> 1027 MB; with hot keys, at 1 GB of input CPU 1253 -> 1028 s, shuffle 5.66 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 3.32 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 848 -> 848 MB.

@@ -53,32 +53,35 @@ def user_profiles(payments: DataFrame, views: DataFrame, shops: DataFrame) -> Da
     )
 
 
-def order_statistics(rows: DataFrame, value: Column, places: list[int]) -> list[int]:
+def order_statistics(rows: DataFrame, value: Column | list[Column], places: list[int]) -> list[int] | list[list[int]]:
     """The whole numbers at these places, from 0, of all values in ascending order; exact, without sorting them.
 
     Each pass counts the values in the parts of a range and goes on in the part that
     holds the place, so only the counts of a few thousand parts leave the cluster.
+    Several values share the passes over the rows, and each gets a list of its own.
     """
-    values = rows.select(value.cast("long").alias("v"))
-    lowest, highest = values.agg(F.min("v"), F.max("v")).first()
-
-    @cache
-    def counts(low: int, high: int, width: int) -> list[tuple[int, int]]:
-        part = F.expr(f"(v - {low}L) div {width}L").alias("part")
-        return [*map(tuple, values.where(F.col("v").between(low, high)).groupBy(part).count().orderBy("part").collect())]
-
-    found = []
-    for place in places:
-        low, high = lowest, highest
-        while low < high:
-            width = (high - low) // PARTS + 1
-            for part, count in counts(low, high, width):
-                if place < count:
-                    low, high = low + part * width, min(high, low + (part + 1) * width - 1)
-                    break
-                place -= count
-        found.append(low)
-    return found
+    if isinstance(value, Column):
+        return order_statistics(rows, [value], places)[0]
+    values = rows.select(F.array(*[v.cast("long") for v in value]).alias("v"))
+    ends = values.agg(*[end(F.col("v")[i]) for i in range(len(value)) for end in (F.min, F.max)]).first()
+    # Of each value and place: the range that holds it, and its place there.
+    found = {(i, place): (ends[2 * i], ends[2 * i + 1], place) for i in range(len(value)) for place in places}
+    while ranges := sorted({(i, low, high) for (i, _), (low, high, _) in found.items() if low < high}):
+        widths = [(high - low) // PARTS + 1 for _, low, high in ranges]
+        part = lambda i, low, high, width: F.when(F.col("v")[i].between(low, high), F.expr(f"(v[{i}] - {low}L) div {width}L"))
+        parts = F.posexplode(F.array(*[part(*r, width) for r, width in zip(ranges, widths, strict=True)])).alias("range", "part")
+        counts = [[] for _ in ranges]
+        for at, n, count in sorted(map(tuple, values.select(parts).where("part IS NOT NULL").groupBy("range", "part").count().collect())):
+            counts[at].append((n, count))
+        for key, (low, high, place) in found.items():
+            if low < high:
+                at = ranges.index((key[0], low, high))
+                for n, count in counts[at]:
+                    if place < count:
+                        found[key] = (low + n * widths[at], min(high, low + (n + 1) * widths[at] - 1), place)
+                        break
+                    place -= count
+    return [[found[i, place][0] for place in places] for i in range(len(value))]
 
 
 def customer_value_scores(profiles: DataFrame) -> DataFrame:
@@ -94,18 +97,16 @@ def customer_value_scores(profiles: DataFrame) -> DataFrame:
     # More than k-1 users are worse exactly where the k-th value is: score q + 1 needs q / 5 of all users.
     places = [-(-q * count // 5) - 1 for q in range(1, 5)]
 
-    def score(value: Column) -> Column:
-        limits = order_statistics(users, value, places) if count else []
-        return sum((F.when(value > limit, 1).otherwise(0) for limit in limits), F.lit(1)).cast("int")
-
+    values = [moment, F.col(PAYMENTS), F.col("spend")]
+    limits = order_statistics(users, values, places) if count else [[]] * 3
+    above = lambda value, some: sum((F.when(value > limit, 1).otherwise(0) for limit in some), F.lit(1)).cast("int")
+    scores = map(above, values, limits)
     return users.select(
         "user_id",
         "last_payment",
         PAYMENTS,
         "spend",
-        score(moment).alias("recency"),
-        score(F.col(PAYMENTS)).alias("frequency"),
-        score(F.col("spend")).alias("money"),
+        *[score.alias(name) for score, name in zip(scores, ("recency", "frequency", "money"), strict=True)],
     )
 
 

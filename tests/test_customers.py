@@ -36,6 +36,22 @@ def test_order_statistics_equal_those_of_a_sort(spark, values):
     assert customers.order_statistics(rows, F.col("v"), places) == [sorted(values)[p] for p in places]
 
 
+def test_order_statistics_of_several_values_share_their_passes(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(2**40), rng.randrange(-9, 9), None if i % 5 == 0 else rng.randrange(10**6)) for i in range(300)]
+    table = spark.createDataFrame(rows, "a long, b long, c long")
+    places = [0, 59, 120, 239]
+
+    def found_and_jobs(group, value):
+        spark.sparkContext.setJobGroup(group, group)
+        found = customers.order_statistics(table, value, places)
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    found, jobs = found_and_jobs("several values", [F.col(c) for c in "abc"])
+    assert found == [[sorted(r[k] for r in rows if r[k] is not None)[p] for p in places] for k in range(3)]
+    assert (found[0], jobs) == found_and_jobs("widest value", F.col("a"))
+
+
 @pytest.mark.parametrize("count", [1, 4, 13])
 def test_scores_are_fifths_of_users_who_are_worse(spark, count):
     rng = random.Random(count)
